@@ -31,10 +31,10 @@ def weighted_pagerank(
     Iterates until the L1 change is below tol (checked at each checkpoint).
     """
     e = edges.groupBy(src, dst).agg(F.sum(weight).alias("__w"))
-    out_w = e.groupBy(src).agg(F.sum("__w").alias("__W"))
+    out_w = e.groupBy(src).agg(F.sum("__w").alias("__wout"))
     trans = (
         e.join(out_w, src)
-        .select(F.col(src).alias("__u"), F.col(dst).alias("__v"), (F.col("__w") / F.col("__W")).alias("__p"))
+        .select(F.col(src).alias("__u"), F.col(dst).alias("__v"), (F.col("__w") / F.col("__wout")).alias("__p"))
         .checkpoint(eager=True)
     )
     nodes = (

@@ -271,3 +271,86 @@ def fare_anomaly_flags(trips: DataFrame, k: float = 1.5) -> DataFrame:
         fences[key], "trip_count", "q1", "q3", "iqr", "lower_fence", "upper_fence",
         F.coalesce("anomaly_count", F.lit(0)).cast("bigint").alias("anomaly_count"),
     )
+
+
+# Thresholds of the quality report: (table, check, threshold); row_count passes when
+# observed >= threshold, every other check when observed <= threshold.
+QUALITY_THRESHOLDS = [
+    ("bronze", "row_count", 1.0),
+    ("dim_time", "null_datetime", 0.0),
+    ("dim_time", "duplicated_time_keys", 0.0),
+    ("dim_location", "duplicated_location_id", 0.0),
+    ("fact_trips", "duplicated_trip_id", 0.0),
+    ("fact_trips", "rejected_share", 0.1),
+    ("fact_trips", "null_pickup_location_share", 0.05),
+    ("fact_trips", "orphan_vendor_key", 0.0),
+    ("fact_trips", "orphan_payment_type_key", 0.0),
+    ("fact_trips", "orphan_rate_code_key", 0.0),
+    ("fact_trips", "orphan_trip_type_key", 0.0),
+    ("bronze", "freshness_hours", 48.0),
+]
+
+
+def code_key_orphans(fact: DataFrame, code_dims: dict[str, DataFrame]) -> DataFrame:
+    """One row: orphan rows for each code key of the fact (keys absent from their dimension)."""
+    from tripmart.plans.dimensions import CODE_DIMENSIONS
+
+    parts = []
+    for name, (_, id_col, _, key) in CODE_DIMENSIONS.items():
+        ids = code_dims[name].select(F.col(id_col).alias(f"__{key}")).distinct()
+        per_value = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        orphan = per_value.join(F.broadcast(ids), F.col(key) == F.col(f"__{key}"), "left_anti")
+        parts.append(orphan.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias(f"orphan_{key}")))
+    return merge_rows(*parts)
+
+
+def quality_report(
+    bronze: DataFrame,
+    trip_files: DataFrame,
+    dim_time: DataFrame,
+    dim_location: DataFrame,
+    fact: DataFrame,
+    code_dims: dict[str, DataFrame],
+    as_of: Column,
+    max_age_hours: float = 48.0,
+) -> DataFrame:
+    """Pass/fail checks over bronze and silver, one row per check."""
+    observed = merge_rows(
+        bronze.agg(F.count(F.lit(1)).alias("bronze_rows")),
+        dim_time.agg(F.count_if(F.col("datetime").isNull()).alias("null_datetime")),
+        duplicate_keys(dim_time, ["time_key"]).withColumnRenamed("duplicated_keys", "duplicated_time_keys"),
+        duplicate_keys(dim_location, ["location_id"]).withColumnRenamed("duplicated_keys", "duplicated_location_id"),
+        duplicate_keys(fact, ["trip_id"]).withColumnRenamed("duplicated_keys", "duplicated_trip_id"),
+        fact.agg(
+            F.count(F.lit(1)).alias("fact_rows"),
+            F.count_if(F.col("pickup_location_key").isNull()).alias("null_pickup_keys"),
+        ),
+        code_key_orphans(fact, code_dims),
+        bronze_freshness(bronze, trip_files, as_of, max_age_hours).select(F.col("age_hours").alias("freshness_hours")),
+    )
+    metrics = observed.select(
+        F.col("bronze_rows").cast("double").alias("row_count"),
+        F.col("null_datetime").cast("double"),
+        F.col("duplicated_time_keys").cast("double"),
+        F.col("duplicated_location_id").cast("double"),
+        F.col("duplicated_trip_id").cast("double"),
+        F.when(F.col("bronze_rows") > 0, (F.col("bronze_rows") - F.col("fact_rows")) / F.col("bronze_rows")).alias(
+            "rejected_share"
+        ),
+        F.when(F.col("fact_rows") > 0, F.col("null_pickup_keys") / F.col("fact_rows")).otherwise(F.lit(0.0)).alias(
+            "null_pickup_location_share"
+        ),
+        *[F.col(f"orphan_{k}").cast("double") for k in ("vendor_key", "payment_type_key", "rate_code_key", "trip_type_key")],
+        F.col("freshness_hours").cast("double"),
+    )
+    args = ", ".join(f"'{t}', '{c}', `{c}`, CAST({th} AS DOUBLE)" for t, c, th in QUALITY_THRESHOLDS)
+    rows = metrics.select(
+        F.expr(f"stack({len(QUALITY_THRESHOLDS)}, {args}) as (table_name, check_name, observed, threshold)")
+    )
+    passed = F.when(F.col("check_name") == "row_count", F.col("observed") >= F.col("threshold")).otherwise(
+        F.col("observed") <= F.col("threshold")
+    )
+    return rows.select(
+        "table_name", "check_name", F.col("observed").cast("double"), F.col("threshold").cast("double"),
+        F.coalesce(passed, F.lit(False)).alias("passed"),
+    )
