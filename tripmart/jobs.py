@@ -247,8 +247,9 @@ def date_partitioned_fact_write(spark: SparkSession, source_dir: str, lake: Lake
     lake = lake or workspace(spark)
     src = TripSources(spark, source_dir)
     path = lake.table_root("silver", "fact_trips_by_date")
-    # Rebalance on the date so each date is written by few tasks (AQE splits a hot date).
-    fact = src.fact().withColumn("trip_date", F.to_date("pickup_datetime")).hint("rebalance", "trip_date")
+    # The fact comes out range-partitioned on pickup time, so each task already
+    # holds a contiguous run of dates and writes few files per date.
+    fact = src.fact().withColumn("trip_date", F.to_date("pickup_datetime"))
     overwrite_partitions(fact, path, ["trip_date"])
     stored = spark.read.parquet(path)
     return stored.groupBy("trip_date").agg(

@@ -1,9 +1,12 @@
 """Stationary visit shares of a random walk with restarts (PageRank) over a
 weighted directed graph held as an edge DataFrame.
 
-Each iteration is one join of the edge table with the current scores and one
-aggregation; the score table has one row per node. Lineage is cut with a
-reliable checkpoint every few iterations so the plan stays small.
+Each iteration is one join of the transition table with the current scores
+(one row per node) and one aggregation by target
+node. Every node also carries a zero-weight self row, so the same pass sees
+each node's own score and can sum the mass of nodes without out-edges. The
+score table is read once per iteration, so the plan grows linearly, and a
+reliable checkpoint cuts it every few iterations.
 """
 
 from __future__ import annotations
@@ -11,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import join_small
-
-
 def weighted_pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -21,64 +21,56 @@ def weighted_pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tol: float = 1e-9,
-    max_iter: int = 200,
+    max_iter: int = 300,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """(node, score) with scores summing to 1.
 
     s(v) = (1-d)/N + d * (sum over u with out-edges of s(u) w(u,v)/W(u)
-                          + sum over dangling u of s(u)/N)
-    Iterates until the L1 change is below tol (checked at each checkpoint).
+                          + sum over u without out-edges of s(u)/N)
+    Iterates until the L1 change between checkpoints is below tol.
     """
     e = edges.groupBy(src, dst).agg(F.sum(weight).alias("__w"))
     out_w = e.groupBy(src).agg(F.sum("__w").alias("__wout"))
-    trans = (
-        e.join(out_w, src)
-        .select(F.col(src).alias("__u"), F.col(dst).alias("__v"), (F.col("__w") / F.col("__wout")).alias("__p"))
-        .checkpoint(eager=True)
+    flows = e.join(out_w, src).select(
+        F.col(src).alias("__u"), F.col(dst).alias("__v"),
+        (F.col("__w") / F.col("__wout")).alias("__p"), F.lit(False).alias("__self"),
     )
-    nodes = (
-        e.select(F.col(src).alias("node"))
-        .union(e.select(F.col(dst).alias("node")))
-        .distinct()
-        .join(out_w.select(F.col(src).alias("node"), F.lit(True).alias("__has_out")), "node", "left")
-        .select("node", F.coalesce("__has_out", F.lit(False)).alias("__has_out"))
-        .checkpoint(eager=True)
+    nodes = e.select(F.col(src).alias("node")).union(e.select(F.col(dst).alias("node"))).distinct()
+    selfs = nodes.select(
+        F.col("node").alias("__u"), F.col("node").alias("__v"), F.lit(0.0).alias("__p"), F.lit(True).alias("__self")
     )
-    n = nodes.count()
-    scores = nodes.select("node", "__has_out", F.lit(1.0 / n).alias("score"))
+    trans = flows.unionByName(selfs).checkpoint(eager=True)
+    has_out = nodes.join(out_w.select(F.col(src).alias("node"), F.lit(True).alias("__o")), "node", "left").select(
+        "node", F.coalesce("__o", F.lit(False)).alias("has_out")
+    )
+    n = has_out.count()
+    scores = has_out.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     everyone = Window.partitionBy()
+
     for i in range(1, max_iter + 1):
-        # Mass of nodes without out-edges, spread evenly; the score table has
-        # one row per node, so the whole-table window is over a bounded table.
-        dangling = F.sum(F.when(~F.col("__has_out"), F.col("score")).otherwise(0.0)).over(everyone)
-        flow = (
-            join_small(trans, scores.select(F.col("node").alias("__u"), "score"), "__u", "inner")
-            .groupBy("__v")
-            .agg(F.sum(F.col("score") * F.col("__p")).alias("__in"))
+        # A shuffle join: a broadcast would re-run the uncheckpointed chain of
+        # earlier iterations as a separate job each time.
+        side = scores.select(F.col("node").alias("__u"), "has_out", "score")
+        joined = trans.join(side, "__u")
+        per_node = joined.groupBy(F.col("__v").alias("node")).agg(
+            F.sum(F.col("score") * F.col("__p")).alias("__in"),
+            F.max(F.when(F.col("__self"), F.col("has_out"))).alias("has_out"),
+            F.sum(F.when(F.col("__self") & ~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("__dang"),
+            F.max(F.when(F.col("__self"), F.col("score"))).alias("__old"),
         )
-        new = (
-            scores.withColumn("__dm", dangling)
-            .join(flow, F.col("node") == F.col("__v"), "left")
-            .select(
-                "node",
-                "__has_out",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + F.col("__dm") / F.lit(n))
-                ).alias("score"),
-            )
+        dangling_mass = F.sum("__dang").over(everyone)
+        new = per_node.select(
+            "node", "has_out", "__old",
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("__in") + dangling_mass / F.lit(n))).alias("score"),
         )
-        if i % checkpoint_every == 0:
+        if i % checkpoint_every == 0 or i == max_iter:
             new = new.checkpoint(eager=True)
-            delta = (
-                new.join(scores.select("node", F.col("score").alias("__old")), "node")
-                .agg(F.sum(F.abs(F.col("score") - F.col("__old"))).alias("d"))
-                .first()["d"]
-            )
-            scores = new
+            # Change of the last step, a bound on the distance to the fixed point.
+            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0]
+            scores = new.drop("__old")
             if delta is not None and delta < tol:
                 break
         else:
-            scores = new
+            scores = new.drop("__old")
     return scores.select("node", "score")

@@ -53,6 +53,7 @@ def event_gaps(df: DataFrame, key: str, ts: str, bucket_unit: str = "day") -> Da
         key,
         "trip_count",
         gaps.alias("gap_count"),
+        # Gaps telescope: their exact sum is last - first (integer microseconds).
         F.when(gaps > 0, F.round(_minutes_between(F.col("__last"), F.col("__first")) / gaps, 2)).alias(
             "avg_gap_minutes"
         ),
