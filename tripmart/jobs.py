@@ -425,3 +425,46 @@ def relationship_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
         "dim_trip_type": (code["dim_trip_type"], "trip_type_id"),
     }
     return quality.relationship_discovery(src.trips, dims, RELATIONSHIP_FACT_COLUMNS)
+
+
+# -- learned reports ------------------------------------------------------------------
+
+
+def _model_job(fn, model_name: str):
+    def job(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None, **params) -> DataFrame:
+        from tripmart.plans import models
+
+        lake = lake or workspace(spark)
+        src = TripSources(spark, source_dir)
+        trips = lake.overwrite(src.trips, "silver", "fact_trips_for_models", register=False)
+        return getattr(models, fn)(trips, model_path=f"{lake.root}/models/{model_name}", **params)
+
+    job.__name__ = fn
+    return job
+
+
+fare_pricing_model = _model_job("fare_pricing_model", "fare_pricing")
+tip_amount_model = _model_job("tip_amount_model", "tip_amount")
+trip_duration_estimate = _model_job("trip_duration_estimate", "trip_duration")
+
+
+def demand_forecast_by_zone(spark: SparkSession, source_dir: str, cutoff_date: str | None = None) -> DataFrame:
+    from tripmart.plans import models
+
+    return models.demand_forecast_by_zone(
+        TripSources(spark, source_dir).trips, cutoff_date or models.DEFAULT_FORECAST_CUTOFF
+    )
+
+
+def zone_demand_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripmart.plans import models
+
+    return models.zone_demand_clusters(TripSources(spark, source_dir).trips)
+
+
+def trip_anomaly_scores(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    from tripmart.plans import models
+
+    lake = lake or workspace(spark)
+    fact = lake.overwrite(TripSources(spark, source_dir).fact(), "silver", "fact_trips")
+    return models.trip_anomaly_scores(fact)
