@@ -20,6 +20,11 @@ def round_half_up(c: Column | str, places: int = 2) -> Column:
     return F.round(_col(c), places)
 
 
+def trip_seconds(start: Column | str, end: Column | str) -> Column:
+    """(end - start) in whole epoch seconds; NULL if either side is NULL."""
+    return F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
+
+
 def trip_duration_minutes(start: Column | str, end: Column | str) -> Column:
     """(end - start) in whole epoch seconds, divided by 60, 2 places.
 
@@ -27,8 +32,12 @@ def trip_duration_minutes(start: Column | str, end: Column | str) -> Column:
     session time zone, so the result is the wall-clock duration. NULL if either
     side is NULL; may be negative.
     """
-    seconds = F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
-    return round_half_up(seconds / F.lit(60.0))
+    return minutes_from_seconds(trip_seconds(start, end))
+
+
+def minutes_from_seconds(seconds: Column | str) -> Column:
+    """Whole seconds as minutes, rounded half-up to 2 places."""
+    return round_half_up(_col(seconds) / F.lit(60.0))
 
 
 def _guarded_ratio(num: Column, den: Column, scale: float | None = None) -> Column:

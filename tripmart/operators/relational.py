@@ -88,3 +88,4 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .count()
         .agg(F.count_if(F.col("count") > 1).alias("duplicated_keys"))
     )
+

@@ -16,6 +16,7 @@ KEPT = "kept"
 # Strict bounds of a valid trip: 0 < duration < 480 min, 0 < distance < 100 mi,
 # 0 < total < 1000 dollars.
 MAX_DURATION_MINUTES = 480.0
+MAX_DURATION_SECONDS = int(MAX_DURATION_MINUTES * 60)
 MAX_DISTANCE_MILES = 100.0
 MAX_TOTAL_AMOUNT = 1000.0
 
@@ -23,20 +24,23 @@ MAX_TOTAL_AMOUNT = 1000.0
 def trip_rules(
     pickup: str = "pickup_datetime",
     dropoff: str = "dropoff_datetime",
-    duration: str = "trip_duration_minutes",
+    seconds: str = "trip_seconds",
     distance: str = "trip_distance",
     total: str = "total_amount",
 ) -> list[tuple[str, Column]]:
     """(rule name, failure condition) pairs in checking order.
 
     Each condition is true when the row fails the rule; a NULL measure fails.
+    The duration bounds apply to the duration in minutes rounded to 2 places;
+    durations are whole seconds s, and round(s / 60, 2) lies strictly between 0
+    and 480 exactly when 0 < s < 28800, so the rules compare integers.
     """
-    dur, dist, amt = F.col(duration), F.col(distance), F.col(total)
+    secs, dist, amt = F.col(seconds), F.col(distance), F.col(total)
     return [
         ("null_pickup", F.col(pickup).isNull()),
         ("null_dropoff", F.col(dropoff).isNull()),
-        ("duration_not_positive", dur.isNull() | (dur <= 0)),
-        ("duration_too_long", dur >= MAX_DURATION_MINUTES),
+        ("duration_not_positive", secs.isNull() | (secs <= 0)),
+        ("duration_too_long", secs >= MAX_DURATION_SECONDS),
         ("distance_not_positive", dist.isNull() | (dist <= 0)),
         ("distance_too_long", dist >= MAX_DISTANCE_MILES),
         ("amount_not_positive", amt.isNull() | (amt <= 0)),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import time_key
 from tripmart.functions.measures import (
     cost_per_mile,
+    minutes_from_seconds,
     speed_mph,
     tip_percentage,
-    trip_duration_minutes,
+    trip_seconds,
 )
 from tripmart.functions.parsing import parse_zone_id
 from tripmart.operators.numbering import assign_gap_free_id
@@ -25,23 +26,23 @@ TRIP_ID_ORDER = ["pickup_datetime", "dropoff_datetime", "pickup_location_key"]
 def with_measures(bronze: DataFrame) -> DataFrame:
     """Bronze rows plus the four derived measures under their fact names.
 
-    Adds pickup_datetime, dropoff_datetime, trip_distance, fare_amount,
-    tip_amount, total_amount and trip_duration_minutes, speed_mph,
+    Adds trip_seconds, pickup_datetime, dropoff_datetime, trip_distance,
+    fare_amount, tip_amount, total_amount and trip_duration_minutes, speed_mph,
     cost_per_mile, tip_percentage; no row is dropped.
     """
-    dur = trip_duration_minutes(PICKUP, DROPOFF)
     return (
         bronze.withColumns(
             {
+                "trip_seconds": trip_seconds(PICKUP, DROPOFF),
                 "pickup_datetime": F.col(PICKUP),
                 "dropoff_datetime": F.col(DROPOFF),
                 "trip_distance": F.col("tripDistance"),
                 "fare_amount": F.col("fareAmount"),
                 "tip_amount": F.col("tipAmount"),
                 "total_amount": F.col("totalAmount"),
-                "trip_duration_minutes": dur,
             }
         )
+        .withColumn("trip_duration_minutes", minutes_from_seconds("trip_seconds"))
         .withColumns(
             {
                 "speed_mph": speed_mph("trip_distance", "trip_duration_minutes"),
