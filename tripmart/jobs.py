@@ -163,8 +163,7 @@ def dim_location_build(spark: SparkSession, source_dir: str, lake: Lakehouse | N
 def fact_trips_build(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     lake = lake or workspace(spark)
     src = TripSources(spark, source_dir)
-    dim_location = lake.overwrite(src.dim_location, "silver", "dim_location")
-    return _write_fact(lake, src.bronze, dim_location)
+    return _write_fact(lake, src.bronze, src.zone_keys)
 
 
 def _write_fact(lake: Lakehouse, bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -217,7 +216,9 @@ def quality_report(spark: SparkSession, source_dir: str, as_of=None, lake: Lakeh
     src = TripSources(spark, source_dir)
     tables = dict(_code_dims(spark))
     tables["dim_time"] = dimensions.dim_time(src.bronze)
-    tables["dim_location"] = src.dim_location
+    # Built without the conflict guard, so conflicting zone lines show up as
+    # duplicated location ids in the report instead of stopping it.
+    tables["dim_location"] = dimensions.dim_location(src.zones_raw, fail_on_conflict=False)
     tables["fact_trips"] = src.fact()
     return lake.overwrite(_quality_report(src, tables, as_of), "silver", "quality_report")
 
@@ -233,7 +234,7 @@ def register_silver_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = workspace(spark)
     src = TripSources(spark, source_dir)
     lake.overwrite(dimensions.dim_time(src.bronze), "silver", "dim_time", register=False)
-    lake.overwrite(facts.fact_trips(src.bronze, src.dim_location), "silver", "fact_trips", register=False)
+    lake.overwrite(facts.fact_trips(src.bronze, src.zone_keys), "silver", "fact_trips", register=False)
     for t in ("dim_time", "fact_trips"):
         lake.register("silver", t)
     counts = [
@@ -389,7 +390,7 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources(spark, source_dir)
-    return quality.fact_orphan_keys(src.trips, dimensions.dim_time(src.bronze), src.dim_location, _code_dims(spark))
+    return quality.fact_orphan_keys(src.trips, dimensions.dim_time(src.bronze), src.zone_keys, _code_dims(spark))
 
 
 def bronze_freshness(spark: SparkSession, source_dir: str, as_of=None, max_age_hours: float = DEFAULT_MAX_AGE_HOURS) -> DataFrame:
@@ -418,7 +419,7 @@ def relationship_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     code = _code_dims(spark)
     dims = {
         "dim_time": (dimensions.dim_time(src.bronze), "time_key"),
-        "dim_location": (src.dim_location, "location_id"),
+        "dim_location": (src.zone_keys, "location_id"),
         "dim_vendor": (code["dim_vendor"], "vendor_id"),
         "dim_payment_type": (code["dim_payment_type"], "payment_type_id"),
         "dim_rate_code": (code["dim_rate_code"], "rate_code_id"),

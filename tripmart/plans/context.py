@@ -50,11 +50,16 @@ class TripSources:
     def dim_location(self) -> DataFrame:
         return dimensions.dim_location(self.zones_raw)
 
+    @cached_property
+    def zone_keys(self) -> DataFrame:
+        """Usable zone ids of the lookup (the location keys)."""
+        return dimensions.zone_keys(self.zones_raw)
+
     @cached_property
     def trips(self) -> DataFrame:
         """Valid fact rows without trip_id, for reports that need no id."""
-        return facts.valid_trips(self.bronze, self.dim_location)
+        return facts.valid_trips(self.bronze, self.zone_keys)
 
     def fact(self) -> DataFrame:
         """The full fact with gap-free trip ids (checkpoints once)."""
-        return facts.fact_trips(self.bronze, self.dim_location)
+        return facts.fact_trips(self.bronze, self.zone_keys)

@@ -139,6 +139,18 @@ def dim_time(bronze: DataFrame) -> DataFrame:
     return instants.select("datetime", *calendar_attributes("datetime"))
 
 
+def zone_keys(zones_raw: DataFrame) -> DataFrame:
+    """(location_id, location_key) for every usable zone id of the lookup.
+
+    These are exactly dim_location's keys. Trip keys need only this set, which is
+    well defined even when two lines give one id different names.
+    """
+    ids = zones_raw.select(parse_zone_id("LocationID").alias("location_id")).where(
+        F.col("location_id").isNotNull()
+    ).distinct()
+    return ids.select("location_id", F.col("location_id").alias("location_key")).cache()
+
+
 def dim_location(zones_raw: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
     """One row per zone id from the zone lookup; the key equals the id.
 
