@@ -1,5 +1,5 @@
-"""Bronze ingest: full reloads, month backfills, lineage tags, schema merges and
-incremental file ingest."""
+"""Bronze ingest: month backfills, lineage tags and schema merges. Incremental
+file ingest is a stream (tripmart.streaming.jobs)."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tripmart.operators.layout import overwrite_partitions
 from tripmart.operators.relational import join_small
 from tripmart.schemas import BRONZE_COLUMNS, BRONZE_NAMES, EXTENDED_COLUMNS, SOURCE_FILE
-from tripmart.sources.landing import LANDING_GLOB, map_columns
+from tripmart.sources.landing import map_columns
 
 
 def lineage_columns(bronze_with_source: DataFrame, run_date: dt.date | str) -> DataFrame:
@@ -66,50 +66,3 @@ def stored_month_counts(spark: SparkSession, path: str) -> DataFrame:
         .groupBy(F.col("puYear").cast("int").alias("puYear"), F.col("puMonth").cast("int").alias("puMonth"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-
-
-def landing_schema() -> T.StructType:
-    """Superset schema of both landing layouts, as the stream reads it."""
-    evolved = [(n, "double" if n == "passengerCount" else t) for n, t in BRONZE_COLUMNS] + EXTENDED_COLUMNS
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in evolved))
-
-
-def relative_path(col: str) -> F.Column:
-    """Path of a landed file from its month folder on, as the landing listing names it."""
-    return F.regexp_extract(F.col(col), r"(green/puYear=[^/]+/puMonth=[^/]+/[^/]+)$", 1)
-
-
-def incremental_ingest(
-    spark: SparkSession,
-    landing_root: str,
-    bronze_path: str,
-    checkpoint_path: str,
-    files_per_batch: int = 16,
-) -> DataFrame:
-    """Append every not yet ingested data file of the landing folder to bronze.
-
-    A file stream remembers the files it has processed in its checkpoint, and the
-    Parquet file sink commits each batch atomically through its metadata log, so
-    reruns add nothing and a run stopped midway resumes without loss or repeats.
-    Files are taken oldest first by landing time; only *.parquet objects of the
-    month folders are read. Returns the bronze table.
-    """
-    stream = (
-        spark.readStream.schema(landing_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .option("pathGlobFilter", "*.parquet")
-        .parquet(f"{landing_root.rstrip('/')}/{LANDING_GLOB}")
-    )
-    rows = map_columns(
-        stream.withColumn("source_file", relative_path("_metadata.file_path")),
-        keep=["source_file"],
-    )
-    query = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start(bronze_path)
-    )
-    query.awaitTermination()
-    return spark.read.parquet(bronze_path)

@@ -7,9 +7,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.operators.relational import semi_join_small
-from tripmart.schemas import BRONZE_COLUMNS, SOURCE_FILE
+from tripmart.schemas import BRONZE_COLUMNS, EXTENDED_COLUMNS, SOURCE_FILE
 
 # Month folders of the landing area; folder values are not turned into columns.
 LANDING_GLOB = "green/puYear=*/puMonth=*/*.parquet"
@@ -90,11 +91,13 @@ def read_landing(
     """Read every Parquet data file of the month folders under landing_root.
 
     The glob is read without basePath, so partition discovery is off and folder
-    values never become columns. Files of both layouts are merged by name and
-    mapped to the bronze schema. with_file adds the source path as `source_file`.
+    values never become columns. Files of both layouts are read by name through
+    one superset schema (missing columns come out NULL, integer counts widen)
+    and mapped to the bronze schema. with_file adds the source path as
+    `source_file`.
     """
     raw = (
-        spark.read.option("mergeSchema", "true")
+        spark.read.schema(landing_schema())
         .option("pathGlobFilter", "*.parquet")
         .parquet(f"{landing_root.rstrip('/')}/{pattern}")
     )
@@ -105,6 +108,18 @@ def read_landing(
     return map_columns(raw, keep=keep)
 
 
+def landing_schema() -> T.StructType:
+    """Superset schema of both landing layouts: the 23 source columns with
+    passengerCount as double (the newer layout's type), then the added columns."""
+    evolved = [(n, "double" if n == "passengerCount" else t) for n, t in BRONZE_COLUMNS] + EXTENDED_COLUMNS
+    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in evolved))
+
+
+def relative_path(col: str) -> F.Column:
+    """Path of a landed file from its month folder on, as the landing listing names it."""
+    return F.regexp_extract(F.col(col), r"(green/puYear=[^/]+/puMonth=[^/]+/[^/]+)$", 1)
+
+
 def file_columns(tables: Iterable[DataFrame]) -> DataFrame:
     """(file_path, column_name, data_type) for every data file's columns.
 

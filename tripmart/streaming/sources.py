@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans.ingest import landing_schema, relative_path
-from tripmart.sources.landing import LANDING_GLOB, map_columns
+from tripmart.sources.landing import LANDING_GLOB, landing_schema, map_columns, relative_path
 
 
 def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 8) -> DataFrame:
