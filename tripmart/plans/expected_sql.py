@@ -367,3 +367,135 @@ SELECT CAST(pickup_datetime AS DATE) AS trip_date, count(*) AS row_count,
 SELECT 'dim_time' AS table_name, (SELECT count(*) FROM dim_time) AS row_count
 UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM trips)"""),
 }
+
+
+_BRONZE_TYPES = [
+    ("vendorID", "int"), ("lpepPickupDatetime", "ts"), ("lpepDropoffDatetime", "ts"), ("passengerCount", "int"),
+    ("tripDistance", "double"), ("puLocationId", "text"), ("doLocationId", "text"), ("pickupLongitude", "double"),
+    ("pickupLatitude", "double"), ("dropoffLongitude", "double"), ("dropoffLatitude", "double"),
+    ("rateCodeID", "int"), ("storeAndFwdFlag", "text"), ("paymentType", "int"), ("fareAmount", "double"),
+    ("extra", "double"), ("mtaTax", "double"), ("improvementSurcharge", "text"), ("tipAmount", "double"),
+    ("tollsAmount", "double"), ("ehailFee", "double"), ("totalAmount", "double"), ("tripType", "int"),
+]
+
+
+def _bytes(col: str, kind: str) -> str:
+    if kind == "text":
+        return f"COALESCE(sum(strlen({col})), 0)"
+    width = 4 if kind == "int" else 8
+    return f"{width} * count({col})"
+
+
+EXPECTED_SQL["column_completeness"] = _with(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) ELSE 0.0 END AS null_rate "
+        f"FROM bronze"
+        for c, _ in _BRONZE_TYPES
+    )
+)
+
+EXPECTED_SQL["column_storage_profile"] = _with(
+    ", per_col AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(DISTINCT {c}) AS distinct_count, CAST({_bytes(c, k)} AS BIGINT) AS logical_bytes FROM bronze"
+        for c, k in _BRONZE_TYPES
+    )
+    + ")\nSELECT *, CASE WHEN sum(logical_bytes) OVER () > 0 THEN CAST(logical_bytes AS DOUBLE) / sum(logical_bytes) OVER () "
+    "ELSE 0.0 END AS byte_share FROM per_col"
+)
+
+_FK = [
+    ("pickup_time_key", "dim_time", "(SELECT time_key FROM dim_time)"),
+    ("dropoff_time_key", "dim_time", "(SELECT time_key FROM dim_time)"),
+    ("pickup_location_key", "dim_location", "(SELECT location_key FROM dim_location)"),
+    ("dropoff_location_key", "dim_location", "(SELECT location_key FROM dim_location)"),
+    ("vendor_key", "dim_vendor", "(1, 2, 3, 4)"),
+    ("payment_type_key", "dim_payment_type", "(1, 2, 3, 4, 5, 6)"),
+    ("rate_code_key", "dim_rate_code", "(1, 2, 3, 4, 5, 6)"),
+    ("trip_type_key", "dim_trip_type", "(1, 2)"),
+]
+
+EXPECTED_SQL["fact_orphan_keys"] = _with(
+    "\nUNION ALL\n".join(
+        f"SELECT '{fk}' AS fk_column, '{dim}' AS dimension, count(*) FILTER (WHERE {fk} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {fk} IS NOT NULL AND {fk} NOT IN {keys}) AS orphan_rows, "
+        f"count(DISTINCT {fk}) FILTER (WHERE {fk} IS NOT NULL AND {fk} NOT IN {keys}) AS orphan_values FROM trips"
+        for fk, dim, keys in _FK
+    )
+)
+
+_REL_FACT = [
+    "pickup_time_key", "dropoff_time_key", "pickup_location_key", "dropoff_location_key", "vendor_key",
+    "payment_type_key", "rate_code_key", "trip_type_key", "passenger_count",
+]
+_REL_DIMS = [
+    ("dim_time", "time_key", "SELECT CAST(time_key AS BIGINT) AS v FROM dim_time"),
+    ("dim_location", "location_id", "SELECT CAST(location_id AS BIGINT) AS v FROM dim_location"),
+    ("dim_vendor", "vendor_id", "SELECT * FROM (VALUES (1), (2), (3), (4)) t(v)"),
+    ("dim_payment_type", "payment_type_id", "SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6)) t(v)"),
+    ("dim_rate_code", "rate_code_id", "SELECT * FROM (VALUES (1), (2), (3), (4), (5), (6)) t(v)"),
+    ("dim_trip_type", "trip_type_id", "SELECT * FROM (VALUES (1), (2)) t(v)"),
+]
+
+
+def _rel(f: str, table: str, col: str, values: str) -> str:
+    fd = f"(SELECT count(DISTINCT CAST({f} AS BIGINT)) FROM trips WHERE {f} IS NOT NULL)"
+    m = f"(SELECT count(DISTINCT CAST({f} AS BIGINT)) FROM trips WHERE {f} IS NOT NULL AND CAST({f} AS BIGINT) IN ({values}))"
+    u = f"(SELECT CAST(count(DISTINCT v) AS DOUBLE) / count(*) FROM ({values}))"
+    c = f"(CASE WHEN {fd} > 0 THEN CAST({m} AS DOUBLE) / {fd} ELSE 0.0 END)"
+    return (
+        f"SELECT '{f}' AS fact_column, '{table}' AS dim_table, '{col}' AS dim_column, {c} AS containment, "
+        f"{u} AS uniqueness, {c} >= 0.95 AND {u} = 1 AS is_candidate"
+    )
+
+
+EXPECTED_SQL["relationship_discovery"] = _with(
+    "\nUNION ALL\n".join(_rel(f, t, c, v) for f in _REL_FACT for t, c, v in _REL_DIMS)
+)
+
+_PADDED = " OR ".join(
+    f"COALESCE(regexp_matches({c}, '^\\s|\\s$'), false)" for c in ("LocationID", "Borough", "Zone", "service_zone")
+)
+
+EXPECTED_SQL["zone_lookup_validation"] = f"""
+WITH z AS (SELECT *, {_zone_id('LocationID')} AS id FROM taxi_zones),
+d AS (SELECT DISTINCT LocationID, Borough, Zone, service_zone, id FROM z),
+conflict AS (SELECT id FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+SELECT 'bad_id' AS issue, count(*) FILTER (WHERE id IS NULL) AS line_count FROM z
+UNION ALL SELECT 'repeated_line', (SELECT count(*) FROM z) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'conflicting_id', count(*) FROM z WHERE id IN (SELECT id FROM conflict)
+UNION ALL SELECT 'padded_text', count(*) FROM z WHERE {_PADDED}"""
+
+EXPECTED_SQL["dim_payment_type_build"] = """
+SELECT CAST(id AS INT) AS payment_type_id, name AS payment_type_name, descr AS payment_type_description,
+  cat AS payment_category, CURRENT_DATE AS created_date, true AS is_active
+FROM (VALUES (1, 'Credit Card', 'Credit card payment', 'Electronic'), (2, 'Cash', 'Cash payment', 'Cash'),
+  (3, 'No Charge', 'No charge - ride was free', 'Other'), (4, 'Dispute', 'Disputed fare', 'Other'),
+  (5, 'Unknown', 'Unknown payment method', 'Other'), (6, 'Voided Trip', 'Trip was voided', 'Other')) t(id, name, descr, cat)"""
+
+EXPECTED_SQL["dim_vendor_build"] = """
+SELECT CAST(id AS INT) AS vendor_id, name AS vendor_name, abbr AS vendor_abbreviation, kind AS vendor_type,
+  CURRENT_DATE AS created_date, true AS is_active
+FROM (VALUES (1, 'Creative Mobile Technologies', 'CMT', 'Yellow Cab'), (2, 'VeriFone Inc.', 'VTS', 'Yellow Cab'),
+  (3, 'Other', 'Other', 'Other'), (4, 'Unknown', 'Unknown', 'Unknown')) t(id, name, abbr, kind)"""
+
+EXPECTED_SQL["dim_rate_code_build"] = """
+SELECT CAST(id AS INT) AS rate_code_id, name AS rate_code_name, descr AS rate_code_description,
+  CAST(fare AS DOUBLE) AS flat_fare_amount, CURRENT_DATE AS created_date, id IN (2, 3) AS is_airport_rate
+FROM (VALUES (1, 'Standard Rate', 'Standard metered fare', 0.0), (2, 'JFK', 'JFK Airport flat fare', 52.0),
+  (3, 'Newark', 'Newark Airport flat fare', 0.0), (4, 'Nassau or Westchester', 'Nassau or Westchester rate', 0.0),
+  (5, 'Negotiated Fare', 'Negotiated flat fare', 0.0), (6, 'Group Ride', 'Group ride rate', 0.0)) t(id, name, descr, fare)"""
+
+EXPECTED_SQL["dim_trip_type_build"] = """
+SELECT CAST(id AS INT) AS trip_type_id, name AS trip_type_name, descr AS trip_type_description,
+  CURRENT_DATE AS created_date, true AS is_active
+FROM (VALUES (1, 'Street Hail', 'Street hail trip'), (2, 'Dispatch', 'Dispatch trip')) t(id, name, descr)"""
+
+EXPECTED_SQL["silver_refresh"] = _with("""
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (VALUES ('dim_payment_type', 6), ('dim_vendor', 4), ('dim_rate_code', 6), ('dim_trip_type', 2),
+  ('quality_report', 12)) t(table_name, row_count)
+UNION ALL SELECT 'dim_time', (SELECT count(*) FROM dim_time)
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location)
+UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM trips)""")

@@ -6,6 +6,8 @@ turn the single wide row into one row per column with stack().
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,38 +76,65 @@ def _value_bytes(df: DataFrame, c: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.lit(FIXED_WIDTH_BYTES.get(dtype, 8))).cast("bigint")
 
 
+def exact_distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, distinct_count) of non-NULL values, one aggregate per column.
+
+    Each branch reads a single column and de-duplicates it with a partial
+    aggregate before its shuffle, and the branches run side by side in one job.
+    This avoids expanding every row once per column, which a single aggregate
+    with many exact distinct counts would do.
+    """
+    parts = [
+        df.select(F.col(c).alias("__v"))
+        .where(F.col("__v").isNotNull())
+        .distinct()
+        .agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("distinct_count"))
+        for c in columns
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def column_storage_profile(df: DataFrame, columns: list[str] | None = None, exact: bool = True) -> DataFrame:
     """Rows, NULLs, distinct values, logical bytes and byte share per column.
 
-    exact=False swaps the exact distinct counts for HyperLogLog++ estimates,
-    which avoids expanding every row once per column.
+    exact=False swaps the exact distinct counts for HyperLogLog++ estimates
+    computed in the same scan as the other statistics.
     """
     columns = columns or df.columns
-    distinct = (lambda c: F.count_distinct(c)) if exact else (lambda c: F.approx_count_distinct(c, 0.01))
     wide = df.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_count__{c}") for c in columns],
-        *[distinct(c).alias(f"distinct_count__{c}") for c in columns],
         *[F.coalesce(F.sum(_value_bytes(df, c)), F.lit(0)).alias(f"logical_bytes__{c}") for c in columns],
+        *([] if exact else [F.approx_count_distinct(c, 0.015).alias(f"distinct_count__{c}") for c in columns]),
     )
     wide = wide.select("*", *[F.col("__rows").alias(f"row_count__{c}") for c in columns])
-    fields = ["row_count", "null_count", "distinct_count", "logical_bytes"]
+    fields = ["row_count", "null_count", "logical_bytes"] + ([] if exact else ["distinct_count"])
     out = _unpivot(wide, columns, fields, {f: "bigint" for f in fields})
+    if exact:
+        out = out.join(exact_distinct_counts(df, columns), "column_name")
+    out = out.select("column_name", "row_count", "null_count", F.col("distinct_count").cast("bigint"), "logical_bytes")
     total = F.sum("logical_bytes").over(Window.partitionBy())
     return out.withColumn("byte_share", F.when(total > 0, F.col("logical_bytes") / total).otherwise(0.0))
 
 
-def approx_column_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and NULLs with HyperLogLog++ distinct estimates, in one scan."""
+def approx_column_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.015) -> DataFrame:
+    """Exact rows and NULLs with HyperLogLog++ distinct estimates.
+
+    One aggregate per column, each reading only its column; the branches run
+    side by side in one job and no value is shuffled (sketches merge).
+    rsd 0.015 gives 2**13 registers, a standard error of about 1.2%.
+    """
     columns = columns or df.columns
-    wide = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_count__{c}") for c in columns],
-        *[F.approx_count_distinct(c, rsd).alias(f"approx_distinct__{c}") for c in columns],
-    )
-    wide = wide.select("*", *[F.col("__rows").alias(f"row_count__{c}") for c in columns])
-    fields = ["row_count", "null_count", "approx_distinct"]
-    return _unpivot(wide, columns, fields, {f: "bigint" for f in fields})
+    parts = [
+        df.select(F.col(c).alias("__v")).agg(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col("__v").isNull()).alias("null_count"),
+            F.approx_count_distinct("__v", rsd).alias("approx_distinct"),
+        )
+        for c in columns
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def default_summarize(df: DataFrame, by: list[Column], rules: dict[str, str] = DEFAULT_SUMMARIZE) -> DataFrame:
