@@ -5,9 +5,12 @@ row_number() over an unpartitioned window sends every row to one task. Instead:
 1. range-partition the rows on the ordering (Spark samples the keys, so the
    ranges are balanced even when one key value is hot) and sort each range;
 2. tag each row with its partition id and its position inside the partition,
-   and checkpoint, so both passes below see the very same layout;
-3. count the rows of each partition: a table with one row per partition,
-   a size fixed by the partition count, turned into running offsets;
+   and write the tagged rows once as a Parquet table in the shared folder, so
+   both passes below see the very same rows (and a lost executor cannot
+   reshuffle them);
+3. count the rows of each partition, reading only the partition-id column:
+   a table with one row per partition, a size fixed by the partition count,
+   turned into running offsets;
 4. id = offset of the partition + position in the partition + 1.
 
 Rows equal on every ordering column are spread by a random salt, so a large
@@ -17,11 +20,14 @@ interchangeable, so their relative order does not matter.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.sources.tables import shared_root
+
 _PID, _POS, _N, _OFF, _SALT = "__pid", "__pos", "__n", "__offset", "__salt"
 
 
@@ -37,27 +43,32 @@ def assign_gap_free_id(
     tie_breakers: Sequence[str] | None = None,
     partitions: int | None = None,
     seed: int = 17,
+    staging_path: str | None = None,
 ) -> DataFrame:
     """Add `id_col` = 1..N following `order_by` (ascending, NULLs first).
 
     `tie_breakers` (default: every other column) make the order total up to
-    identical rows. The id is a bigint. The input is checkpointed once, so the
-    session needs a reliable checkpoint folder.
+    identical rows. The id is a bigint. The tagged rows are staged at
+    `staging_path` (default: a new folder under spark.checkpoint.dir).
     """
     named = {c for c in order_by if isinstance(c, str)}
     if tie_breakers is None:
         tie_breakers = [c for c in df.columns if c not in named]
     keys = [_asc(c) for c in order_by] + [_asc(c) for c in tie_breakers] + [F.col(_SALT).asc()]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    spark = df.sparkSession
+    staging = staging_path or f"{shared_root(spark)}/tripmart-staging/numbering-{uuid.uuid4().hex}"
+    (
         df.withColumn(_SALT, F.rand(seed))
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
         .drop(_SALT)
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(staging)
     )
+    ranged = spark.read.parquet(staging)
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))

@@ -64,18 +64,34 @@ def daily_trip_summary(trips: DataFrame, n: int = 30) -> DataFrame:
 
 
 def fact_quality_summary(fact: DataFrame) -> DataFrame:
-    """One-row profile of the fact with exact distinct counts."""
-    return fact.agg(
+    """One-row profile of the fact with exact distinct counts.
+
+    Each distinct count is its own aggregate over one column (de-duplicated
+    map-side), merged into one row without a join, instead of one aggregate
+    that expands every row once per distinct count.
+    """
+    from tripmart.plans.quality import merge_rows
+
+    base = fact.agg(
         _n().alias("total_trips"),
-        F.count_distinct("trip_id").alias("unique_trips"),
-        F.count_distinct("pickup_time_key").alias("unique_pickup_times"),
-        F.count_distinct("pickup_location_key").alias("unique_pickup_locations"),
-        F.count_distinct("payment_type_key").alias("unique_payment_types"),
         F.min("pickup_datetime").alias("earliest_trip"),
         F.max("pickup_datetime").alias("latest_trip"),
         r2(F.avg("trip_distance")).alias("avg_trip_distance"),
         r2(F.avg("total_amount")).alias("avg_trip_amount"),
     )
+    distincts = [
+        fact.select(c).where(F.col(c).isNotNull()).distinct().agg(_n().alias(name))
+        for c, name in [
+            ("trip_id", "unique_trips"),
+            ("pickup_time_key", "unique_pickup_times"),
+            ("pickup_location_key", "unique_pickup_locations"),
+            ("payment_type_key", "unique_payment_types"),
+        ]
+    ]
+    return merge_rows(base, *distincts).select(
+        "total_trips", "unique_trips", "unique_pickup_times", "unique_pickup_locations", "unique_payment_types",
+        "earliest_trip", "latest_trip", "avg_trip_distance", "avg_trip_amount",
+    )
 
 
 def payment_summary(trips: DataFrame) -> DataFrame:
