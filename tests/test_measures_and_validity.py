@@ -112,3 +112,25 @@ def test_ids_are_gap_free_under_many_partitions(spark):
     assert [r.trip_id for r in got] == list(range(1, 501))
     keys = [(r.pickup_datetime, r.dropoff_datetime) for r in got]
     assert keys == sorted(keys)
+
+
+def test_time_role_join_equals_computed_keys(spark):
+    from tests.conftest import data_dir
+    from tripmart.plans.context import TripSources
+
+    src = TripSources(spark, data_dir("sf0.001"))
+    computed = src.trips
+    dim_time = dimensions.dim_time(src.bronze)
+    joined = facts.join_time_roles(
+        computed.drop("pickup_time_key", "dropoff_time_key"), dim_time
+    ).select(*computed.columns)
+    assert joined.exceptAll(computed).count() == 0 and computed.exceptAll(joined).count() == 0
+
+
+def test_stale_time_dimension_leaves_keys_null(spark):
+    rows = [trip(), trip(pickup=BASE_PICKUP + dt.timedelta(days=1))]
+    bronze = bronze_df(spark, rows)
+    stale = dimensions.dim_time(bronze_df(spark, rows[:1]))
+    trips = facts.valid_trips(bronze, dimensions.zone_keys(zones_df(spark, ZONES))).drop("pickup_time_key", "dropoff_time_key")
+    keyed = facts.join_time_roles(trips, stale).orderBy("pickup_datetime").collect()
+    assert keyed[0].pickup_time_key is not None and keyed[1].pickup_time_key is None

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.calendar import calendar_attributes
 from tripmart.functions.parsing import parse_zone_id
+from tripmart.operators.columns import audit_columns, flag_in_set
 from tripmart.operators.relational import union_instants
 from tripmart.schemas import DROPOFF, PICKUP
 
@@ -67,45 +68,38 @@ def _run_date(run_date: dt.date | str | None) -> dt.date:
 
 
 def dim_payment_type(spark: SparkSession, run_date: dt.date | str | None = None) -> DataFrame:
-    d = _run_date(run_date)
-    return _inline(
-        spark,
-        [r + (d, True) for r in PAYMENT_TYPES],
+    rows = _inline(
+        spark, PAYMENT_TYPES,
         "payment_type_id int not null, payment_type_name string not null, "
-        "payment_type_description string, payment_category string, "
-        "created_date date, is_active boolean",
+        "payment_type_description string, payment_category string",
     )
+    return audit_columns(rows, _run_date(run_date))
 
 
 def dim_vendor(spark: SparkSession, run_date: dt.date | str | None = None) -> DataFrame:
-    d = _run_date(run_date)
-    return _inline(
-        spark,
-        [r + (d, True) for r in VENDORS],
-        "vendor_id int not null, vendor_name string not null, vendor_abbreviation string, "
-        "vendor_type string, created_date date, is_active boolean",
+    rows = _inline(
+        spark, VENDORS,
+        "vendor_id int not null, vendor_name string not null, vendor_abbreviation string, vendor_type string",
     )
+    return audit_columns(rows, _run_date(run_date))
 
 
 def dim_rate_code(spark: SparkSession, run_date: dt.date | str | None = None) -> DataFrame:
-    d = _run_date(run_date)
-    return _inline(
-        spark,
-        [r + (d, r[0] in AIRPORT_RATE_CODES) for r in RATE_CODES],
+    rows = _inline(
+        spark, RATE_CODES,
         "rate_code_id int not null, rate_code_name string not null, "
-        "rate_code_description string, flat_fare_amount double, created_date date, "
-        "is_airport_rate boolean",
+        "rate_code_description string, flat_fare_amount double",
+    )
+    return audit_columns(rows, _run_date(run_date), active=None).withColumn(
+        "is_airport_rate", flag_in_set("rate_code_id", AIRPORT_RATE_CODES)
     )
 
 
 def dim_trip_type(spark: SparkSession, run_date: dt.date | str | None = None) -> DataFrame:
-    d = _run_date(run_date)
-    return _inline(
-        spark,
-        [r + (d, True) for r in TRIP_TYPES],
-        "trip_type_id int not null, trip_type_name string not null, "
-        "trip_type_description string, created_date date, is_active boolean",
+    rows = _inline(
+        spark, TRIP_TYPES, "trip_type_id int not null, trip_type_name string not null, trip_type_description string"
     )
+    return audit_columns(rows, _run_date(run_date))
 
 
 # Code dimensions by table name: (builder, id column, bronze code column, fact key column).

@@ -85,6 +85,23 @@ def location_keys(trips: DataFrame, dim_location: DataFrame) -> DataFrame:
     return t.drop("__pu_raw", "__do_raw", "__pu_id", "__do_id")
 
 
+def join_time_roles(trips: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Add pickup_time_key and dropoff_time_key by exact instant match on dim_time.
+
+    For a fact built against a time dimension that may be older than the trips:
+    an instant missing from dim_time gets a NULL key. The dimension grows with
+    the data, so this is a shuffle join, never a broadcast. When dim_time comes
+    from the same raw rows, the keys equal time_key() of the timestamps and
+    valid_trips computes them without a join.
+    """
+    keys = dim_time.select("datetime", "time_key")
+    pu = keys.select(F.col("datetime").alias("__pu_dt"), F.col("time_key").alias("pickup_time_key"))
+    do = keys.select(F.col("datetime").alias("__do_dt"), F.col("time_key").alias("dropoff_time_key"))
+    out = trips.join(pu, F.col("pickup_datetime") == F.col("__pu_dt"), "left")
+    out = out.join(do, F.col("dropoff_datetime") == F.col("__do_dt"), "left")
+    return out.drop("__pu_dt", "__do_dt")
+
+
 def valid_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Fact rows without trip_id: valid trips keyed, measured and renamed.
 
