@@ -469,3 +469,11 @@ def trip_anomaly_scores(spark: SparkSession, source_dir: str, lake: Lakehouse |
     lake = lake or workspace(spark)
     fact = lake.overwrite(TripSources(spark, source_dir).fact(), "silver", "fact_trips")
     return models.trip_anomaly_scores(fact)
+
+
+def vendor_quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.vendor_quality_scorecard(TripSources(spark, source_dir).bronze)
+
+
+def refund_and_void_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.refund_and_void_report(TripSources(spark, source_dir).bronze)

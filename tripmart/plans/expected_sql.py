@@ -499,3 +499,17 @@ SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM (VALUES ('dim_pay
 UNION ALL SELECT 'dim_time', (SELECT count(*) FROM dim_time)
 UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location)
 UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM trips)""")
+
+EXPECTED_SQL["vendor_quality_scorecard"] = _with("""
+SELECT vendorID AS vendor_key, count(*) AS total_rows, count(*) FILTER (WHERE outcome = 'kept') AS kept_rows,
+  CAST(count(*) FILTER (WHERE outcome <> 'kept') AS DOUBLE) / count(*) AS rejected_share,
+  CAST(count(*) FILTER (WHERE passengerCount IS NULL AND rateCodeID IS NULL AND storeAndFwdFlag IS NULL
+    AND paymentType IS NULL AND tripType IS NULL) AS DOUBLE) / count(*) AS missing_codes_share,
+  CAST(count(*) FILTER (WHERE COALESCE(epoch_us(lpepPickupDatetime) % 1000000 <> 0
+    OR epoch_us(lpepDropoffDatetime) % 1000000 <> 0, false)) AS DOUBLE) / count(*) AS fractional_time_share
+FROM measured GROUP BY 1""")
+
+EXPECTED_SQL["refund_and_void_report"] = _with(f"""
+SELECT strftime(lpepPickupDatetime, '%Y-%m') AS pickup_month, paymentType AS payment_type, count(*) AS row_count,
+  {_r2('sum(totalAmount)')} AS total_amount
+FROM bronze WHERE fareAmount < 0 AND totalAmount < 0 GROUP BY 1, 2""")

@@ -354,3 +354,41 @@ def quality_report(
         "table_name", "check_name", F.col("observed").cast("double"), F.col("threshold").cast("double"),
         F.coalesce(passed, F.lit(False)).alias("passed"),
     )
+
+
+# Columns a device without code support leaves empty all together.
+CODE_COLUMNS = ["passengerCount", "rateCodeID", "storeAndFwdFlag", "paymentType", "tripType"]
+
+
+def vendor_quality_scorecard(bronze: DataFrame) -> DataFrame:
+    """Per vendor code (NULL its own group): rows, rejection share, share of rows
+    sent without any codes, and share with fractional-second timestamps.
+
+    Faulty device fleets show up as vendors with high shares. One pass with a
+    partial aggregate per vendor.
+    """
+    outcome = with_outcome(bronze, "__outcome")
+    no_codes = None
+    for c in CODE_COLUMNS:
+        cond = F.col(c).isNull()
+        no_codes = cond if no_codes is None else no_codes & cond
+    fraction = (F.unix_micros(F.col(PICKUP).cast("timestamp")) % 1_000_000 != 0) | (
+        F.unix_micros(F.col("lpepDropoffDatetime").cast("timestamp")) % 1_000_000 != 0
+    )
+    n = F.count(F.lit(1))
+    return outcome.groupBy(F.col("vendorID").alias("vendor_key")).agg(
+        n.alias("total_rows"),
+        F.count_if(F.col("__outcome") == "kept").alias("kept_rows"),
+        (F.count_if(F.col("__outcome") != "kept") / n).alias("rejected_share"),
+        (F.count_if(no_codes) / n).alias("missing_codes_share"),
+        (F.count_if(F.coalesce(fraction, F.lit(False))) / n).alias("fractional_time_share"),
+    )
+
+
+def refund_and_void_report(bronze: DataFrame) -> DataFrame:
+    """Raw rows whose fare and total are both negative (refunds and voids), per
+    pickup month and payment type: rows and summed total, rounded to cents."""
+    neg = bronze.where((F.col("fareAmount") < 0) & (F.col("totalAmount") < 0))
+    return neg.groupBy(
+        F.date_format(PICKUP, "yyyy-MM").alias("pickup_month"), F.col("paymentType").alias("payment_type")
+    ).agg(F.count(F.lit(1)).alias("row_count"), F.round(F.sum("totalAmount"), 2).alias("total_amount"))
