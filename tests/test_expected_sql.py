@@ -1,4 +1,4 @@
-"""Each deterministic job equals its reference SQL at sf0.01."""
+"""Each deterministic job equals its expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 

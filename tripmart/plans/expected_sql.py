@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each deterministic job returns.
+"""Expected results as SQL (DuckDB dialect) stating what each deterministic job returns.
 
 Each statement runs over the raw tables registered as views under their names
 (green_trips, green_trips_ext, trip_files, taxi_zones) and is compared with the
