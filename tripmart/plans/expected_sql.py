@@ -339,8 +339,8 @@ SELECT strftime(lpepPickupDatetime, '%Y-%m') AS pickup_month, count(vendorID) AS
   sum(totalAmount) AS sum_totalAmount, CAST(sum(tripType) AS BIGINT) AS sum_tripType
 FROM bronze GROUP BY 1"""),
     "duplicate_trip_report": _with(f"""
-SELECT sum(n) AS total_rows, count(*) AS distinct_rows, count(*) FILTER (WHERE n > 1) AS repeated_groups,
-  sum(n) - count(*) AS surplus_rows FROM (SELECT count(*) AS n FROM bronze GROUP BY {BRONZE_SELECT})"""),
+SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows, count(*) FILTER (WHERE n > 1) AS repeated_groups,
+  CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows FROM (SELECT count(*) AS n FROM bronze GROUP BY {BRONZE_SELECT})"""),
     "surcharge_amount_parse": _with("""
 SELECT improvementSurcharge AS improvement_surcharge,
   TRY_CAST(NULLIF(regexp_extract(improvementSurcharge, '^\\s*(-?[0-9]+(\\.[0-9]+)?)\\s*$', 1), '') AS DOUBLE) AS amount,
