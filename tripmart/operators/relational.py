@@ -59,11 +59,10 @@ def union_instants(df: DataFrame, cols: Sequence[str], name: str = "datetime") -
     One scan: each row emits its values through explode, NULLs are dropped and the
     distinct runs as a partial + final hash aggregate.
     """
-    return (
-        df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias(name))
-        .where(F.col(name).isNotNull())
-        .distinct()
-    )
+    from tripmart.operators.columns import filter_not_null
+
+    values = df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias(name))
+    return filter_not_null(values, [name]).distinct()
 
 
 def latest_n(df: DataFrame, col: str, n: int = 10) -> DataFrame:

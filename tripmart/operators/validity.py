@@ -6,8 +6,6 @@ first rule it fails, which makes the per-rule counts add up to the rejected tota
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,5 +69,3 @@ def is_valid(rules: list[tuple[str, Column]] | None = None) -> Column:
         cond = ok if cond is None else cond & ok
     return cond
 
-
-RuleSet = Callable[..., list[tuple[str, Column]]]

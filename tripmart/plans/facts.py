@@ -14,6 +14,7 @@ from tripmart.functions.measures import (
     trip_seconds,
 )
 from tripmart.functions.parsing import parse_zone_id
+from tripmart.operators.columns import project_rename, reorder_columns
 from tripmart.operators.numbering import assign_gap_free_id
 from tripmart.operators.relational import join_small
 from tripmart.operators.validity import first_failed_rule, is_valid
@@ -22,6 +23,38 @@ from tripmart.schemas import BRONZE_NAMES, DROPOFF, FACT_COLUMNS, PICKUP
 # Order of trip ids: pickup, dropoff, pickup location key (ascending, NULL first).
 TRIP_ID_ORDER = ["pickup_datetime", "dropoff_datetime", "pickup_location_key"]
 
+def fact_projection() -> dict:
+    """Fact columns (all but trip_id) from keyed, measured bronze rows: the four
+    raw codes become *_key columns unchanged, other raw columns take snake_case
+    names, and the minute keys are computed from the timestamps."""
+    return {
+        "pickup_time_key": time_key("pickup_datetime"),
+        "dropoff_time_key": time_key("dropoff_datetime"),
+        "pickup_location_key": "pickup_location_key",
+        "dropoff_location_key": "dropoff_location_key",
+        "vendor_key": "vendorID",
+        "payment_type_key": "paymentType",
+        "rate_code_key": "rateCodeID",
+        "trip_type_key": "tripType",
+        "store_and_fwd_flag": "storeAndFwdFlag",
+        "passenger_count": "passengerCount",
+        "trip_distance": "trip_distance",
+        "trip_duration_minutes": "trip_duration_minutes",
+        "speed_mph": "speed_mph",
+        "fare_amount": "fare_amount",
+        "extra": "extra",
+        "mta_tax": "mtaTax",
+        "improvement_surcharge": "improvementSurcharge",
+        "tip_amount": "tip_amount",
+        "tolls_amount": "tollsAmount",
+        "ehail_fee": "ehailFee",
+        "total_amount": "total_amount",
+        "cost_per_mile": "cost_per_mile",
+        "tip_percentage": "tip_percentage",
+        "pickup_datetime": "pickup_datetime",
+        "dropoff_datetime": "dropoff_datetime",
+    }
+
 
 def with_measures(bronze: DataFrame) -> DataFrame:
     """Bronze rows plus the four derived measures under their fact names.
@@ -112,33 +145,7 @@ def valid_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     """
     kept = with_measures(bronze).where(is_valid())
     keyed = location_keys(kept, dim_location)
-    return keyed.select(
-        time_key("pickup_datetime").alias("pickup_time_key"),
-        time_key("dropoff_datetime").alias("dropoff_time_key"),
-        "pickup_location_key",
-        "dropoff_location_key",
-        F.col("vendorID").alias("vendor_key"),
-        F.col("paymentType").alias("payment_type_key"),
-        F.col("rateCodeID").alias("rate_code_key"),
-        F.col("tripType").alias("trip_type_key"),
-        F.col("storeAndFwdFlag").alias("store_and_fwd_flag"),
-        F.col("passengerCount").alias("passenger_count"),
-        "trip_distance",
-        "trip_duration_minutes",
-        "speed_mph",
-        "fare_amount",
-        F.col("extra").alias("extra"),
-        F.col("mtaTax").alias("mta_tax"),
-        F.col("improvementSurcharge").alias("improvement_surcharge"),
-        "tip_amount",
-        F.col("tollsAmount").alias("tolls_amount"),
-        F.col("ehailFee").alias("ehail_fee"),
-        "total_amount",
-        "cost_per_mile",
-        "tip_percentage",
-        "pickup_datetime",
-        "dropoff_datetime",
-    )
+    return project_rename(keyed, fact_projection())
 
 
 def fact_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -148,4 +155,4 @@ def fact_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     """
     rows = valid_trips(bronze, dim_location)
     numbered = assign_gap_free_id(rows, TRIP_ID_ORDER, id_col="trip_id")
-    return numbered.select(*FACT_COLUMNS)
+    return reorder_columns(numbered, ["trip_id"]).select(*FACT_COLUMNS)
