@@ -254,7 +254,7 @@ def date_partitioned_fact_write(spark: SparkSession, source_dir: str, lake: Lake
     overwrite_partitions(fact, path, ["trip_date"])
     stored = spark.read.parquet(path)
     return stored.groupBy("trip_date").agg(
-        F.count(F.lit(1)).alias("row_count"), F.round(F.sum("total_amount"), 2).alias("total_amount_sum")
+        F.count(F.lit(1)).alias("row_count"), reports.sum2("total_amount").alias("total_amount_sum")
     )
 
 

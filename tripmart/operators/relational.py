@@ -88,3 +88,18 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count_if(F.col("count") > 1).alias("duplicated_keys"))
     )
 
+
+
+def spread_if_narrow(df: DataFrame, cols: Sequence[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread rows over the cluster's cores when a scan yields fewer
+    partitions than that (e.g. a table stored as one unsplittable row group).
+
+    Inputs that already arrive in enough partitions pass through untouched, so
+    nothing is added at scale. Hash partitioning on `cols` is deterministic
+    without the per-task sort a round-robin repartition needs, and column
+    pruning and filters still reach the scan below it.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in cols]))

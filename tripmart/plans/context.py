@@ -10,7 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.relational import spread_if_narrow
 from tripmart.plans import dimensions, facts
+from tripmart.schemas import DROPOFF, PICKUP
 from tripmart.sources import landing
 
 
@@ -26,7 +28,11 @@ class TripSources:
 
     @cached_property
     def raw_trip_tables(self) -> list[DataFrame]:
-        return landing.trip_tables(self.spark, self.source_dir)
+        """Both raw layouts; a table read by fewer tasks than there are cores is
+        hash-spread on its timestamps before any per-row work."""
+        return [
+            spread_if_narrow(t, [PICKUP, DROPOFF]) for t in landing.trip_tables(self.spark, self.source_dir)
+        ]
 
     @cached_property
     def bronze(self) -> DataFrame:

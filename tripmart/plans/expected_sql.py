@@ -16,6 +16,11 @@ def _r2(x: str) -> str:
     return f"round(CAST(CAST(({x}) AS VARCHAR) AS DECIMAL(38,18)), 2)::DOUBLE"
 
 
+def _dec(x: str) -> str:
+    """A double's shortest decimal text as an exact DECIMAL, for exact sums and means."""
+    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))"
+
+
 def _tk(ts: str) -> str:
     return (
         f"(year({ts}) * 100000000 + month({ts}) * 1000000 + day({ts}) * 10000 "
@@ -45,6 +50,11 @@ def _period(ts: str) -> str:
     )
 
 
+# The surcharge text as a number: a plain signed decimal, else NULL.
+_SURCHARGE_AMOUNT = (
+    "TRY_CAST(NULLIF(regexp_extract(improvement_surcharge, '^\\s*(-?[0-9]+(\\.[0-9]+)?)\\s*$', 1), '') AS DOUBLE)"
+)
+
 _COLS = (
     "vendorID, lpepPickupDatetime, lpepDropoffDatetime, {pc}, tripDistance, puLocationId, doLocationId, "
     "pickupLongitude, pickupLatitude, dropoffLongitude, dropoffLatitude, rateCodeID, storeAndFwdFlag, "
@@ -171,8 +181,8 @@ UNION ALL
 SELECT {_COLS.format(pc='passengerCount')}, congestionSurcharge, cbdCongestionFee FROM green_trips_ext""",
     "daily_trip_summary": _with(f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, count(*) AS trip_count,
-  {_r2('avg(trip_distance)')} AS avg_distance, {_r2('avg(total_amount)')} AS avg_amount,
-  {_r2('avg(trip_duration_minutes)')} AS avg_duration_minutes
+  {_r2(f"avg({_dec('trip_distance')})")} AS avg_distance, {_r2(f"avg({_dec('total_amount')})")} AS avg_amount,
+  {_r2(f"avg({_dec('trip_duration_minutes')})")} AS avg_duration_minutes
 FROM trips GROUP BY 1 ORDER BY 1 DESC LIMIT 30"""),
     "fact_quality_summary": _with(f"""
 SELECT count(*) AS total_trips, count(DISTINCT trip_id) AS unique_trips,
@@ -180,56 +190,56 @@ SELECT count(*) AS total_trips, count(DISTINCT trip_id) AS unique_trips,
   count(DISTINCT pickup_location_key) AS unique_pickup_locations,
   count(DISTINCT payment_type_key) AS unique_payment_types,
   min(pickup_datetime) AS earliest_trip, max(pickup_datetime) AS latest_trip,
-  {_r2('avg(trip_distance)')} AS avg_trip_distance, {_r2('avg(total_amount)')} AS avg_trip_amount
+  {_r2(f"avg({_dec('trip_distance')})")} AS avg_trip_distance, {_r2(f"avg({_dec('total_amount')})")} AS avg_trip_amount
 FROM fact"""),
     "payment_summary": _with(f"""
-SELECT payment_type_key, count(*) AS trip_count, {_r2('avg(total_amount)')} AS avg_amount
+SELECT payment_type_key, count(*) AS trip_count, {_r2(f"avg({_dec('total_amount')})")} AS avg_amount
 FROM trips GROUP BY 1 ORDER BY trip_count DESC, payment_type_key NULLS FIRST"""),
     "vendor_summary": _with(f"""
-SELECT vendor_key, count(*) AS trip_count, {_r2('avg(trip_distance)')} AS avg_distance
+SELECT vendor_key, count(*) AS trip_count, {_r2(f"avg({_dec('trip_distance')})")} AS avg_distance
 FROM trips GROUP BY 1 ORDER BY trip_count DESC, vendor_key NULLS FIRST"""),
     "hourly_zone_demand": _with(f"""
 SELECT pickup_location_key, CAST(pickup_datetime AS DATE) AS pickup_date, CAST(hour(pickup_datetime) AS INT) AS pickup_hour,
-  count(*) AS trip_count, {_r2('avg(fare_amount)')} AS avg_fare, {_r2('avg(trip_distance)')} AS avg_distance
+  count(*) AS trip_count, {_r2(f"avg({_dec('fare_amount')})")} AS avg_fare, {_r2(f"avg({_dec('trip_distance')})")} AS avg_distance
 FROM trips GROUP BY 1, 2, 3"""),
     "weekday_hour_heatmap": _with(f"""
 SELECT CAST(dayofweek(pickup_datetime) + 1 AS INT) AS dayofweek, CAST(hour(pickup_datetime) AS INT) AS hour,
-  min(dayname(pickup_datetime)) AS dayname, count(*) AS trip_count, {_r2('avg(speed_mph)')} AS avg_speed_mph
+  min(dayname(pickup_datetime)) AS dayname, count(*) AS trip_count, {_r2(f"avg({_dec('speed_mph')})")} AS avg_speed_mph
 FROM trips GROUP BY 1, 2"""),
     "time_period_demand": _with(f"""
 SELECT {_period('pickup_datetime')} AS time_period, dayofweek(pickup_datetime) IN (0, 6) AS is_weekend,
-  count(*) AS trip_count, {_r2('avg(total_amount)')} AS avg_total, {_r2('avg(tip_percentage)')} AS avg_tip_percentage
+  count(*) AS trip_count, {_r2(f"avg({_dec('total_amount')})")} AS avg_total, {_r2(f"avg({_dec('tip_percentage')})")} AS avg_tip_percentage
 FROM trips GROUP BY 1, 2"""),
     "holiday_demand_comparison": _with(f"""
 SELECT is_holiday, days, trip_count, {_r2('CAST(trip_count AS DOUBLE) / days')} AS trips_per_day, avg_total FROM (
   SELECT {_holiday('pickup_datetime')} AS is_holiday, count(DISTINCT CAST(pickup_datetime AS DATE)) AS days,
-    count(*) AS trip_count, {_r2('avg(total_amount)')} AS avg_total
+    count(*) AS trip_count, {_r2(f"avg({_dec('total_amount')})")} AS avg_total
   FROM trips GROUP BY 1)"""),
     "airport_trip_summary": _with(f"""
 SELECT rate_code_key, CAST(year(pickup_datetime) AS INT) AS pickup_year,
   CASE rate_code_key WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark' END AS rate_code_name, count(*) AS trip_count,
-  {_r2('avg(total_amount)')} AS avg_total, {_r2('avg(trip_distance)')} AS avg_distance, {_r2('avg(fare_amount)')} AS avg_fare
+  {_r2(f"avg({_dec('total_amount')})")} AS avg_total, {_r2(f"avg({_dec('trip_distance')})")} AS avg_distance, {_r2(f"avg({_dec('fare_amount')})")} AS avg_fare
 FROM trips WHERE rate_code_key IN (2, 3) GROUP BY 1, 2, 3"""),
     "card_tip_distribution": _with(f""", {_LABELS.strip()}
-SELECT pickup_borough, count(*) AS trip_count, {_r2('avg(tip_percentage)')} AS avg_tip_percentage,
+SELECT pickup_borough, count(*) AS trip_count, {_r2(f"avg({_dec('tip_percentage')})")} AS avg_tip_percentage,
   CAST(count(*) FILTER (WHERE tip_amount = 0) AS DOUBLE) / count(*) AS zero_tip_share
 FROM labelled WHERE payment_type_key = 1 GROUP BY 1"""),
     "monthly_revenue_by_vendor": _with(f"""
 SELECT strftime(pickup_datetime, '%Y-%m') AS yearmonth, vendor_key, count(*) AS trip_count,
-  {_r2('sum(fare_amount)')} AS fare, {_r2('sum(extra)')} AS extras, {_r2('sum(mta_tax)')} AS mta_tax,
-  {_r2("sum(TRY_CAST(NULLIF(regexp_extract(improvement_surcharge, '^\\s*(-?[0-9]+(\\.[0-9]+)?)\\s*$', 1), '') AS DOUBLE))")} AS surcharge,
-  {_r2('sum(tip_amount)')} AS tips, {_r2('sum(tolls_amount)')} AS tolls, {_r2('sum(total_amount)')} AS total
+  {_r2(f"sum({_dec('fare_amount')})")} AS fare, {_r2(f"sum({_dec('extra')})")} AS extras, {_r2(f"sum({_dec('mta_tax')})")} AS mta_tax,
+  {_r2(f"sum({_dec(_SURCHARGE_AMOUNT)})")} AS surcharge,
+  {_r2(f"sum({_dec('tip_amount')})")} AS tips, {_r2(f"sum({_dec('tolls_amount')})")} AS tolls, {_r2(f"sum({_dec('total_amount')})")} AS total
 FROM trips GROUP BY 1, 2"""),
     "speed_by_hour_borough": _with(f""", {_LABELS.strip()}
 SELECT pickup_borough, CAST(hour(pickup_datetime) AS INT) AS hour, count(*) AS trip_count,
-  {_r2('avg(speed_mph)')} AS avg_speed_mph, quantile_cont(speed_mph, 0.1) AS p10_speed_mph
+  {_r2(f"avg({_dec('speed_mph')})")} AS avg_speed_mph, quantile_cont(speed_mph, 0.1) AS p10_speed_mph
 FROM labelled GROUP BY 1, 2"""),
     "trip_distance_histogram": _with("""
 , bands(band, band_order, lo, hi) AS (VALUES ('0-1', 1, 0, 1), ('1-2', 2, 1, 2), ('2-3', 3, 2, 3),
    ('3-5', 4, 3, 5), ('5-10', 5, 5, 10), ('10-20', 6, 10, 20), ('20-100', 7, 20, 100))
 SELECT b.band, CAST(b.band_order AS INT) AS band_order, count(t.trip_distance) AS trip_count,
   CAST(count(t.trip_distance) AS DOUBLE) / (SELECT count(*) FROM trips) AS share,
-  """ + _r2("avg(t.total_amount)") + """ AS avg_total
+  """ + _r2("avg(" + _dec("t.total_amount") + ")") + """ AS avg_total
 FROM bands b LEFT JOIN trips t ON t.trip_distance >= b.lo AND t.trip_distance < b.hi
 GROUP BY 1, 2"""),
     "zone_daily_rank": _with("""
@@ -247,10 +257,10 @@ SELECT d.trip_date, d.trip_count, COALESCE(p.trip_count, 0) AS prev_day_count,
 FROM daily d LEFT JOIN daily p ON p.trip_date = d.trip_date - 1"""),
     "monthly_running_revenue": _with(f"""
 , m AS (SELECT CAST(year(pickup_datetime) AS INT) AS year, CAST(month(pickup_datetime) AS INT) AS month,
-  sum(total_amount) AS rev FROM trips GROUP BY 1, 2)
+  sum(CAST(CAST(total_amount AS VARCHAR) AS DECIMAL(38,18))) AS rev FROM trips GROUP BY 1, 2)
 SELECT year, month, {_r2('rev')} AS revenue,
   {_r2('sum(rev) OVER (PARTITION BY year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS ytd_revenue,
-  rev / sum(rev) OVER (PARTITION BY year) AS year_share FROM m"""),
+  CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY year) AS DOUBLE) AS year_share FROM m"""),
     "zone_pickup_gaps": _with(f"""
 , g AS (SELECT pickup_location_key, epoch_us(pickup_datetime) - epoch_us(lag(pickup_datetime) OVER
     (PARTITION BY pickup_location_key ORDER BY pickup_datetime)) AS gap_us
@@ -267,25 +277,25 @@ SELECT pickup_location_key, count(*) AS trip_count, count(gap_us) AS gap_count,
 s AS (SELECT *, sum(new_s) OVER (PARTITION BY pickup_location_key ORDER BY pickup_datetime
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT pickup_location_key, min(pickup_datetime) AS session_start, max(pickup_datetime) AS session_end,
-  count(*) AS trip_count, {_r2('sum(total_amount)')} AS revenue FROM s GROUP BY pickup_location_key, sid"""),
+  count(*) AS trip_count, {_r2(f"sum({_dec('total_amount')})")} AS revenue FROM s GROUP BY pickup_location_key, sid"""),
     "unserved_zones": _with("""
 SELECT location_id, borough, zone, service_zone FROM dim_location
 WHERE location_key NOT IN (SELECT pickup_location_key FROM trips WHERE pickup_location_key IS NOT NULL)
   AND location_key NOT IN (SELECT dropoff_location_key FROM trips WHERE dropoff_location_key IS NOT NULL)"""),
     "borough_zone_rollup": _with(f""", {_LABELS.strip()}
 SELECT CASE GROUPING(pickup_borough, pickup_zone) WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'total' END AS level,
-  pickup_borough AS borough, pickup_zone AS zone, count(*) AS trip_count, {_r2('sum(total_amount)')} AS revenue
+  pickup_borough AS borough, pickup_zone AS zone, count(*) AS trip_count, {_r2(f"sum({_dec('total_amount')})")} AS revenue
 FROM labelled GROUP BY ROLLUP (pickup_borough, pickup_zone)"""),
     "calendar_rollup": _with(f"""
 SELECT CASE GROUPING(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END AS level,
-  y AS year, q AS quarter, m AS month, count(*) AS trip_count, {_r2('sum(total_amount)')} AS revenue,
-  {_r2('avg(trip_distance)')} AS avg_distance
+  y AS year, q AS quarter, m AS month, count(*) AS trip_count, {_r2(f"sum({_dec('total_amount')})")} AS revenue,
+  {_r2(f"avg({_dec('trip_distance')})")} AS avg_distance
 FROM (SELECT *, CAST(year(pickup_datetime) AS INT) AS y, CAST(quarter(pickup_datetime) AS INT) AS q,
   CAST(month(pickup_datetime) AS INT) AS m FROM trips) GROUP BY ROLLUP (y, q, m)"""),
     "vendor_payment_cube": _with(f"""
 SELECT vendor_key, payment_type_key, GROUPING(vendor_key) = 1 AS vendor_rolled,
   GROUPING(payment_type_key) = 1 AS payment_rolled, count(*) AS trip_count,
-  {_r2('avg(total_amount)')} AS avg_amount, {_r2('sum(tip_amount)')} AS tip_total
+  {_r2(f"avg({_dec('total_amount')})")} AS avg_amount, {_r2(f"sum({_dec('tip_amount')})")} AS tip_total
 FROM trips GROUP BY CUBE (vendor_key, payment_type_key)"""),
     "borough_flow_matrix": _with("""
 , lab AS (SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough FROM trips t
@@ -296,7 +306,7 @@ SELECT *, CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY pickup
     "zone_pair_top_flows": _with(f"""
 SELECT CAST(row_number() OVER (ORDER BY trip_count DESC, pickup_location_key, dropoff_location_key) AS INT) AS rank_no, *
 FROM (SELECT pickup_location_key, dropoff_location_key, count(*) AS trip_count,
-  {_r2('avg(trip_duration_minutes)')} AS avg_duration_minutes FROM trips
+  {_r2(f"avg({_dec('trip_duration_minutes')})")} AS avg_duration_minutes FROM trips
   WHERE pickup_location_key IS NOT NULL AND dropoff_location_key IS NOT NULL GROUP BY 1, 2)
 ORDER BY rank_no LIMIT 20"""),
     "fare_anomaly_flags": _with("""
@@ -362,7 +372,7 @@ SELECT f.puYear, f.puMonth, count(*) AS row_count FROM bronze_src b
 JOIN trip_files f ON f.file_path = b.sourceFile AND f.file_format = 'parquet' GROUP BY 1, 2"""),
     "date_partitioned_fact_write": _with(f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, count(*) AS row_count,
-  {_r2('sum(total_amount)')} AS total_amount_sum FROM trips GROUP BY 1"""),
+  {_r2(f"sum({_dec('total_amount')})")} AS total_amount_sum FROM trips GROUP BY 1"""),
     "register_silver_tables": _with("""
 SELECT 'dim_time' AS table_name, (SELECT count(*) FROM dim_time) AS row_count
 UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM trips)"""),
@@ -511,5 +521,5 @@ FROM measured GROUP BY 1""")
 
 EXPECTED_SQL["refund_and_void_report"] = _with(f"""
 SELECT strftime(lpepPickupDatetime, '%Y-%m') AS pickup_month, paymentType AS payment_type, count(*) AS row_count,
-  {_r2('sum(totalAmount)')} AS total_amount
+  {_r2(f"sum({_dec('totalAmount')})")} AS total_amount
 FROM bronze WHERE fareAmount < 0 AND totalAmount < 0 GROUP BY 1, 2""")

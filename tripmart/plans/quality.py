@@ -391,4 +391,7 @@ def refund_and_void_report(bronze: DataFrame) -> DataFrame:
     neg = bronze.where((F.col("fareAmount") < 0) & (F.col("totalAmount") < 0))
     return neg.groupBy(
         F.date_format(PICKUP, "yyyy-MM").alias("pickup_month"), F.col("paymentType").alias("payment_type")
-    ).agg(F.count(F.lit(1)).alias("row_count"), F.round(F.sum("totalAmount"), 2).alias("total_amount"))
+    ).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.round(F.sum(F.col("totalAmount").cast("decimal(38,18)")), 2).cast("double").alias("total_amount"),
+    )

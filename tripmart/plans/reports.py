@@ -18,11 +18,31 @@ from tripmart.operators.relational import join_small, sort_by_count
 from tripmart.operators.sessions import event_gaps, sessionize
 
 
+# Sums and means of measured doubles run on each value's shortest decimal form,
+# so they are exact and do not depend on the order partitions are combined in;
+# the result is rounded half-up once, at the end.
+EXACT = "decimal(38,18)"
+
+
 def r2(c: Column | str) -> Column:
     """Round half-up to 2 places."""
     return F.round(F.col(c) if isinstance(c, str) else c, 2)
 
 
+def _exact(c: Column | str) -> Column:
+    return (F.col(c) if isinstance(c, str) else c).cast(EXACT)
+
+
+def mean2(c: Column | str) -> Column:
+    """Exact mean rounded half-up to 2 places, as a double; NULLs ignored."""
+    return F.round(F.avg(_exact(c)), 2).cast("double")
+
+
+def sum2(c: Column | str) -> Column:
+    """Exact sum rounded half-up to 2 places, as a double; NULLs ignored."""
+    return F.round(F.sum(_exact(c)), 2).cast("double")
+
+
 def _n() -> Column:
     return F.count(F.lit(1))
 
@@ -54,9 +74,9 @@ def daily_trip_summary(trips: DataFrame, n: int = 30) -> DataFrame:
         trips.groupBy(F.to_date("pickup_datetime").alias("trip_date"))
         .agg(
             _n().alias("trip_count"),
-            r2(F.avg("trip_distance")).alias("avg_distance"),
-            r2(F.avg("total_amount")).alias("avg_amount"),
-            r2(F.avg("trip_duration_minutes")).alias("avg_duration_minutes"),
+            mean2("trip_distance").alias("avg_distance"),
+            mean2("total_amount").alias("avg_amount"),
+            mean2("trip_duration_minutes").alias("avg_duration_minutes"),
         )
         .orderBy(F.col("trip_date").desc())
         .limit(n)
@@ -76,8 +96,8 @@ def fact_quality_summary(fact: DataFrame) -> DataFrame:
         _n().alias("total_trips"),
         F.min("pickup_datetime").alias("earliest_trip"),
         F.max("pickup_datetime").alias("latest_trip"),
-        r2(F.avg("trip_distance")).alias("avg_trip_distance"),
-        r2(F.avg("total_amount")).alias("avg_trip_amount"),
+        mean2("trip_distance").alias("avg_trip_distance"),
+        mean2("total_amount").alias("avg_trip_amount"),
     )
     distincts = [
         fact.select(c).where(F.col(c).isNotNull()).distinct().agg(_n().alias(name))
@@ -97,7 +117,7 @@ def fact_quality_summary(fact: DataFrame) -> DataFrame:
 def payment_summary(trips: DataFrame) -> DataFrame:
     """Trips and mean amount per payment type code, busiest first."""
     agg = trips.groupBy("payment_type_key").agg(
-        _n().alias("trip_count"), r2(F.avg("total_amount")).alias("avg_amount")
+        _n().alias("trip_count"), mean2("total_amount").alias("avg_amount")
     )
     return sort_by_count(agg, "payment_type_key")
 
@@ -105,7 +125,7 @@ def payment_summary(trips: DataFrame) -> DataFrame:
 def vendor_summary(trips: DataFrame) -> DataFrame:
     """Trips and mean distance per vendor code, busiest first."""
     agg = trips.groupBy("vendor_key").agg(
-        _n().alias("trip_count"), r2(F.avg("trip_distance")).alias("avg_distance")
+        _n().alias("trip_count"), mean2("trip_distance").alias("avg_distance")
     )
     return sort_by_count(agg, "vendor_key")
 
@@ -120,8 +140,8 @@ def hourly_zone_demand(trips: DataFrame) -> DataFrame:
         F.hour("pickup_datetime").alias("pickup_hour"),
     ).agg(
         _n().alias("trip_count"),
-        r2(F.avg("fare_amount")).alias("avg_fare"),
-        r2(F.avg("trip_distance")).alias("avg_distance"),
+        mean2("fare_amount").alias("avg_fare"),
+        mean2("trip_distance").alias("avg_distance"),
     )
 
 
@@ -132,7 +152,7 @@ def weekday_hour_heatmap(trips: DataFrame) -> DataFrame:
     ).agg(
         F.first(day_name("pickup_datetime")).alias("dayname"),
         _n().alias("trip_count"),
-        r2(F.avg("speed_mph")).alias("avg_speed_mph"),
+        mean2("speed_mph").alias("avg_speed_mph"),
     )
 
 
@@ -142,8 +162,8 @@ def time_period_demand(trips: DataFrame) -> DataFrame:
         is_weekend("pickup_datetime").alias("is_weekend"),
     ).agg(
         _n().alias("trip_count"),
-        r2(F.avg("total_amount")).alias("avg_total"),
-        r2(F.avg("tip_percentage")).alias("avg_tip_percentage"),
+        mean2("total_amount").alias("avg_total"),
+        mean2("tip_percentage").alias("avg_tip_percentage"),
     )
 
 
@@ -153,7 +173,7 @@ def holiday_demand_comparison(trips: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct(F.to_date("pickup_datetime")).alias("days"),
             _n().alias("trip_count"),
-            r2(F.avg("total_amount")).alias("avg_total"),
+            mean2("total_amount").alias("avg_total"),
         )
         .select(
             "is_holiday", "days", "trip_count",
@@ -172,9 +192,9 @@ def airport_trip_summary(trips: DataFrame, dim_rate_code: DataFrame) -> DataFram
         .agg(
             F.first("rate_code_name").alias("rate_code_name"),
             _n().alias("trip_count"),
-            r2(F.avg("total_amount")).alias("avg_total"),
-            r2(F.avg("trip_distance")).alias("avg_distance"),
-            r2(F.avg("fare_amount")).alias("avg_fare"),
+            mean2("total_amount").alias("avg_total"),
+            mean2("trip_distance").alias("avg_distance"),
+            mean2("fare_amount").alias("avg_fare"),
         )
     )
 
@@ -183,7 +203,7 @@ def card_tip_distribution(trips: DataFrame, dim_location: DataFrame) -> DataFram
     card = with_pickup_labels(trips.where(F.col("payment_type_key") == 1), dim_location)
     return card.groupBy("pickup_borough").agg(
         _n().alias("trip_count"),
-        r2(F.avg("tip_percentage")).alias("avg_tip_percentage"),
+        mean2("tip_percentage").alias("avg_tip_percentage"),
         (F.count_if(F.col("tip_amount") == 0) / _n()).alias("zero_tip_share"),
     )
 
@@ -191,13 +211,13 @@ def card_tip_distribution(trips: DataFrame, dim_location: DataFrame) -> DataFram
 def monthly_revenue_by_vendor(trips: DataFrame) -> DataFrame:
     return trips.groupBy(year_month("pickup_datetime").alias("yearmonth"), "vendor_key").agg(
         _n().alias("trip_count"),
-        r2(F.sum("fare_amount")).alias("fare"),
-        r2(F.sum("extra")).alias("extras"),
-        r2(F.sum("mta_tax")).alias("mta_tax"),
-        r2(F.sum(parse_amount("improvement_surcharge"))).alias("surcharge"),
-        r2(F.sum("tip_amount")).alias("tips"),
-        r2(F.sum("tolls_amount")).alias("tolls"),
-        r2(F.sum("total_amount")).alias("total"),
+        sum2("fare_amount").alias("fare"),
+        sum2("extra").alias("extras"),
+        sum2("mta_tax").alias("mta_tax"),
+        sum2(parse_amount("improvement_surcharge")).alias("surcharge"),
+        sum2("tip_amount").alias("tips"),
+        sum2("tolls_amount").alias("tolls"),
+        sum2("total_amount").alias("total"),
     )
 
 
@@ -207,7 +227,7 @@ def speed_by_hour_borough(trips: DataFrame, dim_location: DataFrame) -> DataFram
     labelled = with_pickup_labels(trips, dim_location)
     return labelled.groupBy("pickup_borough", F.hour("pickup_datetime").alias("hour")).agg(
         _n().alias("trip_count"),
-        r2(F.avg("speed_mph")).alias("avg_speed_mph"),
+        mean2("speed_mph").alias("avg_speed_mph"),
         F.percentile("speed_mph", 0.1).alias("p10_speed_mph"),
     )
 
@@ -228,7 +248,7 @@ def trip_distance_histogram(trips: DataFrame) -> DataFrame:
         order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
     counted = (
         trips.groupBy(order.alias("band_order"))
-        .agg(_n().alias("trip_count"), F.avg("total_amount").alias("__avg"))
+        .agg(_n().alias("trip_count"), mean2("total_amount").alias("__avg"))
         .withColumn("share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy()))
     )
     spark = trips.sparkSession
@@ -241,7 +261,7 @@ def trip_distance_histogram(trips: DataFrame) -> DataFrame:
         "band_order",
         F.coalesce("trip_count", F.lit(0)).cast("bigint").alias("trip_count"),
         F.coalesce("share", F.lit(0.0)).alias("share"),
-        r2("__avg").alias("avg_total"),
+        F.col("__avg").alias("avg_total"),
     )
 
 
@@ -326,15 +346,15 @@ def daily_trend_with_moving_average(trips: DataFrame) -> DataFrame:
 def monthly_running_revenue(trips: DataFrame) -> DataFrame:
     monthly = trips.groupBy(
         F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")
-    ).agg(F.sum("total_amount").alias("__rev"))
+    ).agg(F.sum(_exact("total_amount")).alias("__rev"))
     by_year = Window.partitionBy("year")
     ytd = F.sum("__rev").over(by_year.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
     return monthly.select(
         "year",
         "month",
-        r2("__rev").alias("revenue"),
-        r2(ytd).alias("ytd_revenue"),
-        (F.col("__rev") / F.sum("__rev").over(by_year)).alias("year_share"),
+        r2("__rev").cast("double").alias("revenue"),
+        r2(ytd).cast("double").alias("ytd_revenue"),
+        (F.col("__rev").cast("double") / F.sum("__rev").over(by_year).cast("double")).alias("year_share"),
     )
 
 
@@ -344,11 +364,12 @@ def zone_pickup_gaps(trips: DataFrame, bucket_unit: str = "day") -> DataFrame:
 
 def zone_activity_sessions(trips: DataFrame, max_gap_minutes: float = 30.0, bucket_unit: str = "day") -> DataFrame:
     s = sessionize(
-        trips, "pickup_location_key", "pickup_datetime", max_gap_minutes,
-        {"revenue": "total_amount"}, bucket_unit,
+        trips.withColumn("__amount", _exact("total_amount")), "pickup_location_key", "pickup_datetime",
+        max_gap_minutes, {"revenue": "__amount"}, bucket_unit,
     )
     return s.select(
-        "pickup_location_key", "session_start", "session_end", "trip_count", r2("revenue").alias("revenue")
+        "pickup_location_key", "session_start", "session_end", "trip_count",
+        r2("revenue").cast("double").alias("revenue"),
     )
 
 
@@ -373,7 +394,7 @@ def borough_zone_rollup(trips: DataFrame, dim_location: DataFrame) -> DataFrame:
     g = labelled.rollup(F.col("pickup_borough").alias("borough"), F.col("pickup_zone").alias("zone")).agg(
         F.grouping_id().alias("__gid"),
         _n().alias("trip_count"),
-        r2(F.sum("total_amount")).alias("revenue"),
+        sum2("total_amount").alias("revenue"),
     )
     level = F.when(F.col("__gid") == 0, "zone").when(F.col("__gid") == 1, "borough").otherwise("total")
     return g.select(level.alias("level"), "borough", "zone", "trip_count", "revenue")
@@ -387,8 +408,8 @@ def calendar_rollup(trips: DataFrame) -> DataFrame:
     ).agg(
         F.grouping_id().alias("__gid"),
         _n().alias("trip_count"),
-        r2(F.sum("total_amount")).alias("revenue"),
-        r2(F.avg("trip_distance")).alias("avg_distance"),
+        sum2("total_amount").alias("revenue"),
+        mean2("trip_distance").alias("avg_distance"),
     )
     level = (
         F.when(F.col("__gid") == 0, "month")
@@ -404,8 +425,8 @@ def vendor_payment_cube(trips: DataFrame) -> DataFrame:
         F.grouping("vendor_key").alias("__gv"),
         F.grouping("payment_type_key").alias("__gp"),
         _n().alias("trip_count"),
-        r2(F.avg("total_amount")).alias("avg_amount"),
-        r2(F.sum("tip_amount")).alias("tip_total"),
+        mean2("total_amount").alias("avg_amount"),
+        sum2("tip_amount").alias("tip_total"),
     )
     return g.select(
         "vendor_key",
@@ -436,7 +457,7 @@ def zone_pair_top_flows(trips: DataFrame, top: int = 20) -> DataFrame:
     pairs = (
         trips.where(F.col("pickup_location_key").isNotNull() & F.col("dropoff_location_key").isNotNull())
         .groupBy("pickup_location_key", "dropoff_location_key")
-        .agg(_n().alias("trip_count"), r2(F.avg("trip_duration_minutes")).alias("avg_duration_minutes"))
+        .agg(_n().alias("trip_count"), mean2("trip_duration_minutes").alias("avg_duration_minutes"))
     )
     order = [F.col("trip_count").desc(), F.col("pickup_location_key"), F.col("dropoff_location_key")]
     top_pairs = pairs.orderBy(*order).limit(top)

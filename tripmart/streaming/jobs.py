@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.plans.facts import location_keys, valid_trips, with_measures
+from tripmart.plans.reports import EXACT
 from tripmart.schemas import BRONZE_NAMES, FACT_COLUMNS, PICKUP
 from tripmart.streaming.sinks import all_batches, batch_folder_writer, latest_per_key
 from tripmart.streaming.sources import landing_stream
@@ -120,14 +121,14 @@ def zone_demand_windows(
     trips = landing_stream(spark, landing_root, files_per_batch)
     valid = location_keys(with_measures(trips).where(is_valid()), dim_location)
     agg = valid.groupBy(F.window(PICKUP, window).alias("w"), "pickup_location_key").agg(
-        F.count(F.lit(1)).alias("trip_count"), F.sum("totalAmount").alias("revenue")
+        F.count(F.lit(1)).alias("trip_count"), F.sum(F.col("totalAmount").cast(EXACT)).alias("revenue")
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "pickup_location_key", "trip_count", "revenue",
     )
     state = _aggregate_to(spark, agg, ["window_start", "pickup_location_key"], out_path, checkpoint)
     return state.select(
-        "window_start", "window_end", "pickup_location_key", "trip_count", F.round("revenue", 2).alias("revenue")
+        "window_start", "window_end", "pickup_location_key", "trip_count", F.round("revenue", 2).cast("double").alias("revenue")
     )
 
 
@@ -147,14 +148,14 @@ def borough_revenue_sliding(
     boroughs = dim_location.select(F.col("location_key").alias("__k"), F.col("borough").alias("pickup_borough"))
     labelled = valid.join(F.broadcast(boroughs), F.col("pickup_location_key") == F.col("__k"), "left")
     agg = labelled.groupBy(F.window(PICKUP, window, slide).alias("w"), "pickup_borough").agg(
-        F.count(F.lit(1)).alias("trip_count"), F.sum("totalAmount").alias("revenue")
+        F.count(F.lit(1)).alias("trip_count"), F.sum(F.col("totalAmount").cast(EXACT)).alias("revenue")
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "pickup_borough", "trip_count", "revenue",
     )
     state = _aggregate_to(spark, agg, ["window_start", "pickup_borough"], out_path, checkpoint)
     return state.select(
-        "window_start", "window_end", "pickup_borough", "trip_count", F.round("revenue", 2).alias("revenue")
+        "window_start", "window_end", "pickup_borough", "trip_count", F.round("revenue", 2).cast("double").alias("revenue")
     )
 
 
