@@ -364,11 +364,11 @@ def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_storage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.column_storage_profile(TripSources(spark, source_dir).bronze)
+    return profiles.column_storage_profile(TripSources(spark, source_dir).bronze_as_stored)
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.approx_column_profile(TripSources(spark, source_dir).bronze)
+    return profiles.approx_column_profile(TripSources(spark, source_dir).bronze_as_stored)
 
 
 def semantic_default_summary(spark: SparkSession, source_dir: str) -> DataFrame:

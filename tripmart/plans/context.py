@@ -39,6 +39,12 @@ class TripSources:
         """All raw rows of both layouts, mapped to the 23 bronze columns."""
         return landing.bronze_from_tables(self.raw_trip_tables)
 
+    @cached_property
+    def bronze_as_stored(self) -> DataFrame:
+        """Bronze rows read without spreading, for jobs that read each column in
+        its own branch (per-column profiles): every branch scans one column."""
+        return landing.bronze_from_tables(landing.trip_tables(self.spark, self.source_dir))
+
     @cached_property
     def bronze_with_source(self) -> DataFrame:
         """Bronze rows with the source file name as a 24th column."""
