@@ -65,3 +65,24 @@ def test_attributes_ignore_session_zone(spark):
         assert (a.hour, a.minute, a.time_key) == (2, 30, 202403100230)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_gaps_and_truncation_ignore_daylight_saving(spark):
+    from tripmart.functions.calendar import epoch_micros, micros_between, truncate_ntz
+    from tripmart.operators.sessions import event_gaps
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = [(1, dt.datetime(2024, 3, 10, 1, 50)), (1, dt.datetime(2024, 3, 10, 3, 10, 0, 500000))]
+        df = spark.createDataFrame(rows, "k long, ts timestamp_ntz")
+        g = event_gaps(df, "k", "ts", "hour").first()
+        assert abs(g.max_gap_minutes - 80.00833333333334) < 1e-9
+        one = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 15),)], "ts timestamp_ntz")
+        r = one.select(
+            truncate_ntz("ts", "hour").alias("h"), truncate_ntz("ts", "day").alias("d"),
+            micros_between("ts", "ts").alias("z"), (epoch_micros("ts") % 1_000_000).alias("f"),
+        ).first()
+        assert (r.h, r.d, r.z, r.f) == (dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10), 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

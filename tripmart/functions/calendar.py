@@ -119,3 +119,29 @@ def calendar_attributes(ts: Column | str) -> list[Column]:
         is_holiday(c).alias("is_holiday"),
         fiscal_quarter(c).alias("fiscal_quarter"),
     ]
+
+
+def truncate_ntz(ts: Column | str, unit: str) -> Column:
+    """Wall-clock truncation to 'day', 'hour' or 'minute', staying TIMESTAMP_NTZ.
+
+    Built from the calendar fields, so no time zone is involved: date_trunc
+    would pass through the session zone and move wall-clock hours that do not
+    exist on a daylight-saving change.
+    """
+    c = _col(ts)
+    zero = F.lit(0)
+    hour = zero if unit == "day" else F.hour(c)
+    minute = F.minute(c) if unit == "minute" else zero
+    if unit not in ("day", "hour", "minute"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), hour, minute, zero)
+
+
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """Wall-clock microseconds from `earlier` to `later` (TIMESTAMP_NTZ, no zone)."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

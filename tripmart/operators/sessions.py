@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.calendar import micros_between, truncate_ntz
+
 
 def _bucket(ts: str, unit: str) -> Column:
-    return F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz")
+    return truncate_ntz(ts, unit)
 
 
 def _minutes_between(later: Column, earlier: Column) -> Column:
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return micros / F.lit(60_000_000.0)
+    return micros_between(earlier, later) / F.lit(60_000_000.0)
 
 
 def event_gaps(df: DataFrame, key: str, ts: str, bucket_unit: str = "day") -> DataFrame:

@@ -12,6 +12,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.calendar import epoch_micros, micros_between
 from tripmart.functions.parsing import parse_zone_id
 from tripmart.operators.relational import duplicate_keys, join_small
 from tripmart.operators.validity import outcome_names
@@ -129,7 +130,7 @@ def bronze_freshness(
         files.agg(F.max("__landed").alias("newest_landed_at")),
         pickups.agg(F.max("__pickup").alias("newest_pickup")),
     )
-    micros = F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(F.col("newest_landed_at").cast("timestamp"))
+    micros = micros_between(F.col("newest_landed_at"), as_of.cast("timestamp_ntz"))
     age = micros / F.lit(3_600_000_000.0)
     return newest.select(
         as_of.cast("timestamp_ntz").alias("as_of"),
@@ -372,9 +373,7 @@ def vendor_quality_scorecard(bronze: DataFrame) -> DataFrame:
     for c in CODE_COLUMNS:
         cond = F.col(c).isNull()
         no_codes = cond if no_codes is None else no_codes & cond
-    fraction = (F.unix_micros(F.col(PICKUP).cast("timestamp")) % 1_000_000 != 0) | (
-        F.unix_micros(F.col("lpepDropoffDatetime").cast("timestamp")) % 1_000_000 != 0
-    )
+    fraction = (epoch_micros(PICKUP) % 1_000_000 != 0) | (epoch_micros("lpepDropoffDatetime") % 1_000_000 != 0)
     n = F.count(F.lit(1))
     return outcome.groupBy(F.col("vendorID").alias("vendor_key")).agg(
         n.alias("total_rows"),

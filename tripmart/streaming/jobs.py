@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.calendar import truncate_ntz
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.plans.facts import location_keys, valid_trips, with_measures
 from tripmart.plans.reports import EXACT
@@ -165,7 +166,7 @@ def invalid_trip_alerts(
     """Rejected rows per pickup hour and first failed rule, with the hour's total rows."""
     trips = landing_stream(spark, landing_root, files_per_batch)
     classified = with_measures(trips).select(
-        F.date_trunc("hour", F.col(PICKUP)).cast("timestamp_ntz").alias("hour_start"),
+        truncate_ntz(PICKUP, "hour").alias("hour_start"),
         first_failed_rule().alias("reason"),
     )
     agg = classified.groupBy("hour_start", "reason").agg(F.count(F.lit(1)).alias("n"))
