@@ -11,9 +11,13 @@ reliable checkpoint cuts it every few iterations.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger("tripmart")
+
 def weighted_pagerank(
     edges: DataFrame,
     src: str = "src",
@@ -45,7 +49,18 @@ def weighted_pagerank(
         "node", F.coalesce("__o", F.lit(False)).alias("has_out")
     )
     n = has_out.count()
-    scores = has_out.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    # Start from the teleport share plus the share of all trip weight flowing
+    # into each node: usually close to the fixed point, so fewer iterations.
+    inflow = e.groupBy(F.col(dst).alias("node")).agg(F.sum("__w").alias("__in"))
+    start = has_out.join(inflow, "node", "left").select(
+        "node",
+        "has_out",
+        (
+            F.lit((1 - damping) / n)
+            + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0)) / F.sum("__in").over(Window.partitionBy())
+        ).alias("score"),
+    )
+    scores = start.checkpoint(eager=True)
     everyone = Window.partitionBy()
 
     for i in range(1, max_iter + 1):
@@ -70,6 +85,7 @@ def weighted_pagerank(
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0]
             scores = new.drop("__old")
             if delta is not None and delta < tol:
+                log.info("pagerank converged after %d iterations (L1 change %.3g)", i, delta)
                 break
         else:
             scores = new.drop("__old")
