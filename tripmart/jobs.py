@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.layout import overwrite_partitions, zorder
+from tripmart.operators.relational import semi_join_small
 from tripmart.plans import dimensions, facts, ingest, profiles, quality, reports
 from tripmart.plans.context import TripSources
 from tripmart.sources import landing
@@ -89,7 +90,7 @@ def file_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
     src = TripSources(spark, source_dir)
     files = src.trip_files.where(F.col("file_format") == "parquet").select("file_path")
-    cols = landing.file_columns(src.raw_trip_tables).join(F.broadcast(files), "file_path", "left_semi")
+    cols = semi_join_small(landing.file_columns(src.raw_trip_tables), files, "file_path")
     mapping = spark.createDataFrame(BRONZE_COLUMNS, "column_name string, expected_type string")
     # Names the mapping expects but a file lacks come from the per-file name set.
     present = cols.join(F.broadcast(mapping), "column_name", "left")

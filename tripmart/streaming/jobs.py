@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import truncate_ntz
+from tripmart.operators.relational import join_small
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.plans.facts import location_keys, valid_trips, with_measures
 from tripmart.plans.reports import EXACT
@@ -147,7 +148,7 @@ def borough_revenue_sliding(
     trips = landing_stream(spark, landing_root, files_per_batch)
     valid = location_keys(with_measures(trips).where(is_valid()), dim_location)
     boroughs = dim_location.select(F.col("location_key").alias("__k"), F.col("borough").alias("pickup_borough"))
-    labelled = valid.join(F.broadcast(boroughs), F.col("pickup_location_key") == F.col("__k"), "left")
+    labelled = join_small(valid, boroughs, F.col("pickup_location_key") == F.col("__k"), "left")
     agg = labelled.groupBy(F.window(PICKUP, window, slide).alias("w"), "pickup_borough").agg(
         F.count(F.lit(1)).alias("trip_count"), F.sum(F.col("totalAmount").cast(EXACT)).alias("revenue")
     ).select(
