@@ -316,30 +316,41 @@ def approx_top_pickup_zones(trips: DataFrame, min_share: float = 0.05) -> DataFr
     )
 
 
-def daily_trend_with_moving_average(trips: DataFrame) -> DataFrame:
-    """Daily trips, the previous day's trips and a 7-day moving average.
+def daily_trend_with_moving_average(trips: DataFrame, days: int = 7) -> DataFrame:
+    """Daily trips, the previous day's trips and a `days`-day moving average.
 
-    The window runs over the per-date table (one row per date with trips), using
-    a range frame on the day number so missing days count as 0.
+    Each date's count is sent to the dates whose trailing window holds it
+    (offsets 0..days-1) and summed per target date: a bounded fan-out and a
+    partial aggregate, with no window over the whole table. Missing days count 0.
     """
-    daily = trips.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(
-        _n().alias("trip_count")
-    )
-    day_no = F.unix_date("trip_date")
-    frame = Window.orderBy(day_no)
-    prev = F.coalesce(F.sum("trip_count").over(frame.rangeBetween(-1, -1)), F.lit(0)).cast("bigint")
-    week = F.sum("trip_count").over(frame.rangeBetween(-6, 0))
-    return daily.select(
-        "trip_date",
-        "trip_count",
-        prev.alias("prev_day_count"),
-        r2(week / F.lit(7.0)).alias("moving_avg_7"),
-    ).withColumn(
-        "change_pct",
-        F.when(
-            F.col("prev_day_count") != 0,
-            r2((F.col("trip_count") - F.col("prev_day_count")) / F.col("prev_day_count") * 100),
-        ),
+    daily = trips.groupBy(F.to_date("pickup_datetime").alias("trip_date")).agg(_n().alias("trip_count"))
+    spread = daily.select(
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("__k"), "trip_date", "trip_count"
+    ).select(
+        F.date_add("trip_date", F.col("__k")).alias("trip_date"),
+        F.col("trip_count").alias("__n"),
+        (F.col("__k") == 1).alias("__is_prev"),
+    )
+    windows = spread.groupBy("trip_date").agg(
+        F.sum("__n").alias("__week"),
+        F.sum(F.when(F.col("__is_prev"), F.col("__n")).otherwise(0)).alias("prev_day_count"),
+    )
+    prev = F.col("prev_day_count")
+    return (
+        daily.join(windows, "trip_date", "left")
+        .select(
+            "trip_date",
+            "trip_count",
+            F.coalesce(prev, F.lit(0)).cast("bigint").alias("prev_day_count"),
+            r2(F.col("__week") / F.lit(float(days))).alias("moving_avg_7"),
+        )
+        .withColumn(
+            "change_pct",
+            F.when(
+                F.col("prev_day_count") != 0,
+                r2((F.col("trip_count") - F.col("prev_day_count")) / F.col("prev_day_count") * 100),
+            ),
+        )
     )
 
 
