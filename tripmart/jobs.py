@@ -391,7 +391,7 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     src = TripSources(spark, source_dir)
-    return quality.fact_orphan_keys(src.trips, dimensions.dim_time(src.bronze), src.zone_keys, _code_dims(spark))
+    return quality.fact_orphan_keys(src.trips, dimensions.time_keys(src.bronze), src.zone_keys, _code_dims(spark))
 
 
 def bronze_freshness(spark: SparkSession, source_dir: str, as_of=None, max_age_hours: float = DEFAULT_MAX_AGE_HOURS) -> DataFrame:

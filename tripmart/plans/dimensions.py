@@ -145,6 +145,18 @@ def zone_keys(zones_raw: DataFrame) -> DataFrame:
     return ids.select("location_id", F.col("location_id").alias("location_key")).cache()
 
 
+def time_keys(bronze: DataFrame) -> DataFrame:
+    """The distinct time_key values of dim_time, straight from the raw instants.
+
+    Equal to dim_time's set of keys, with one aggregate over minute keys instead
+    of first de-duplicating every instant; enough for key-membership checks.
+    """
+    from tripmart.functions.calendar import time_key
+
+    instants = bronze.select(F.explode(F.array(F.col(PICKUP), F.col(DROPOFF))).alias("__t"))
+    return instants.where(F.col("__t").isNotNull()).select(time_key("__t").alias("time_key")).distinct()
+
+
 def dim_location(zones_raw: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
     """One row per zone id from the zone lookup; the key equals the id.
 
