@@ -13,9 +13,13 @@ def _plan(df) -> str:
 
 def test_fact_rows_never_meet_in_one_partition(spark):
     src = TripSources(spark, data_dir("sf0.001"))
-    fact = src.fact()
-    plan = _plan(fact)
-    assert "SinglePartition" not in plan.split("Scan ExistingRDD")[0] or "BroadcastExchange" in plan
+    plan = _plan(src.fact())
+    lines = plan.splitlines()
+    broadcast_at = next(i for i, ln in enumerate(lines) if "BroadcastExchange" in ln)
+    singles = [i for i, ln in enumerate(lines) if "SinglePartition" in ln]
+    # The only single-partition exchange feeds the per-partition offset table,
+    # which sits under the broadcast; trip rows are read from the staged table.
+    assert singles and all(i > broadcast_at for i in singles)
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
 
 
