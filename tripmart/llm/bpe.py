@@ -23,7 +23,7 @@ from tripmart.llm.words import small_batches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = np.iinfo(np.int32).max
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 
 
 class Vocabulary:
@@ -152,7 +152,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
 
     def run(batches):
         known = vocabulary(shared.value)
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, 1 << 20):
             texts = [split(t or "") for t in batch.column(text_col).to_pylist()]
             known.learn(set().union(*texts))
             parts = [known.known[p] for pieces in texts for p in pieces]
