@@ -51,7 +51,7 @@ class Vocabulary:
             todo = todo[self.keys[slots[todo]] != keys[todo]]
             slots[todo] = (slots[todo] + 1) & (len(self.keys) - 1)
         self.merged[slots] = merged
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -86,7 +86,7 @@ class Vocabulary:
             lowest = ranks[every, at]
             over = lowest == _NONE
             for i in np.flatnonzero(over):
-                out[rows[i]] = ids[i, : lengths[rows[i]]].copy()
+                out[rows[i]] = ids[i, : lengths[rows[i]]].astype(np.int32)
             if over.any():
                 rows, ids, ranks, at, lowest = (x[~over] for x in (rows, ids, ranks, at, lowest))
                 if not len(rows):
@@ -110,7 +110,7 @@ class Vocabulary:
         return out
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode pieces that are new, by length."""
+        """Encode pieces that are new, by length. Ids are kept as bytes of int32, the most compact form."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         buckets: dict[int, list[tuple[str, bytes]]] = {}
@@ -118,7 +118,7 @@ class Vocabulary:
             if piece not in self.known:
                 data = piece.encode()
                 if data in self.ranks:
-                    self.known[piece] = np.array([self.ranks[data]], np.int32)
+                    self.known[piece] = self.ranks[data].to_bytes(4, "little")
                 else:
                     size = len(data) if len(data) < 24 else 1 << len(data).bit_length()
                     buckets.setdefault(size, []).append((piece, data))
@@ -126,7 +126,7 @@ class Vocabulary:
             step = max(1, (1 << 18) // size)
             for i in range(0, len(some), step):
                 part = some[i : i + step]
-                self.known.update(zip((p for p, _ in part), self.merge([d for _, d in part]), strict=True))
+                self.known.update(zip((p for p, _ in part), (ids.tobytes() for ids in self.merge([d for _, d in part])), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -155,10 +155,9 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
         for batch in small_batches(batches, text_col, 1 << 20):
             texts = [split(t or "") for t in batch.column(text_col).to_pylist()]
             known.learn(set().union(*texts))
-            parts = [known.known[p] for pieces in texts for p in pieces]
-            ids = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-            sizes = np.cumsum([0, *map(len, parts)])
-            offsets = sizes[np.cumsum([0, *map(len, texts)])].astype(np.int32)
+            coded = [b"".join(map(known.known.__getitem__, pieces)) for pieces in texts]
+            ids = np.frombuffer(b"".join(coded), np.int32)
+            offsets = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
             column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids_col])
 

@@ -101,7 +101,7 @@ def score_documents(
         logs = np.log(np.maximum(best, 1e-300)) + short * np.log(backoff)
         row = np.repeat(np.arange(chunk.num_rows), np.diff(words.rows))
         n_words = np.diff(words.rows)
-        sums = np.bincount(row, logs, chunk.num_rows)
+        sums = np.bincount(row, logs, chunk.num_rows).astype(np.float64)
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table([chunk.column("id"), pa.array(n_words, pa.int64()), pa.array(sums), mean, pa.array(np.bincount(row, short > 0, chunk.num_rows).astype(np.int64))], names=["id", "n_words", "log_score", "mean_log_score", "n_backoffs"])
 

@@ -2,8 +2,8 @@
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. Those separators are single bytes in UTF-8, so texts
-are split and hashed as bytes, a column batch at a time. Temporary memory stays
-near 32 MB whatever the batch or the longest text is.
+are split and hashed as bytes, a column batch at a time. Hashing takes little
+memory beyond a few values per word, whatever the longest word is.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\v\f\r"
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 _IS_SEPARATOR = np.isin(np.arange(256), list(SEPARATORS))
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
