@@ -46,3 +46,36 @@ def test_quality_report_flags(spark):
     assert report[("fact_trips", "orphan_vendor_key")].observed > 0
     share = report[("fact_trips", "rejected_share")]
     assert 0 < share.observed < 1 and share.threshold == 0.1
+
+
+def test_padded_zone_id_with_equal_text_is_no_conflict(spark):
+    from tripmart.plans.quality import zone_lookup_validation
+
+    zones = [("6", "Queens", "A", "x"), (" 6", "Queens", "A", "x"), ("7", "Queens", "B", "x"), ("7", "Bronx", "B", "x")]
+    frame = spark.createDataFrame(zones, "LocationID string, Borough string, Zone string, service_zone string")
+    assert dict(zone_lookup_validation(frame).collect())["conflicting_id"] == 2
+
+
+def test_replaced_zone_lookup_is_read_again(spark, tmp_path):
+    from tripmart.plans.dimensions import dim_location
+
+    schema = "LocationID string, Borough string, Zone string, service_zone string"
+    for name in ("Old", "New"):
+        spark.createDataFrame([("1", "Queens", name, "x")], schema).write.mode("overwrite").parquet(str(tmp_path / "zones"))
+        assert [r.zone for r in dim_location(spark.read.parquet(str(tmp_path / "zones"))).collect()] == [name]
+
+
+def test_file_older_than_those_read_is_still_streamed(spark, tmp_path):
+    import os
+
+    from tests.rows import bronze_df, trip
+    from tripmart.streaming.jobs import incremental_ingest
+
+    landing = tmp_path / "landing"
+    for month, days in ((2, 0), (1, 60)):
+        folder = landing / "green" / "puYear=2024" / f"puMonth={month}"
+        bronze_df(spark, [trip()]).coalesce(1).write.parquet(str(folder))
+        for f in folder.glob("*.parquet"):
+            os.utime(f, (f.stat().st_mtime - days * 86400,) * 2)
+        got = incremental_ingest(spark, str(landing), str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
+    assert got.select("source_file").distinct().count() == 2

@@ -35,8 +35,11 @@ def test_report_prunes_columns_and_pushes_filters(spark):
     assert "paymentType:int" in read and "totalAmount:double" in read
     for unused in ("fareAmount", "tipAmount", "pickupLongitude", "improvementSurcharge", "sourceFile"):
         assert unused not in read
-    assert "BroadcastHashJoin" in plan
-    assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+    assert "Join" not in plan, "no zone is asked for, so no zone is looked up"
+    by_zone = src.trips.groupBy("pickup_location_key").count()._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in by_zone and "SortMergeJoin" not in by_zone
+    for p in (plan, by_zone):
+        assert "PythonUDF" not in p and "CartesianProduct" not in p
 
 
 def test_zone_reports_pre_aggregate_before_shuffle(spark):

@@ -299,6 +299,7 @@ holiday_demand_comparison = _trips_report(reports.holiday_demand_comparison)
 airport_trip_summary = _trips_report(reports.airport_trip_summary, "dim_rate_code")
 card_tip_distribution = _trips_report(reports.card_tip_distribution, "dim_location")
 monthly_revenue_by_vendor = _trips_report(reports.monthly_revenue_by_vendor)
+zone_revenue_share_by_month = _trips_report(reports.zone_revenue_share_by_month)
 speed_by_hour_borough = _trips_report(reports.speed_by_hour_borough, "dim_location")
 trip_distance_histogram = _trips_report(reports.trip_distance_histogram)
 zone_daily_rank = _trips_report(reports.zone_daily_rank)
@@ -365,11 +366,11 @@ def column_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_storage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.column_storage_profile(TripSources(spark, source_dir).bronze_as_stored)
+    return profiles.column_storage_profile(TripSources(spark, source_dir).bronze)
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.approx_column_profile(TripSources(spark, source_dir).bronze_as_stored)
+    return profiles.approx_column_profile(TripSources(spark, source_dir).bronze)
 
 
 def semantic_default_summary(spark: SparkSession, source_dir: str) -> DataFrame:

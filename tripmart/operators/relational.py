@@ -30,14 +30,15 @@ def join_small(
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "left",
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_bytes: int | None = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join, broadcasting `small` only when its estimated size is under max_bytes.
 
     Above the bound the join is left to the planner (sort-merge, with AQE free to
-    convert or split skewed partitions at run time).
+    convert or split skewed partitions at run time). Pass max_bytes=None for a
+    side whose few rows are given in code, which Catalyst takes for a huge one.
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_bytes) else small
+    side = F.broadcast(small) if max_bytes is None or fits_broadcast(small, max_bytes) else small
     return big.join(side, on, how)
 
 
@@ -87,19 +88,3 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .count()
         .agg(F.count_if(F.col("count") > 1).alias("duplicated_keys"))
     )
-
-
-
-def spread_if_narrow(df: DataFrame, cols: Sequence[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread rows over the cluster's cores when a scan yields fewer
-    partitions than that (e.g. a table stored as one unsplittable row group).
-
-    Inputs that already arrive in enough partitions pass through untouched, so
-    nothing is added at scale. Hash partitioning on `cols` is deterministic
-    without the per-task sort a round-robin repartition needs, and column
-    pruning and filters still reach the scan below it.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() >= target:
-        return df
-    return df.repartition(target, F.xxhash64(*[F.col(c) for c in cols]))

@@ -10,9 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.relational import spread_if_narrow
 from tripmart.plans import dimensions, facts
-from tripmart.schemas import DROPOFF, PICKUP
 from tripmart.sources import landing
 
 
@@ -28,23 +26,14 @@ class TripSources:
 
     @cached_property
     def raw_trip_tables(self) -> list[DataFrame]:
-        """Both raw layouts; a table read by fewer tasks than there are cores is
-        hash-spread on its timestamps before any per-row work."""
-        return [
-            spread_if_narrow(t, [PICKUP, DROPOFF]) for t in landing.trip_tables(self.spark, self.source_dir)
-        ]
+        """Both raw layouts."""
+        return landing.trip_tables(self.spark, self.source_dir)
 
     @cached_property
     def bronze(self) -> DataFrame:
         """All raw rows of both layouts, mapped to the 23 bronze columns."""
         return landing.bronze_from_tables(self.raw_trip_tables)
 
-    @cached_property
-    def bronze_as_stored(self) -> DataFrame:
-        """Bronze rows read without spreading, for jobs that read each column in
-        its own branch (per-column profiles): every branch scans one column."""
-        return landing.bronze_from_tables(landing.trip_tables(self.spark, self.source_dir))
-
     @cached_property
     def bronze_with_source(self) -> DataFrame:
         """Bronze rows with the source file name as a 24th column."""

@@ -142,7 +142,7 @@ def zone_keys(zones_raw: DataFrame) -> DataFrame:
     ids = zones_raw.select(parse_zone_id("LocationID").alias("location_id")).where(
         F.col("location_id").isNotNull()
     ).distinct()
-    return ids.select("location_id", F.col("location_id").alias("location_key")).cache()
+    return ids.select("location_id", F.col("location_id").alias("location_key"))
 
 
 def time_keys(bronze: DataFrame) -> DataFrame:
@@ -169,9 +169,6 @@ def dim_location(zones_raw: DataFrame, fail_on_conflict: bool = True) -> DataFra
         F.col("Zone").alias("zone"),
         F.col("service_zone").alias("service_zone"),
     ).where(F.col("location_id").isNotNull()).distinct()
-    # The lookup is bounded (one row per zone line); cache it so the conflict
-    # check materialises it once for every later join.
-    lines = lines.cache()
     if fail_on_conflict:
         conflicts = lines.groupBy("location_id").count().where(F.col("count") > 1)
         bad = [r["location_id"] for r in conflicts.limit(5).collect()]

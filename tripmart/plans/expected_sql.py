@@ -230,6 +230,13 @@ SELECT strftime(pickup_datetime, '%Y-%m') AS yearmonth, vendor_key, count(*) AS
   {_r2(f"sum({_dec(_SURCHARGE_AMOUNT)})")} AS surcharge,
   {_r2(f"sum({_dec('tip_amount')})")} AS tips, {_r2(f"sum({_dec('tolls_amount')})")} AS tolls, {_r2(f"sum({_dec('total_amount')})")} AS total
 FROM trips GROUP BY 1, 2"""),
+    "zone_revenue_share_by_month": _with(f"""
+, m AS (SELECT strftime(pickup_datetime, '%Y-%m') AS yearmonth, pickup_location_key, count(*) AS trip_count,
+  sum({_dec('total_amount')}) AS exact, {_r2(f"sum({_dec('total_amount')})")} AS revenue FROM trips GROUP BY 1, 2)
+SELECT yearmonth, pickup_location_key, trip_count, revenue,
+  CAST(exact AS DOUBLE) / CAST(sum(exact) OVER (PARTITION BY yearmonth) AS DOUBLE) AS revenue_share,
+  CASE WHEN pickup_location_key IS NOT NULL THEN CAST(rank() OVER (PARTITION BY yearmonth, pickup_location_key IS NULL ORDER BY revenue DESC) AS INT) END AS revenue_rank
+FROM m"""),
     "speed_by_hour_borough": _with(f""", {_LABELS.strip()}
 SELECT pickup_borough, CAST(hour(pickup_datetime) AS INT) AS hour, count(*) AS trip_count,
   {_r2(f"avg({_dec('speed_mph')})")} AS avg_speed_mph, quantile_cont(speed_mph, 0.1) AS p10_speed_mph
@@ -472,7 +479,7 @@ _PADDED = " OR ".join(
 EXPECTED_SQL["zone_lookup_validation"] = f"""
 WITH z AS (SELECT *, {_zone_id('LocationID')} AS id FROM taxi_zones),
 d AS (SELECT DISTINCT LocationID, Borough, Zone, service_zone, id FROM z),
-conflict AS (SELECT id FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+conflict AS (SELECT id FROM (SELECT DISTINCT id, Borough, Zone, service_zone FROM z) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
 SELECT 'bad_id' AS issue, count(*) FILTER (WHERE id IS NULL) AS line_count FROM z
 UNION ALL SELECT 'repeated_line', (SELECT count(*) FROM z) - (SELECT count(*) FROM d)
 UNION ALL SELECT 'conflicting_id', count(*) FROM z WHERE id IN (SELECT id FROM conflict)

@@ -49,15 +49,20 @@ def backfill_months(
 ) -> None:
     """Replace exactly the requested (year, month) folders of a month-partitioned bronze table.
 
-    With months=None every month present in the input is (re)loaded.
+    With months=None every month present in the input is (re)loaded. A requested
+    month without rows ends up empty.
     """
     rows = bronze_by_month
+    emptied = []
     if months is not None:
         wanted = bronze_by_month.sparkSession.createDataFrame(
             [(int(y), int(m)) for y, m in months], "puYear int, puMonth int"
         )
         rows = rows.join(F.broadcast(wanted), ["puYear", "puMonth"], "left_semi")
+        emptied = wanted.join(rows.select("puYear", "puMonth").distinct(), ["puYear", "puMonth"], "left_anti").collect()
     overwrite_partitions(rows, path, ["puYear", "puMonth"])
+    for year, month in emptied:
+        rows.drop("puYear", "puMonth").limit(0).write.mode("overwrite").parquet(f"{path}/puYear={year}/puMonth={month}")
 
 
 def stored_month_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -168,7 +168,9 @@ def zone_lookup_validation(zones_raw: DataFrame) -> DataFrame:
         padded = p if padded is None else padded | p
     distinct_lines = lines.select(*cols, "__id").distinct()
     conflict_ids = (
-        distinct_lines.where(F.col("__id").isNotNull())
+        lines.where(F.col("__id").isNotNull())
+        .select("__id", *cols[1:])
+        .distinct()
         .groupBy("__id")
         .agg(F.count(F.lit(1)).alias("__k"))
         .where(F.col("__k") > 1)
@@ -248,25 +250,26 @@ def relationship_discovery(
 def fare_anomaly_flags(trips: DataFrame, k: float = 1.5) -> DataFrame:
     """Interquartile fences of total_amount per pickup zone and the trips outside them.
 
-    Quartiles are exact (linear interpolation at p(n-1)), computed by a partial
-    aggregate; the fences are joined back to the trips on the zone key, which is
-    broadcast (one row per zone).
+    Trips are first counted per zone and amount. Quartiles (exact, with linear
+    interpolation at p(n-1)) and outliers both come from those counts, so no trip
+    row is shuffled on its zone.
     """
     key = "pickup_location_key"
-    fences = trips.groupBy(key).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.percentile("total_amount", 0.25).alias("q1"),
-        F.percentile("total_amount", 0.75).alias("q3"),
+    amounts = trips.groupBy(key, "total_amount").agg(F.count(F.lit(1)).alias("__n"))
+    fences = amounts.groupBy(key).agg(
+        F.sum("__n").alias("trip_count"),
+        F.percentile("total_amount", 0.25, F.col("__n")).alias("q1"),
+        F.percentile("total_amount", 0.75, F.col("__n")).alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = fences.withColumns(
         {"lower_fence": F.col("q1") - k * F.col("iqr"), "upper_fence": F.col("q3") + k * F.col("iqr")}
     )
     marks = fences.select(F.col(key).alias("__k"), "lower_fence", "upper_fence")
-    flagged = join_small(trips.select(key, "total_amount"), marks, F.col(key).eqNullSafe(F.col("__k")), "left")
+    flagged = join_small(amounts, marks, F.col(key).eqNullSafe(F.col("__k")), "left")
     outside = flagged.groupBy(key).agg(
-        F.count_if((F.col("total_amount") < F.col("lower_fence")) | (F.col("total_amount") > F.col("upper_fence"))).alias(
-            "anomaly_count"
-        )
+        F.sum(
+            F.when((F.col("total_amount") < F.col("lower_fence")) | (F.col("total_amount") > F.col("upper_fence")), F.col("__n"))
+        ).alias("anomaly_count")
     )
     return fences.join(outside, fences[key].eqNullSafe(outside[key]), "left").select(
         fences[key], "trip_count", "q1", "q3", "iqr", "lower_fence", "upper_fence",

@@ -187,7 +187,7 @@ def airport_trip_summary(trips: DataFrame, dim_rate_code: DataFrame) -> DataFram
         F.col("rate_code_id").alias("rate_code_key"), "rate_code_name"
     )
     return (
-        join_small(trips, airport, "rate_code_key", "inner")
+        join_small(trips, airport, "rate_code_key", "inner", max_bytes=None)
         .groupBy("rate_code_key", F.year("pickup_datetime").alias("pickup_year"))
         .agg(
             F.first("rate_code_name").alias("rate_code_name"),
@@ -221,6 +221,25 @@ def monthly_revenue_by_vendor(trips: DataFrame) -> DataFrame:
     )
 
 
+def zone_revenue_share_by_month(trips: DataFrame) -> DataFrame:
+    """Each pickup zone's revenue, share of the month's revenue, and rank by revenue.
+
+    Trips without a zone are one more row per month; it counts in the shares but
+    has no rank. Windows run over one row per zone and month.
+    """
+    zones = trips.groupBy(year_month("pickup_datetime").alias("yearmonth"), "pickup_location_key").agg(
+        _n().alias("trip_count"), F.sum(_exact("total_amount")).alias("__exact"), sum2("total_amount").alias("revenue")
+    )
+    month = Window.partitionBy("yearmonth")
+    no_zone = F.col("pickup_location_key").isNull()
+    rank = F.rank().over(Window.partitionBy("yearmonth", no_zone).orderBy(F.col("revenue").desc()))
+    return zones.select(
+        "yearmonth", "pickup_location_key", "trip_count", "revenue",
+        (F.col("__exact").cast("double") / F.sum("__exact").over(month).cast("double")).alias("revenue_share"),
+        F.when(~no_zone, rank).alias("revenue_rank"),
+    )
+
+
 def speed_by_hour_borough(trips: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Mean and 10th-percentile speed; the percentile is exact (value -> count
     maps merged across partitions, so memory follows distinct speeds, not rows)."""
@@ -493,7 +512,7 @@ def labeled_trips(fact: DataFrame, dim_location: DataFrame, code_dims: dict[str,
         "dim_trip_type": ("trip_type_key", "trip_type_id", "trip_type_name", "trip_type_name"),
     }.items():
         d = code_dims[dim_name].select(F.col(id_col).alias(f"__{key}"), F.col(label).alias(alias))
-        t = join_small(t, d, F.col(key) == F.col(f"__{key}"), "left").drop(f"__{key}")
+        t = join_small(t, d, F.col(key) == F.col(f"__{key}"), "left", max_bytes=None).drop(f"__{key}")
     return t.select(
         "trip_id", "pickup_datetime", "dropoff_datetime", "total_amount",
         "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import truncate_ntz
+from tripmart.operators.numbering import assign_gap_free_id
 from tripmart.operators.relational import join_small
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.plans.facts import location_keys, valid_trips, with_measures
@@ -25,7 +26,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 # Trip ids of streamed facts: (batch id + 1) in the upper bits, the row's
-# position inside the batch (partition id << 33 | row) in the lower 43 bits.
+# number inside the batch in the lower 43 bits.
 BATCH_ID_SHIFT = 43
 
 
@@ -79,17 +80,18 @@ def fact_append(
 ) -> DataFrame:
     """Append valid, keyed and measured trips to the fact as files arrive.
 
-    trip_id = (batch id + 1) << 43 | position in the batch: unique, positive,
-    fixed once written (a replayed batch rewrites its own folder with the same
-    ids because file reads are deterministic).
+    trip_id = (batch id + 1) << 43 | row number in the batch: unique, positive
+    and fixed once written, however many tasks a batch has. A replayed batch
+    rewrites its own folder.
     """
     trips = landing_stream(spark, landing_root, files_per_batch)
     rows = valid_trips(trips.select(*BRONZE_NAMES), dim_location)
     writer = batch_folder_writer(fact_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ids = (F.lit(batch_id + 1).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)) + F.monotonically_increasing_id()
-        writer(batch.withColumn("trip_id", ids).select(*FACT_COLUMNS), batch_id)
+        numbered = assign_gap_free_id(batch, ["pickup_datetime"], "trip_id", tie_breakers=[])
+        ids = F.lit((batch_id + 1) << BATCH_ID_SHIFT) + F.col("trip_id")
+        writer(numbered.withColumn("trip_id", ids).select(*FACT_COLUMNS), batch_id)
 
     q = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)

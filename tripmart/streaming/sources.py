@@ -13,12 +13,14 @@ def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int
     Both file layouts are read through one superset schema (added columns come
     out NULL for older files, integer counts widen to double) and mapped to the
     23 bronze columns, plus source_file, the file's path from its month folder on.
-    Marker and text objects never match the *.parquet filter.
+    Marker and text objects never match the *.parquet filter. A file counts as new
+    however old its time is, so one that was copied in late is still read.
     """
     raw = (
         spark.readStream.schema(landing_schema())
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
         .option("pathGlobFilter", "*.parquet")
         .parquet(f"{landing_root.rstrip('/')}/{LANDING_GLOB}")
     )
