@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.conftest import data_dir
+from tripmart import jobs
 from tripmart.plans import reports
 from tripmart.plans.context import TripSources
+from tripmart.sources.tables import describe_schema
 
 
 def _plan(df) -> str:
@@ -46,3 +50,25 @@ def test_zone_reports_pre_aggregate_before_shuffle(spark):
     src = TripSources(spark, data_dir("sf0.001"))
     plan = _plan(reports.hourly_zone_demand(src.trips))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("name", ["borough_zone_rollup", "calendar_rollup", "vendor_payment_cube", "fact_orphan_keys", "relationship_discovery"])
+def test_only_aggregated_trips_are_expanded(spark, name):
+    """Below every Expand or Generate over trips there is an aggregate before the scan."""
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    for i, line in enumerate(lines):
+        if "Expand " in line or "Generate " in line:
+            below = next(ln for ln in lines[i + 1 :] if "Aggregate" in ln or "Relation" in ln)
+            assert "Aggregate" in below or "lpepPickupDatetime" in line, line
+
+
+def test_latest_instants_get_their_attributes_after_the_cut(spark):
+    df = jobs.latest_time_rows(spark, data_dir("sf0.001"), 10)
+    every = jobs.dim_time_build(spark, data_dir("sf0.001")).orderBy("datetime", ascending=False).limit(10)
+    assert df.collect() == every.select(df.columns).collect()
+
+
+def test_schema_report_equals_the_stored_table(spark):
+    stored = jobs.bronze_trip_load(spark, data_dir("sf0.001"))
+    assert jobs.table_schema_report(spark, data_dir("sf0.001")).collect() == describe_schema(stored).collect()

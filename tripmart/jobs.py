@@ -61,7 +61,8 @@ def zone_lookup_load(spark: SparkSession, source_dir: str, lake: Lakehouse | Non
 
 
 def table_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return describe_schema(bronze_trip_load(spark, source_dir))
+    """Columns of the bronze table as a load would store it; no trip is read."""
+    return describe_schema(TripSources(spark, source_dir).bronze)
 
 
 def trip_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
@@ -347,9 +348,7 @@ def dim_time_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_time_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    from tripmart.operators.relational import latest_n
-
-    return latest_n(dimensions.dim_time(TripSources(spark, source_dir).bronze), "datetime", n)
+    return dimensions.dim_time(TripSources(spark, source_dir).bronze, latest=n)
 
 
 def trip_rejection_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

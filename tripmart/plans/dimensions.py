@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tripmart.functions.calendar import calendar_attributes
 from tripmart.functions.parsing import parse_zone_id
 from tripmart.operators.columns import audit_columns, flag_in_set
-from tripmart.operators.relational import union_instants
+from tripmart.operators.relational import latest_n, union_instants
 from tripmart.schemas import DROPOFF, PICKUP
 
 # Payment types: (id, name, description, category).
@@ -123,13 +123,18 @@ def unknown_codes(bronze: DataFrame, dim: DataFrame, code_col: str, id_col: str)
     return seen.join(F.broadcast(dim.select(F.col(id_col).alias(code_col))), code_col, "left_anti")
 
 
-def dim_time(bronze: DataFrame) -> DataFrame:
+def dim_time(bronze: DataFrame, latest: int | None = None) -> DataFrame:
     """One row per distinct non-NULL pickup or dropoff instant, with its attributes.
 
+    With `latest`, only that many of the newest instants, newest first; attributes
+    are then computed for those alone.
+
     Every trip contributes, valid or not. The distinct is a hash aggregate on the
     instant, so a hot instant is combined map-side before the shuffle.
     """
     instants = union_instants(bronze, [PICKUP, DROPOFF], "datetime")
+    if latest is not None:
+        instants = latest_n(instants, "datetime", latest)
     return instants.select("datetime", *calendar_attributes("datetime"))
 
 

@@ -16,7 +16,7 @@ from tripmart.functions.measures import (
 from tripmart.functions.parsing import parse_zone_id
 from tripmart.operators.columns import project_rename, reorder_columns
 from tripmart.operators.numbering import assign_gap_free_id
-from tripmart.operators.relational import join_small
+from tripmart.operators.relational import estimated_bytes, join_small
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.schemas import BRONZE_NAMES, DROPOFF, FACT_COLUMNS, PICKUP
 
@@ -148,11 +148,18 @@ def valid_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     return project_rename(keyed, fact_projection())
 
 
+# Raw data per task of the sort that numbers the trips.
+RANGE_BYTES = 256 * 1024 * 1024
+
+
 def fact_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     """The trip fact with trip_id = 1..N by pickup, dropoff, pickup location key.
 
-    Remaining columns break ties, so the numbering is reproducible.
+    Remaining columns break ties, so the numbering is reproducible. The sort is
+    split into ranges of about RANGE_BYTES of raw data, however large that is.
     """
     rows = valid_trips(bronze, dim_location)
-    numbered = assign_gap_free_id(rows, TRIP_ID_ORDER, id_col="trip_id")
+    least = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(least, estimated_bytes(bronze) // RANGE_BYTES + 1)
+    numbered = assign_gap_free_id(rows, TRIP_ID_ORDER, id_col="trip_id", partitions=ranges)
     return reorder_columns(numbered, ["trip_id"]).select(*FACT_COLUMNS)

@@ -57,6 +57,10 @@ def dim_time_checks(dim_time: DataFrame) -> DataFrame:
     )
 
 
+# Fact keys with a value for every minute of the data.
+TIME_KEYS = ("pickup_time_key", "dropoff_time_key")
+
+
 def _fk_specs(dim_time, dim_location, code_dims):
     return [
         ("pickup_time_key", "dim_time", dim_time, "time_key"),
@@ -70,22 +74,32 @@ def _fk_specs(dim_time, dim_location, code_dims):
     ]
 
 
+def value_counts(rows: DataFrame, columns: list[str], apart: tuple[str, ...] = TIME_KEYS) -> DataFrame:
+    """(column_name, value, rows) for every distinct value of each column, as bigint.
+
+    Columns in `apart` have many values and are counted each on its own. The
+    others are counted together first, so only their combinations are unpivoted,
+    never the rows themselves.
+    """
+    together = [c for c in columns if c not in apart]
+    parts = []
+    for cols in [[c] for c in columns if c in apart] + ([together] if together else []):
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in cols])
+        parts.append(rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).select("__n", F.inline(pairs)))
+    counts = functools.reduce(DataFrame.unionByName, parts)
+    return counts.groupBy("column_name", "value").agg(F.sum("__n").alias("rows"))
+
+
 def fact_orphan_keys(
     fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame, code_dims: dict[str, DataFrame]
 ) -> DataFrame:
-    """NULL and orphan counts for the eight foreign keys of the fact, in one fact scan.
+    """NULL and orphan counts for the eight foreign keys of the fact.
 
     The fact is reduced to (key column, key value, rows) - bounded by distinct key
     values, not by trips - and then matched against the union of dimension keys.
     """
     specs = _fk_specs(dim_time, dim_location, code_dims)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("value"))
-            for fk, _, _, _ in specs
-        ]
-    )
-    values = fact.select(F.inline(pairs)).groupBy("fk_column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    values = value_counts(fact, [fk for fk, _, _, _ in specs]).withColumnRenamed("column_name", "fk_column")
     dim_keys = functools.reduce(
         DataFrame.unionByName,
         [
@@ -207,13 +221,9 @@ def relationship_discovery(
     """
     spark = fact.sparkSession
     fvals = (
-        fact.select(
-            F.inline(
-                F.array(*[F.struct(F.lit(c).alias("fact_column"), F.col(c).cast("bigint").alias("value")) for c in fact_columns])
-            )
-        )
+        value_counts(fact, fact_columns)
         .where(F.col("value").isNotNull())
-        .distinct()
+        .select(F.col("column_name").alias("fact_column"), "value")
     )
     dvals_parts, dstats_parts = [], []
     for name, (d, col) in dims.items():

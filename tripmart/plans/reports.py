@@ -43,6 +43,12 @@ def sum2(c: Column | str) -> Column:
     return F.round(F.sum(_exact(c)), 2).cast("double")
 
 
+def _mean_of_sums(total: str, count: str) -> Column:
+    """Mean over groups of already summed values, rounded like mean2; NULL when nothing was counted."""
+    n = F.sum(count)
+    return r2(F.when(n > 0, F.sum(total) / n)).cast("double")
+
+
 def _n() -> Column:
     return F.count(F.lit(1))
 
@@ -420,26 +426,38 @@ def unserved_zones(trips: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 
 def borough_zone_rollup(trips: DataFrame, dim_location: DataFrame) -> DataFrame:
-    labelled = with_pickup_labels(trips, dim_location)
+    """Trips and revenue per zone, per borough and in total.
+
+    Trips are summed per zone key first, so only those sums are labelled and rolled up.
+    """
+    zones = trips.groupBy("pickup_location_key").agg(_n().alias("__n"), F.sum(_exact("total_amount")).alias("__rev"))
+    labelled = with_pickup_labels(zones, dim_location)
     g = labelled.rollup(F.col("pickup_borough").alias("borough"), F.col("pickup_zone").alias("zone")).agg(
         F.grouping_id().alias("__gid"),
-        _n().alias("trip_count"),
-        sum2("total_amount").alias("revenue"),
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("trip_count"),
+        r2(F.sum("__rev")).cast("double").alias("revenue"),
     )
     level = F.when(F.col("__gid") == 0, "zone").when(F.col("__gid") == 1, "borough").otherwise("total")
     return g.select(level.alias("level"), "borough", "zone", "trip_count", "revenue")
 
 
 def calendar_rollup(trips: DataFrame) -> DataFrame:
-    g = trips.rollup(
+    """Trips, revenue and mean distance per month, quarter and year and in total, rolled up from months."""
+    months = trips.groupBy(
         F.year("pickup_datetime").alias("year"),
         F.quarter("pickup_datetime").alias("quarter"),
         F.month("pickup_datetime").alias("month"),
     ).agg(
+        _n().alias("__n"),
+        F.sum(_exact("total_amount")).alias("__rev"),
+        F.sum(_exact("trip_distance")).alias("__miles"),
+        F.count("trip_distance").alias("__measured"),
+    )
+    g = months.rollup("year", "quarter", "month").agg(
         F.grouping_id().alias("__gid"),
-        _n().alias("trip_count"),
-        sum2("total_amount").alias("revenue"),
-        mean2("trip_distance").alias("avg_distance"),
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("trip_count"),
+        r2(F.sum("__rev")).cast("double").alias("revenue"),
+        _mean_of_sums("__miles", "__measured").alias("avg_distance"),
     )
     level = (
         F.when(F.col("__gid") == 0, "month")
@@ -451,12 +469,19 @@ def calendar_rollup(trips: DataFrame) -> DataFrame:
 
 
 def vendor_payment_cube(trips: DataFrame) -> DataFrame:
-    g = trips.cube("vendor_key", "payment_type_key").agg(
+    """Trips, mean amount and tips for every combination of vendor and payment type, cubed from pairs."""
+    pairs = trips.groupBy("vendor_key", "payment_type_key").agg(
+        _n().alias("__n"),
+        F.sum(_exact("total_amount")).alias("__amount"),
+        F.count("total_amount").alias("__paid"),
+        F.sum(_exact("tip_amount")).alias("__tips"),
+    )
+    g = pairs.cube("vendor_key", "payment_type_key").agg(
         F.grouping("vendor_key").alias("__gv"),
         F.grouping("payment_type_key").alias("__gp"),
-        _n().alias("trip_count"),
-        mean2("total_amount").alias("avg_amount"),
-        sum2("tip_amount").alias("tip_total"),
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("trip_count"),
+        _mean_of_sums("__amount", "__paid").alias("avg_amount"),
+        r2(F.sum("__tips")).cast("double").alias("tip_total"),
     )
     return g.select(
         "vendor_key",

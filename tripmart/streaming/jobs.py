@@ -3,8 +3,8 @@
 what its sink holds.
 
 Aggregations keep no watermark: the monitors must count late rows in their own
-windows, so state is kept for every group (use the RocksDB state store at scale;
-see use_rocksdb).
+windows, so state is kept for every group, in RocksDB rather than in memory.
+A batch takes files_per_batch files, by default one for each core of the cluster.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def _run(query) -> None:
 
 
 def incremental_ingest(
-    spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append unseen data files to bronze with their source file; reruns add nothing.
 
@@ -57,13 +57,14 @@ def incremental_ingest(
 
 
 def dedup_ingest(
-    spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each distinct bronze row once, however often it is delivered.
 
     dropDuplicates over the 23 columns keeps every seen row in state; there is no
     watermark because a re-delivery may come months later.
     """
+    use_rocksdb(spark)
     rows = landing_stream(spark, landing_root, files_per_batch).select(*BRONZE_NAMES).dropDuplicates(BRONZE_NAMES)
     q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(bronze_path)
     _run(q)
@@ -76,7 +77,7 @@ def fact_append(
     dim_location: DataFrame,
     fact_path: str,
     checkpoint: str,
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append valid, keyed and measured trips to the fact as files arrive.
 
@@ -101,6 +102,7 @@ def fact_append(
 def _aggregate_to(
     spark: SparkSession, agg: DataFrame, keys: list[str], out_path: str, checkpoint: str
 ) -> DataFrame:
+    use_rocksdb(spark)
     q = (
         agg.writeStream.outputMode("update")
         .foreachBatch(batch_folder_writer(out_path))
@@ -119,7 +121,7 @@ def zone_demand_windows(
     out_path: str,
     checkpoint: str,
     window: str = "15 minutes",
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Valid trips and revenue per pickup zone in tumbling pickup-time windows."""
     trips = landing_stream(spark, landing_root, files_per_batch)
@@ -144,7 +146,7 @@ def borough_revenue_sliding(
     checkpoint: str,
     window: str = "1 hour",
     slide: str = "15 minutes",
-    files_per_batch: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Valid trips and revenue per pickup borough over sliding pickup-time windows."""
     trips = landing_stream(spark, landing_root, files_per_batch)
@@ -164,7 +166,7 @@ def borough_revenue_sliding(
 
 
 def invalid_trip_alerts(
-    spark: SparkSession, landing_root: str, out_path: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession, landing_root: str, out_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Rejected rows per pickup hour and first failed rule, with the hour's total rows."""
     trips = landing_stream(spark, landing_root, files_per_batch)

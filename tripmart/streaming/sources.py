@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.sources.landing import LANDING_GLOB, landing_schema, map_columns, relative_path
 
 
-def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 8) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw trip rows of newly landed data files, oldest file first.
 
     Both file layouts are read through one superset schema (added columns come
@@ -18,7 +18,7 @@ def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int
     """
     raw = (
         spark.readStream.schema(landing_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .option("pathGlobFilter", "*.parquet")
