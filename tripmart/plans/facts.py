@@ -160,6 +160,8 @@ def fact_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     """
     rows = valid_trips(bronze, dim_location)
     least = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(least, estimated_bytes(bronze) // RANGE_BYTES + 1)
+    size = estimated_bytes(bronze)
+    # Rows that come from no file have no known size; Catalyst then reports exabytes.
+    ranges = max(least, size // RANGE_BYTES + 1) if size < 1 << 58 else least
     numbered = assign_gap_free_id(rows, TRIP_ID_ORDER, id_col="trip_id", partitions=ranges)
     return reorder_columns(numbered, ["trip_id"]).select(*FACT_COLUMNS)
