@@ -31,17 +31,21 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}']+"), "")
 
 
-def learn_lexicon(labelled: DataFrame, most: int = 500, least_texts: int = 5, precision: float = 0.98) -> list[str]:
-    """Word beginnings found in at least `least_texts` toxic texts and in hardly any other.
+def learn_lexicon(labelled: DataFrame, most: int = 500, least_texts: int = 5, precision: float = 0.9) -> list[str]:
+    """Word beginnings that are dense in toxic texts and rare in others.
 
-    `labelled` has columns text and toxic. Shares are taken within each class, so
-    a rare class counts as much as a common one.
+    `labelled` has columns id, text and toxic. A beginning's density is its mean
+    share of a text's words, taken within each class, so that a rare class counts
+    as much as a common one and a chance hit in a long text hardly counts. At
+    least `least_texts` toxic texts must have it.
     """
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(word_list(F.col("text")), lambda w: F.array(*(F.substring(w, 1, n) for n in BEGINNINGS)))))).alias("start"))
+    starts = F.flatten(F.transform("words", lambda w: F.array_distinct(F.array(*(F.substring(w, 1, n) for n in BEGINNINGS)))))
+    words = labelled.select("id", "toxic", word_list(F.col("text")).alias("words")).select("id", "toxic", (1 / F.greatest(F.size("words"), F.lit(1))).alias("part"), F.explode(starts).alias("start"))
+    shares = words.where(F.char_length("start") >= min(BEGINNINGS)).groupBy("id", "toxic", "start").agg(F.sum("part").alias("share"))
     sizes = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counts = words.groupBy("start").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
-    bad, good = F.col("bad") / max(sizes[0], 1), F.col("good") / max(sizes[1], 1)
-    chosen = counts.where((F.col("bad") >= least_texts) & (F.char_length("start") >= min(BEGINNINGS)) & (bad / (bad + good) >= precision))
+    mean = lambda which, size: F.coalesce(F.sum(F.when(which, F.col("share"))), F.lit(0.0)) / max(size, 1)
+    found = shares.groupBy("start").agg(F.count_if("toxic").alias("texts"), mean(F.col("toxic"), sizes[0]).alias("bad"), mean(~F.col("toxic"), sizes[1]).alias("good"))
+    chosen = found.where((F.col("texts") >= least_texts) & (F.col("bad") >= precision * (F.col("bad") + F.col("good"))))
     return sorted(r[0] for r in chosen.orderBy(F.desc("bad"), "start").limit(most).select("start").collect())
 
 
