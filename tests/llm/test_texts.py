@@ -103,17 +103,26 @@ def test_tokens_are_those_of_the_reference_library(docs, none):
 
 def test_language_model_scores(docs, none):
     words = {i: WORD.findall((t or "").lower()) for i, t in ROWS}
-    counts = collections.Counter(tuple(w[k : k + n]) for w in words.values() for n in (1, 2) for k in range(len(w) - n + 1))
+    counts = collections.Counter(tuple(w[k : k + n]) for w in words.values() for n in (1, 2, 3) for k in range(len(w) - n + 1))
     total = sum(map(len, words.values()))
     for row in scoring.score_documents(docs, chunk_bytes=50_000).collect():
-        w, score = words[row.doc_id], 0.0
+        w, score, backoffs = words[row.doc_id], 0.0, 0
         for k in range(len(w)):
-            pair = counts[tuple(w[k - 1 : k + 1])] if k else 0
-            score += math.log(pair / counts[w[k - 1],]) if pair >= 2 else math.log(counts[w[k],] / total) + (math.log(0.4) if k else 0)
-        assert row.n_words == len(w) and row.log_score == pytest.approx(score)
+            longest = min(k + 1, 3)
+            n = next((n for n in range(longest, 1, -1) if counts[tuple(w[k - n + 1 : k + 1])] >= 2), 1)
+            score += math.log(counts[tuple(w[k - n + 1 : k + 1])] / (counts[tuple(w[k - n + 1 : k])] if n > 1 else total)) + (longest - n) * math.log(0.4)
+            backoffs += n < longest
+        assert (row.n_words, row.n_backoffs) == (len(w), backoffs) and row.log_score == pytest.approx(score)
     assert scoring.score_documents(none).count() == 0
 
 
+def test_spliced_word_pairs_score_below_whole_phrases(spark):
+    # Phrases are made up for this test; the splice has only pairs that occur in them.
+    rows = [(i, "a b c" if i % 2 else "d b e") for i in range(20)] + [(20, "a b e")]
+    got = {r.doc_id: r.log_score for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[20] < got[0] - 0.5 and got[20] < got[1] - 0.5
+
+
 def test_quality_features_and_verdicts(spark, docs, none):
     junk = [(100 + i, " ".join(w + "###" for w in prose(i, 60).split())) for i in range(9)]
     fine = [(200 + i, prose(300 + i, 60)) for i in range(60)]

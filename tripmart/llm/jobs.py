@@ -21,7 +21,7 @@ def ranks_path() -> str:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How predictable each document is from the word pairs of the whole corpus."""
+    """How predictable each document is from the runs of up to three words of the whole corpus."""
     return scoring.score_documents(table(spark, folder, "documents"))
 
 

@@ -30,7 +30,7 @@ def score_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    order: int = 2,
+    order: int = 3,
     backoff: float = 0.4,
     least_count: int = 2,
     chunk_bytes: int = 8 << 20,
@@ -50,7 +50,7 @@ def score_documents(
     text = F.col(text_col).cast("string")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = total // chunk_bytes + 1
-    segments = int(total // (3 * chunk_bytes) + 1)
+    segments = int(total * max(order - 1, 1) // (3 * chunk_bytes) + 1)
     deal = F.pmod(F.xxhash64(F.when(F.col(id_col).isNull(), text).otherwise(F.col(id_col).cast("string"))), F.lit(chunks)).cast("int")
     grouped = docs.select(deal.alias("chunk"), F.col(id_col).cast("long").alias("id"), text.alias("text")).groupBy("chunk")
     edges = np.array([(s << 64) // segments for s in range(segments)], np.uint64)
