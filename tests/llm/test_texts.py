@@ -157,5 +157,17 @@ def test_mix_meets_its_targets(spark, none):
     assert mixing.mix_sources(none.withColumns({"source": F.lit("a"), "lang": F.lit("b")})).count() == 0
 
 
+def test_mix_lifts_every_small_source(spark):
+    # Two large sources and 2000 of 0.02 % each; then the small ones also share a language.
+    rows = [(i, "a b c d e", f"large{i % 2}" if i < 3000 else f"small{i}", "en") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = mixing.mix_sources(docs).toPandas()
+    weight = got.keep_probability.groupby(got.source.str[:5]).sum()
+    assert weight["small"] / weight.sum() == pytest.approx(2000 / (2000 + 2 * 1500**0.9), abs=0.002)
+    own = mixing.mix_sources(docs.withColumn("lang", F.substring("source", 1, 5))).toPandas()
+    weight = own.keep_probability.groupby(own.source.str[:5]).sum()
+    assert weight["small"] / weight.sum() > 0.4 and own.keep_probability.min() > 0
+
+
 def test_rank_file_is_where_the_environment_says():
     assert ranks_path().startswith(os.environ["TOKENIZER_DIR"])

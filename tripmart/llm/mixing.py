@@ -8,6 +8,8 @@ kept. Everything is SQL functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,50 +34,50 @@ def topic(text: Column) -> Column:
     return F.coalesce(found, F.lit("general"))
 
 
-def tempered_targets(cells: DataFrame, column: str, power: float, least: float = 0.001) -> dict[str, float]:
-    """Shares of tokens per value, raised to `power` and scaled to sum to 1.
-
-    Values under the share `least` are together one value, so that there are
-    at most 1 / least + 1.
-    """
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    values = cells.groupBy(F.col(column).alias("value")).agg((F.sum("tokens") / total).alias("share"))
-    known = F.when(F.col("share") >= least, F.col("value")).otherwise(OTHER)
-    shares = {v: s**power for v, s in values.groupBy(known).agg(F.sum("share")).collect() if s}
-    return {v: s / sum(shares.values()) for v, s in shares.items()}
+def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
+    """(value, goal): each value's share of tokens, raised to `power` and scaled to sum to 1."""
+    values = cells.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").cast("double").alias("tokens"))
+    powers = values.select("value", F.pow("tokens", F.lit(power)).alias("goal"))
+    whole = powers.agg(F.sum("goal")).first()[0] or 1.0
+    return powers.select("value", (F.col("goal") / whole).alias("goal"))
 
 
-def lookup(column: str, values: dict[str, float]) -> Column:
-    """The value for each row's name, as a map literal; that of OTHER for names not in it."""
-    pairs = [F.lit(x) for item in values.items() for x in item]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(column)), F.lit(values.get(OTHER, 0.0))) if pairs else F.lit(1.0)
+def weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    """`cells` with weight, the product of their values' factors; 0 where a value has none."""
+    weight = F.lit(1.0)
+    for c, f in factors.items():
+        cells = cells.join(f.select(F.col("value").alias(c), F.col("factor").alias(f"{c}_factor")), c, "left")
+        weight = weight * F.coalesce(f"{c}_factor", F.lit(0.0))
+    return cells.withColumn("weight", weight).drop(*(f"{c}_factor" for c in factors))
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]], rounds: int = 50, close: float = 1e-3) -> dict[str, dict[str, float]]:
-    """Factors per column and value under which the cells' tokens meet every target.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], strict: bool = True, rounds: int = 50, close: float = 1e-3) -> dict[str, DataFrame]:
+    """Tables (value, goal, factor) per column, under which the cells' tokens meet every target.
 
-    Ends when each share is within `close` of its target. Targets that
-    contradict each other are an error.
+    `targets` has a table (value, goal) per column. Ends when, for every column,
+    at most the share `close` of all tokens is with the wrong values. Targets that
+    contradict each other are an error if `strict`; otherwise rounds end once
+    they bring the shares no closer.
     """
-    factors = {c: dict.fromkeys(t, 1.0) for c, t in targets.items()}
+    factors = {c: stage(t.select("value", "goal", F.lit(1.0).alias("factor")), "factors") for c, t in targets.items()}
     total = cells.agg(F.sum("tokens")).first()[0] or 0
+    before = math.inf
     for _ in range(rounds if total else 0):
         worst = 0.0
-        for c, target in targets.items():
-            weight = F.col("tokens")
-            for other, f in factors.items():
-                weight = weight * lookup(other, f)
-            name = F.when(F.col(c).isin(list(target)), F.col(c)).otherwise(OTHER)
-            now = dict(cells.groupBy(name).agg(F.sum(weight)).collect())
-            whole = sum(now.values())
-            for v, goal in target.items():
-                if now.get(v):
-                    worst = max(worst, abs(now[v] / whole - goal))
-                    factors[c][v] *= goal * whole / now[v]
-        if worst <= close:
+        for c in targets:
+            now = weighted(cells, factors).groupBy(F.col(c).alias("value")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col("factor") * F.col("goal") * total / F.col("now")).otherwise(F.col("factor"))
+            fitted = stage(factors[c].select("value", "goal", "factor").join(now, "value", "left").select("value", "goal", factor.alias("factor"), "now"), "factors")
+            whole = fitted.agg(F.sum("now")).first()[0]
+            if whole:
+                wrong = F.when(F.col("now") > 0, F.abs(F.col("now") / whole - F.col("goal")))
+                worst = max(worst, fitted.agg(F.sum(wrong) / 2).first()[0])
+            factors[c] = fitted
+        if worst <= close or (not strict and worst > 0.95 * before):
             return factors
-    if total:
-        raise ValueError(f"shares are still {worst:.4f} off after {rounds} rounds: the targets contradict each other")
+        before = worst
+    if total and strict:
+        raise ValueError(f"a share of {worst:.4f} is still misplaced after {rounds} rounds: the targets contradict each other")
     return factors
 
 
@@ -89,12 +91,16 @@ def mix_sources(
 ) -> DataFrame:
     """One row per document: source, lang, topic, tokens, keep_probability, kept.
 
-    `targets` gives shares of tokens per source, lang and topic. Without it, each
-    observed share is raised to `power`, which lifts small groups. A token is a
-    word. Weights are scaled so that the most wanted cell is kept whole. A
-    document is kept when a hash of its id and text falls below its probability,
-    so a rerun keeps the same ones. Null sources and languages are the value ''.
-    A text without words has no tokens and counts only by its cell.
+    `targets` gives shares of tokens per source, lang and topic; one for OTHER
+    holds for all values without their own, which are dropped if there is none.
+    Without `targets`, each observed share is raised to `power`, which lifts small
+    groups; where that asks for different shares of the same documents, as for a
+    source that is a language's only one, the shares are met as far as they agree.
+
+    A token is a word. Weights are scaled so that the most wanted cell is kept
+    whole. A document is kept when a hash of its id and text falls below its
+    probability, so a rerun keeps the same ones. Null sources and languages are
+    the value ''. A text without words has no tokens and counts only by its cell.
     """
     plain = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     text = F.col(text_col).cast("string")
@@ -102,12 +108,15 @@ def mix_sources(
     counted = docs.select(id_col, plain("source").alias("source"), plain("lang").alias("lang"), topic(text).alias("topic"), F.size(word_array(text)).cast("long").alias("tokens"), draw.alias("draw"))
     counted = stage(counted, "mix")
     dims = ["source", "lang", "topic"]
-    cells = stage(counted.groupBy(*dims).agg(F.sum("tokens").alias("tokens")), "cells")
-    targets = targets or {c: tempered_targets(cells, c, power) for c in dims}
-    factors = rake(cells, targets)
-    weight = F.lit(1.0)
-    for c, f in factors.items():
-        weight = weight * lookup(c, f)
-    highest = cells.where("tokens > 0").agg(F.max(weight)).first()[0] or 1.0
-    probability = F.least(weight / highest, F.lit(1.0))
-    return counted.select(id_col, *dims, "tokens", probability.alias("keep_probability"), (F.col("draw") < probability).alias("kept"))
+    named = {c: F.when(F.col(c).isin(list(targets[c])), F.col(c)).otherwise(OTHER) if targets and c in targets else F.col(c) for c in dims}
+    groups = [f"{c}_group" for c in dims]
+    counted = counted.withColumns({f"{c}_group": name for c, name in named.items()})
+    cells = stage(counted.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), "cells")
+    if targets:
+        goals = {f"{c}_group": docs.sparkSession.createDataFrame([(v, float(s)) for v, s in t.items()], "value string, goal double") for c, t in targets.items()}
+    else:
+        goals = {g: tempered_targets(cells, g, power) for g in groups}
+    chances = weighted(cells, rake(cells, goals, strict=bool(targets)))
+    highest = chances.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
+    chances = chances.select(*groups, F.least(F.col("weight") / highest, F.lit(1.0)).alias("keep_probability"))
+    return counted.join(chances, groups).select(id_col, *dims, "tokens", "keep_probability", (F.col("draw") < F.col("keep_probability")).alias("kept"))
