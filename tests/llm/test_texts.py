@@ -89,6 +89,14 @@ def test_near_copies_beyond_a_block_stay_one_group(spark):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_pair_with_unlike_signatures_is_still_compared(spark):
+    # These made-up texts share 12 of 16 shingles, but only 76 of 128 minima.
+    words = [f"w1786x{k}" for k in range(18)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-2], "other", "end"]))]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {1}
+
+
 def test_tokens_are_those_of_the_reference_library(docs, none):
     ranks = bpe.Vocabulary(open(ranks_path()).read()).ranks
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -152,7 +152,7 @@ def near_duplicates(
     percent: int = 75,
     hashes: int = 128,
     band_rows: int = 4,
-    margin: float = 0.15,
+    margin: float = 0.2,
     block: int = 1000,
 ) -> DataFrame:
     """One row per document: id, n_shingles, component_id, kept.
@@ -160,8 +160,9 @@ def near_duplicates(
     Documents link when their shingle sets overlap by at least `percent` of
     their union. component_id is the smallest id reachable over links, and kept
     marks that document. Signatures below the threshold by more than `margin`
-    (four standard errors of the estimate at 128 hashes) are not compared in
-    full; with 32 bands of 4, a pair at 75 % misses every bucket once in 180,000.
+    (five standard errors of the estimate at 128 hashes) are not compared in
+    full, which loses a pair at 75 % once in 2 million; with 32 bands of 4, such
+    a pair misses every bucket once in 190,000. Together that is once in 177,000.
 
     Texts that are null or have no word have an empty set and link with nothing.
     Rows that share an id are one node. A row without an id has a null
