@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, embeddings, minhash, mixing, quality, scoring, sharding, substrings, toxicity, warc
+from tripmart.llm import bpe, clusters, embeddings, minhash, mixing, products, quality, scoring, search, sharding, substrings, toxicity, warc
 from tripmart.llm.components import shared_root
 
 
@@ -78,3 +78,20 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same word shingles."""
     return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents whose words fit each benchmark item best."""
+    return search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding, with its distance and a digest of the cluster's centroid."""
+    placed = clusters.cluster_vectors(table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    return products.top_products(table(spark, folder, "embeddings"), "id % 20 = 0")
