@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 
 from tripmart.operators.graph import weighted_pagerank
 from tripmart.operators.sessions import event_gaps, sessionize
@@ -87,3 +88,6 @@ def test_pagerank_matches_dense_solution(spark):
     for node, i in idx.items():
         assert abs(got[node] - s[i]) / s[i] < 1e-6
     assert abs(sum(got.values()) - 1) < 1e-9
+    with pytest.raises(RuntimeError):
+        weighted_pagerank(df, max_iter=2)
+    assert weighted_pagerank(df.limit(0)).count() == 0

@@ -9,6 +9,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.conftest import data_dir
+from tripmart import jobs
 from tripmart.plans import dimensions
 from tripmart.sources.landing import read_landing
 from tripmart.sources.tables import Lakehouse, describe_schema
@@ -95,3 +97,43 @@ def test_empty_input_gives_empty_fact(spark):
 
     fact = facts.fact_trips(bronze_df(spark, []), dimensions.zone_keys(zones_df(spark, ZONES)))
     assert fact.count() == 0
+
+
+def test_loads_read_real_files(spark, tmp_path):
+    """Month folders and a CSV file give the same tables as the prepared input."""
+    source = data_dir("sf0.001")
+    for month, name in ((1, "green_trips"), (2, "green_trips_ext")):
+        _write(f"{tmp_path}/green/puYear=2024/puMonth={month}/part.parquet", pq.read_table(f"{source}/{name}.parquet"))
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), layers={"bronze": "bronze_files"})
+    loaded = jobs.bronze_trip_load(spark, source, landing_dir=str(tmp_path), lake=lake)
+    counts = lake.metrics["bronze.nyctlc"]
+    prepared = jobs.bronze_trip_load(spark, source)
+    assert loaded.schema == prepared.schema and loaded.exceptAll(prepared).count() == 0
+    assert counts["rows_read"] == counts["rows_written"] == prepared.count()
+    field = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    lines = ["LocationID,Borough,Zone,service_zone"] + [",".join(map(field, r.values())) for r in pq.read_table(f"{source}/taxi_zones.parquet").to_pylist()]
+    (tmp_path / "zones.csv").write_text("\n".join(lines) + "\n")
+    zones = jobs.zone_lookup_load(spark, source, csv_path=str(tmp_path / "zones.csv"))
+    table = jobs.zone_lookup_load(spark, source)
+    assert zones.count() == table.count() and zones.exceptAll(table).count() == 0
+
+
+def test_replaced_versions_can_be_removed(spark):
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), layers={"silver": "silver_old"})
+    for x in range(3):
+        lake.overwrite(spark.createDataFrame([(x,)], "x int"), "silver", "t")
+    other = Lakehouse(spark, lake.root, layers=lake.layers)
+    assert other.remove_replaced() == []
+    removed = lake.remove_replaced()
+    assert len(removed) == 2 and not any(os.path.exists(r) for r in removed)
+    assert [r.x for r in lake.table("silver", "t").collect()] == [2] and lake.remove_replaced() == []
+
+
+def test_builds_report_their_counts(spark):
+    source = data_dir("sf0.001")
+    lake = Lakehouse(spark, tempfile.mkdtemp(prefix="lake-"), layers={"silver": "silver_counts"})
+    fact = jobs.fact_trips_build(spark, source, lake=lake)
+    raw = sum(pq.read_metadata(f"{source}/{t}.parquet").num_rows for t in ("green_trips", "green_trips_ext"))
+    assert lake.metrics["fact_trips.filter"] == {"rows_before_filter": raw, "rows_after_filter": fact.count()}
+    jobs.dim_vendor_build(spark, source, lake=lake)
+    assert lake.metrics["dim_vendor.unknown_codes"] == {"codes": 1}

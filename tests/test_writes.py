@@ -67,6 +67,9 @@ def test_zorder_keeps_rows_and_narrows_files(spark):
     keys = [k for k in range(1, 266, 13)]
     share_loc = sum(sum(1 for lo, hi, _, _ in ranges if lo is not None and lo <= k <= hi) for k in keys) / (len(keys) * len(files))
     assert share_loc < 0.5
+    times = sorted(r.k for r in stored.select(F.col("pickup_time_key").alias("k")).sample(0.01, seed=3).collect())
+    share_time = sum(lo <= t <= hi for t in times for _, _, lo, hi in ranges) / (len(times) * len(files))
+    assert share_time < 0.5
     plain = stored.count()
     assert plain == lake.read("silver", "fact_trips").count()
     assert stored.exceptAll(lake.read("silver", "fact_trips")).count() == 0

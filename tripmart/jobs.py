@@ -10,22 +10,28 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.layout import overwrite_partitions, zorder
 from tripmart.operators.relational import semi_join_small
-from tripmart.plans import dimensions, facts, ingest, profiles, quality, reports
+from tripmart.operators.versions import version_diff
+from tripmart.plans import deliveries, demand, dimensions, facts, gold, ingest, profiles, quality, reports, sketches
+from tripmart.plans import zone_history as zone_labels
 from tripmart.plans.context import TripSources
+from tripmart.schemas import BRONZE_NAMES, SOURCE_FILE
 from tripmart.sources import landing
 from tripmart.sources.tables import Lakehouse, describe_schema, workspace
-from tripmart.sources.zones import zone_lookup
+from tripmart.sources.zones import read_zone_csv, zone_lookup
 
 log = logging.getLogger("tripmart")
 
 # Defaults of the parameterised jobs.
 DEFAULT_MAX_AGE_HOURS = 48.0
+# Unknown trip codes that a dimension build names in its log; it always reports how many there are.
+CODES_SHOWN = 20
 SILVER_TABLES = [
     "dim_payment_type", "dim_vendor", "dim_rate_code", "dim_trip_type",
     "dim_time", "dim_location", "fact_trips", "quality_report",
@@ -45,19 +51,32 @@ def _code_dims(spark: SparkSession, run_date=None) -> dict[str, DataFrame]:
 # -- bronze ---------------------------------------------------------------------------
 
 
-def bronze_trip_load(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Full reload of bronze from every data file of the landing listing."""
+def bronze_trip_load(spark: SparkSession, source_dir: str, landing_dir: str | None = None, lake: Lakehouse | None = None) -> DataFrame:
+    """Full reload of bronze from every data file.
+
+    Reads the month folders of `landing_dir` when that is given, else the trip
+    tables of `source_dir`, of which the rows of listed data files count. The rows
+    read and written are in the lakehouse's metrics.
+    """
     lake = lake or workspace(spark)
-    src = TripSources(spark, source_dir)
-    bronze = landing.bronze_from_tables(src.raw_trip_tables, files=src.trip_files)
+    if landing_dir:
+        bronze = landing.read_landing(spark, landing_dir)
+        read = bronze.count()
+    else:
+        src = TripSources(spark, source_dir)
+        bronze = landing.bronze_from_tables(src.raw_trip_tables, files=src.trip_files)
+        read = src.bronze.count()
     stored = lake.overwrite(bronze, "bronze", "nyctlc")
-    log.info("bronze rows written: %s", lake.metrics["bronze.nyctlc"]["rows_written"])
+    lake.metrics["bronze.nyctlc"]["rows_read"] = read
+    log.info("bronze rows: %s", lake.metrics["bronze.nyctlc"])
     return stored
 
 
-def zone_lookup_load(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def zone_lookup_load(spark: SparkSession, source_dir: str, csv_path: str | None = None, lake: Lakehouse | None = None) -> DataFrame:
+    """Load the zone lookup from its CSV file, or from the table of `source_dir` when no file is given."""
     lake = lake or workspace(spark)
-    return lake.overwrite(zone_lookup(TripSources(spark, source_dir).zones_raw), "bronze", "taxi_zone_lookup")
+    lines = read_zone_csv(spark, csv_path) if csv_path else TripSources(spark, source_dir).zones_raw
+    return lake.overwrite(zone_lookup(lines), "bronze", "taxi_zone_lookup")
 
 
 def table_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +155,10 @@ def _code_dim_job(name: str):
         builder, id_col, code_col, _ = dimensions.CODE_DIMENSIONS[name]
         dim = builder(spark, run_date)
         unknown = dimensions.unknown_codes(TripSources(spark, source_dir).bronze, dim, code_col, id_col)
-        log.info("%s: codes seen in trips but not in the dimension: %s", name, unknown.collect())
+        found = Observation("unknown_codes")
+        most = unknown.observe(found, F.count(F.lit(1)).alias("codes")).orderBy(F.desc("trip_rows"), code_col).limit(CODES_SHOWN).collect()
+        lake.metrics[f"{name}.unknown_codes"] = dict(found.get)
+        log.info("%s: %s codes seen in trips are not in the dimension; most frequent: %s", name, found.get["codes"], most)
         return lake.overwrite(dim, "silver", name)
 
     job.__name__ = f"{name}_build"
@@ -169,13 +191,11 @@ def fact_trips_build(spark: SparkSession, source_dir: str, lake: Lakehouse | Non
 
 
 def _write_fact(lake: Lakehouse, bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
-    from pyspark.sql import Observation
-
-    before = Observation("bronze_rows")
-    fact = facts.fact_trips(bronze.observe(before, F.count(F.lit(1)).alias("rows")), dim_location)
-    stored = lake.overwrite(fact, "silver", "fact_trips")
+    stored = lake.overwrite(facts.fact_trips(bronze, dim_location), "silver", "fact_trips")
     lake.metrics["fact_trips.filter"] = {
-        "rows_before_filter": before.get.get("rows"),
+        # A bare count reads no column. Counting inside the build would count twice
+        # what its sort samples.
+        "rows_before_filter": bronze.count(),
         "rows_after_filter": lake.metrics["silver.fact_trips"]["rows_written"],
     }
     log.info("fact_trips filter: %s", lake.metrics["fact_trips.filter"])
@@ -318,6 +338,11 @@ borough_flow_matrix = _trips_report(reports.borough_flow_matrix, "dim_location")
 zone_pair_top_flows = _trips_report(reports.zone_pair_top_flows)
 zone_flow_centrality = _trips_report(reports.zone_flow_centrality)
 fare_anomaly_flags = _trips_report(quality.fare_anomaly_flags)
+trips_in_progress = _trips_report(reports.trips_in_progress)
+
+
+def demand_anomaly_days(spark: SparkSession, source_dir: str, from_date: str = "2021-03-01", to_date: str = "2024-12-31") -> DataFrame:
+    return demand.demand_anomaly_days(TripSources(spark, source_dir).trips, from_date, to_date)
 
 
 def fact_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,6 +454,75 @@ def relationship_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.relationship_discovery(src.trips, dims, RELATIONSHIP_FACT_COLUMNS)
 
 
+def file_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = TripSources(spark, source_dir)
+    return deliveries.file_delivery_audit(src.bronze_with_source, src.trip_files)
+
+
+def month_completeness_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = TripSources(spark, source_dir)
+    return deliveries.month_completeness_curve(src.bronze_with_source, src.trip_files)
+
+
+def feed_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = TripSources(spark, source_dir)
+    return deliveries.feed_drift_report(src.bronze_with_source, src.trip_files)
+
+
+def fare_component_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips whose charged total differs from the sum of its parts, per month and vendor."""
+    return quality.fare_component_audit(ingest.merge_layouts(TripSources(spark, source_dir).raw_trip_tables))
+
+
+# -- stored summaries and histories ----------------------------------------------------
+
+
+def gold_daily_mart(
+    spark: SparkSession, source_dir: str, landed_before: str | dt.datetime | None = None, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Take the trips of files not taken yet into the gold table and return it.
+
+    With landed_before, only files that landed before that time are taken.
+    """
+    src = TripSources(spark, source_dir)
+    files = src.trip_files.where(F.col("file_format") == "parquet")
+    if landed_before is not None:
+        files = files.where(F.col("landed_at") < _as_of(landed_before))
+    mart = gold.DailyMart(spark, (lake or workspace(spark)).table_root("gold", "daily_trips"))
+    log.info("gold daily trips: %s files taken", mart.add_files(src.bronze_with_source, files, src.zone_keys))
+    return mart.table()
+
+
+def daily_sketches(spark: SparkSession, source_dir: str, days: int = 28, lake: Lakehouse | None = None) -> DataFrame:
+    """Store one small summary per pickup date, then answer for each date and the days before it."""
+    lake = lake or workspace(spark)
+    stored = lake.overwrite(sketches.daily_sketches(TripSources(spark, source_dir).trips), "gold", "daily_sketches")
+    return sketches.rolling_answers(stored, days)
+
+
+def zone_history(spark: SparkSession, source_dir: str, lookups: Iterable[tuple[dt.date, DataFrame]], lake: Lakehouse | None = None) -> DataFrame:
+    """Take in zone lookups, each with the date it holds from, and count trips under the labels of their day.
+
+    The history is stored after each lookup. A lakehouse that has one already goes on with it.
+    """
+    lake = lake or workspace(spark)
+    history = lake.read("silver", "zone_history") if lake.has("silver", "zone_history") else spark.createDataFrame([], zone_labels.HISTORY_SCHEMA)
+    for day, lookup in lookups:
+        history = lake.overwrite(zone_labels.take_lookup(history, lookup, day), "silver", "zone_history")
+    return zone_labels.trips_per_spell(TripSources(spark, source_dir).trips, history)
+
+
+def refresh_diff(spark: SparkSession, source_dir: str, cutoff: str | dt.datetime = "2024-07-01 00:00:00", lake: Lakehouse | None = None) -> DataFrame:
+    """Compare the fact of files landed before `cutoff` with one of all files, each distinct raw row once."""
+    lake = lake or workspace(spark)
+    src = TripSources(spark, source_dir)
+    files = deliveries.data_files(src.trip_files.where(F.col("landed_at") < _as_of(cutoff)))
+    before = semi_join_small(src.bronze_with_source, files, SOURCE_FILE).select(*BRONZE_NAMES)
+    old = lake.overwrite(facts.fact_trips(before, src.zone_keys), "silver", "fact_trips")
+    new = lake.overwrite(facts.fact_trips(src.bronze.distinct(), src.zone_keys), "silver", "fact_trips_refreshed")
+    return version_diff(old, new, F.to_date("pickup_datetime"), "trip_date", ignore=["trip_id"])
+
+
 # -- learned reports ------------------------------------------------------------------
 
 

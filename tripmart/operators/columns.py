@@ -20,11 +20,6 @@ def reorder_columns(df: DataFrame, first: Iterable[str]) -> DataFrame:
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """try_cast the named columns (bad values become NULL instead of failing)."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def filter_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     cond = None
     for c in cols:

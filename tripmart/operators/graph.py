@@ -84,9 +84,9 @@ def weighted_pagerank(
             # Change of the last step, a bound on the distance to the fixed point.
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0]
             scores = new.drop("__old")
-            if delta is not None and delta < tol:
+            if delta is None or delta < tol:
                 log.info("pagerank converged after %d iterations (L1 change %.3g)", i, delta)
-                break
+                return scores.select("node", "score")
         else:
             scores = new.drop("__old")
-    return scores.select("node", "score")
+    raise RuntimeError(f"scores did not settle in {max_iter} iterations")

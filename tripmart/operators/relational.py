@@ -49,11 +49,6 @@ def semi_join_small(
     return join_small(big, small, on, "left_semi", max_bytes)
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """A one-row DataFrame holding the row count."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def union_instants(df: DataFrame, cols: Sequence[str], name: str = "datetime") -> DataFrame:
     """Distinct non-NULL values that appear in any of `cols`, as one column.
 

@@ -530,3 +530,120 @@ EXPECTED_SQL["refund_and_void_report"] = _with(f"""
 SELECT strftime(lpepPickupDatetime, '%Y-%m') AS pickup_month, paymentType AS payment_type, count(*) AS row_count,
   {_r2(f"sum({_dec('totalAmount')})")} AS total_amount
 FROM bronze WHERE fareAmount < 0 AND totalAmount < 0 GROUP BY 1, 2""")
+
+EXPECTED_SQL["gold_daily_mart"] = _with(f"""
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, pickup_location_key, vendor_key, payment_type_key, count(*) AS trip_count,
+  {_r2(f"sum({_dec('trip_distance')})")} AS distance_sum, {_r2(f"sum({_dec('trip_duration_minutes')})")} AS minutes_sum,
+  {_r2(f"sum({_dec('fare_amount')})")} AS fare_sum, {_r2(f"sum({_dec('tip_amount')})")} AS tip_sum,
+  {_r2(f"sum({_dec('total_amount')})")} AS revenue
+FROM trips GROUP BY 1, 2, 3, 4""")
+
+# The level changes only at pickups and dropoffs; an hour also starts at the level it takes over.
+EXPECTED_SQL["trips_in_progress"] = _with("""
+, hours AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM trips),
+changes AS (
+  SELECT t, sum(d) AS d FROM (
+    SELECT pickup_datetime AS t, 1 AS d FROM trips UNION ALL SELECT dropoff_datetime, -1 FROM trips UNION ALL SELECT h, 0 FROM hours
+  ) GROUP BY t
+),
+levels AS (SELECT t, sum(d) OVER (ORDER BY t) AS level, coalesce(lead(t) OVER (ORDER BY t), t) AS until FROM changes)
+SELECT h AS hour_start, CAST(max(level) AS BIGINT) AS peak_trips,
+  CAST(sum(CAST(level AS BIGINT) * date_diff('microsecond', t, least(until, h + INTERVAL 1 HOUR))) AS DOUBLE) / 3600000000 AS avg_trips
+FROM hours JOIN levels ON date_trunc('hour', t) = h GROUP BY h""")
+
+EXPECTED_SQL["file_delivery_audit"] = f"""
+WITH {BASE_CTES.strip()},
+files AS (SELECT file_path, landed_at, row_number() OVER (ORDER BY landed_at, file_path) AS place FROM trip_files WHERE file_format = 'parquet'),
+delivered AS (
+  SELECT f.file_path, b.*, min(f.place) OVER (PARTITION BY {BRONZE_SELECT}) < f.place AS known,
+    row_number() OVER (PARTITION BY f.file_path, {BRONZE_SELECT}) > 1 AS repeated,
+    {_DUR} > 0 AND {_DUR} < 480 AND tripDistance > 0 AND tripDistance < 100 AND totalAmount > 0 AND totalAmount < 1000 AS valid
+  FROM bronze_src b JOIN files f ON f.file_path = b.sourceFile
+)
+SELECT f.file_path, f.landed_at, count(d.file_path) AS row_count, count(*) FILTER (repeated) AS repeated_count,
+  count(*) FILTER (known) AS redelivered_count, count(*) FILTER (valid) AS fact_count,
+  coalesce({_r2(f"sum({_dec('totalAmount')}) FILTER (valid)")}, 0) AS fact_revenue
+FROM files f LEFT JOIN delivered d ON d.file_path = f.file_path GROUP BY 1, 2"""
+
+EXPECTED_SQL["month_completeness_curve"] = f"""
+WITH {BASE_CTES.strip()},
+known AS (
+  SELECT strftime(lpepPickupDatetime, '%Y-%m') AS pickup_month, strftime(landed_at, '%Y-%m') AS landed_month, totalAmount AS total
+  FROM bronze_src JOIN trip_files ON file_path = sourceFile
+  WHERE {_DUR} > 0 AND {_DUR} < 480 AND tripDistance > 0 AND tripDistance < 100 AND totalAmount > 0 AND totalAmount < 1000
+),
+pairs AS (SELECT pickup_month, landed_month, count(*) AS new_trips FROM known GROUP BY 1, 2)
+SELECT p.*, (SELECT count(*) FROM known k WHERE k.pickup_month = p.pickup_month AND k.landed_month <= p.landed_month) AS known_trips,
+  (SELECT {_r2(f"sum({_dec('total')})")} FROM known k WHERE k.pickup_month = p.pickup_month AND k.landed_month <= p.landed_month) AS known_revenue,
+  CAST((SELECT count(*) FROM known k WHERE k.pickup_month = p.pickup_month AND k.landed_month <= p.landed_month) AS DOUBLE)
+    / (SELECT count(*) FROM known k WHERE k.pickup_month = p.pickup_month) AS known_share
+FROM pairs p"""
+
+_MIX_COLUMNS = (
+    "vendorID", "passengerCount", "puLocationId", "doLocationId", "rateCodeID",
+    "storeAndFwdFlag", "paymentType", "improvementSurcharge", "tripType",
+)
+EXPECTED_SQL["feed_drift_report"] = f"""
+WITH {BASE_CTES.strip()},
+cells AS ({" UNION ALL ".join(
+    f"SELECT puYear * 12 + puMonth - 1 AS m, '{c}' AS col, CAST({c} AS VARCHAR) AS v FROM bronze_src JOIN trip_files ON file_path = sourceFile" for c in _MIX_COLUMNS
+)}),
+months AS (SELECT m, count(*) AS total, lag(m) OVER (ORDER BY m) AS before FROM cells WHERE col = 'vendorID' GROUP BY m),
+shares AS (SELECT c.m, col, v, count(*) / CAST(any_value(total) AS DOUBLE) AS share FROM cells c JOIN months USING (m) GROUP BY 1, 2, 3),
+pairs AS (
+  SELECT m, col, v, share, 0.0 AS old FROM shares
+  UNION ALL SELECT months.m, col, v, 0.0, share FROM shares JOIN months ON months.before = shares.m
+)
+SELECT CAST(m // 12 AS INT) AS folder_year, CAST(m % 12 + 1 AS INT) AS folder_month, col AS column_name,
+  coalesce(sum(share) FILTER (v IS NULL), 0) AS null_share, sum(abs(share - old)) / 2 AS drift,
+  count(*) FILTER (v IS NOT NULL AND share > 0 AND first = m) AS new_values
+FROM (SELECT m, col, v, sum(share) AS share, sum(old) AS old FROM pairs GROUP BY 1, 2, 3)
+LEFT JOIN (SELECT col, v, min(m) AS first FROM cells GROUP BY 1, 2) USING (col, v)
+WHERE m > (SELECT min(m) FROM months) GROUP BY 1, 2, 3"""
+
+EXPECTED_SQL["demand_anomaly_days"] = _with("""
+, counts AS (SELECT pickup_location_key AS z, CAST(pickup_datetime AS DATE) AS d, count(*) AS n FROM trips WHERE pickup_location_key IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT z, CAST(d AS DATE) AS d FROM (SELECT DISTINCT z FROM counts), generate_series(DATE '2021-03-01', DATE '2024-12-31', INTERVAL 1 DAY) g(d)),
+levels AS (
+  SELECT g.z, g.d, median(coalesce(c.n, 0)) AS usual
+  FROM grid g CROSS JOIN range(1, 9) w(k) LEFT JOIN counts c ON c.z = g.z AND c.d = g.d - CAST(7 * k AS INT) GROUP BY 1, 2
+)
+SELECT l.z AS pickup_location_key, l.d AS trip_date, coalesce(n, 0) AS trip_count, usual AS expected_trips,
+  CASE WHEN coalesce(n, 0) > usual THEN 'surge' ELSE 'drop' END AS direction
+FROM levels l LEFT JOIN counts c ON c.z = l.z AND c.d = l.d WHERE (coalesce(n, 0) - usual) ** 2 > 9 * greatest(usual, 1)""")
+
+EXPECTED_SQL["refresh_diff"] = f"""
+WITH {BASE_CTES.strip().replace('bronze AS (SELECT', 'bronze AS (SELECT sourceFile,')},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {BRONZE_SELECT}) AS copy, sourceFile IN (SELECT file_path FROM trip_files WHERE landed_at < '2024-07-01') AS early
+  FROM measured WHERE outcome = 'kept'
+),
+facts AS (
+  SELECT CAST(lpepPickupDatetime AS DATE) AS d, count(*) FILTER (early) AS a, count(*) FILTER (copy = 1) AS b
+  FROM (
+    SELECT n.*, pl.location_key AS pk, dl.location_key AS dk FROM numbered n
+    LEFT JOIN dim_location pl ON pl.location_id = {_zone_id('n.puLocationId')}
+    LEFT JOIN dim_location dl ON dl.location_id = {_zone_id('n.doLocationId')}
+  )
+  GROUP BY 1, pk, dk, {BRONZE_SELECT.replace('puLocationId, doLocationId, ', '').replace('pickupLongitude, pickupLatitude, dropoffLongitude, dropoffLatitude, ', '')}
+)
+SELECT d AS trip_date, CAST(sum(b - least(a, b)) AS BIGINT) AS added_rows, CAST(sum(a - least(a, b)) AS BIGINT) AS removed_rows,
+  CAST(sum(least(a, b)) AS BIGINT) AS unchanged_rows
+FROM facts GROUP BY 1"""
+
+EXPECTED_SQL["fare_component_audit"] = f"""
+WITH rows AS (
+  SELECT * REPLACE (CAST(passengerCount AS DOUBLE) AS passengerCount) FROM green_trips
+  UNION ALL BY NAME SELECT * FROM green_trips_ext
+),
+cents AS (
+  SELECT strftime(lpepPickupDatetime, '%Y-%m') AS pickup_month, vendorID, round({_dec('totalAmount')}, 2)
+    - ({" + ".join(f"coalesce(round({_dec(c)}, 2), 0)" for c in (
+        "fareAmount", "extra", "mtaTax", _SURCHARGE_AMOUNT.replace("improvement_surcharge", "improvementSurcharge"),
+        "tipAmount", "tollsAmount", "ehailFee", "congestionSurcharge", "cbdCongestionFee"))}) AS difference
+  FROM rows
+)
+SELECT pickup_month, vendorID, count(*) AS row_count, count(*) FILTER (difference IS NULL) AS no_total_rows,
+  count(*) FILTER (difference > 0) AS above_rows, count(*) FILTER (difference < 0) AS below_rows,
+  CAST(coalesce(sum(difference), 0) AS DOUBLE) AS difference_sum
+FROM cents GROUP BY 1, 2"""

@@ -14,14 +14,20 @@ from tripmart.functions.measures import (
     trip_seconds,
 )
 from tripmart.functions.parsing import parse_zone_id
-from tripmart.operators.columns import project_rename, reorder_columns
+from tripmart.operators.columns import project_rename
 from tripmart.operators.numbering import assign_gap_free_id
 from tripmart.operators.relational import estimated_bytes, join_small
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.schemas import BRONZE_NAMES, DROPOFF, FACT_COLUMNS, PICKUP
 
 # Order of trip ids: pickup, dropoff, pickup location key (ascending, NULL first).
-TRIP_ID_ORDER = ["pickup_datetime", "dropoff_datetime", "pickup_location_key"]
+TRIP_ID_ORDER = [PICKUP, DROPOFF, "pickup_location_key"]
+# Raw columns that settle ties; coordinates are no part of the fact.
+TRIP_ID_TIES = [
+    "dropoff_location_key", "vendorID", "paymentType", "rateCodeID", "tripType", "storeAndFwdFlag", "passengerCount",
+    "tripDistance", "fareAmount", "extra", "mtaTax", "improvementSurcharge", "tipAmount", "tollsAmount", "ehailFee", "totalAmount",
+]
+
 
 def fact_projection() -> dict:
     """Fact columns (all but trip_id) from keyed, measured bronze rows: the four
@@ -143,9 +149,13 @@ def valid_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     equals the time dimension's key for the same instant without joining the
     per-instant dimension.
     """
-    kept = with_measures(bronze).where(is_valid())
-    keyed = location_keys(kept, dim_location)
-    return project_rename(keyed, fact_projection())
+    return project_rename(with_measures(_keyed(bronze, dim_location)), fact_projection())
+
+
+def _keyed(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Valid trips with their raw columns and location keys."""
+    kept = with_measures(bronze).where(is_valid()).select(*BRONZE_NAMES)
+    return location_keys(kept, dim_location)
 
 
 # Raw data per task of the sort that numbers the trips.
@@ -156,12 +166,14 @@ def fact_trips(bronze: DataFrame, dim_location: DataFrame) -> DataFrame:
     """The trip fact with trip_id = 1..N by pickup, dropoff, pickup location key.
 
     Remaining columns break ties, so the numbering is reproducible. The sort is
-    split into ranges of about RANGE_BYTES of raw data, however large that is.
+    split into ranges of about RANGE_BYTES of raw data, however large that is. It
+    samples its input first, so raw rows are sorted, and their measures are
+    computed once, on the numbered rows.
     """
-    rows = valid_trips(bronze, dim_location)
+    rows = _keyed(bronze, dim_location).select(*TRIP_ID_ORDER, *TRIP_ID_TIES)
     least = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = estimated_bytes(bronze)
     # Rows that come from no file have no known size; Catalyst then reports exabytes.
     ranges = max(least, size // RANGE_BYTES + 1) if size < 1 << 58 else least
     numbered = assign_gap_free_id(rows, TRIP_ID_ORDER, id_col="trip_id", partitions=ranges)
-    return reorder_columns(numbered, ["trip_id"]).select(*FACT_COLUMNS)
+    return project_rename(with_measures(numbered), {"trip_id": "trip_id"} | fact_projection()).select(*FACT_COLUMNS)

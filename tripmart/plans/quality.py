@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import epoch_micros, micros_between
-from tripmart.functions.parsing import parse_zone_id
+from tripmart.functions.parsing import parse_amount, parse_zone_id
 from tripmart.operators.relational import duplicate_keys, join_small
 from tripmart.operators.validity import outcome_names
 from tripmart.plans.facts import with_outcome
@@ -407,3 +407,29 @@ def refund_and_void_report(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.round(F.sum(F.col("totalAmount").cast("decimal(38,18)")), 2).cast("double").alias("total_amount"),
     )
+
+
+# Parts of a fare; the last two exist in the newer file layout only.
+FARE_COMPONENTS = [
+    "fareAmount", "extra", "mtaTax", "improvementSurcharge", "tipAmount", "tollsAmount", "ehailFee",
+    "congestionSurcharge", "cbdCongestionFee",
+]
+
+
+def fare_component_audit(evolved: DataFrame) -> DataFrame:
+    """Per pickup month and vendor, raw trips whose total is above or below the sum of its parts.
+
+    `evolved` has the columns of both file layouts. Amounts are rounded to whole
+    cents first; a missing part counts as 0, a missing total has no difference.
+    """
+    cents = lambda c: F.round(c.cast("decimal(38,18)"), 2)
+    part = lambda name: parse_amount(name) if name == "improvementSurcharge" else F.col(name)
+    parts = functools.reduce(lambda a, b: a + b, (F.coalesce(cents(part(c)), F.lit(0)) for c in FARE_COMPONENTS))
+    rows = evolved.select(F.date_format(PICKUP, "yyyy-MM").alias("pickup_month"), "vendorID", (cents(F.col("totalAmount")) - parts).alias("difference"))
+    return rows.groupBy("pickup_month", "vendorID").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("difference").isNull()).alias("no_total_rows"),
+        F.count_if(F.col("difference") > 0).alias("above_rows"),
+        F.count_if(F.col("difference") < 0).alias("below_rows"),
+        F.coalesce(F.sum("difference"), F.lit(0)).cast("double").alias("difference_sum"),
+    )

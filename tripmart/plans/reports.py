@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import day_name, is_holiday, is_weekend, time_period, year_month
 from tripmart.functions.parsing import parse_amount
 from tripmart.operators.graph import weighted_pagerank
+from tripmart.operators.intervals import open_per_hour
 from tripmart.operators.relational import join_small, sort_by_count
 from tripmart.operators.sessions import event_gaps, sessionize
 
@@ -151,6 +152,12 @@ def hourly_zone_demand(trips: DataFrame) -> DataFrame:
     )
 
 
+def trips_in_progress(trips: DataFrame) -> DataFrame:
+    """Most trips under way at once and their average number, for every hour with a trip under way."""
+    hours = open_per_hour(trips, "pickup_datetime", "dropoff_datetime")
+    return hours.select("hour_start", F.col("peak").alias("peak_trips"), F.col("average").alias("avg_trips"))
+
+
 def weekday_hour_heatmap(trips: DataFrame) -> DataFrame:
     return trips.groupBy(
         F.dayofweek("pickup_datetime").alias("dayofweek"),

@@ -5,7 +5,6 @@ from tripmart.sources.landing import (
     file_columns,
     map_columns,
     read_landing,
-    read_trip_tables,
     trip_tables,
 )
 from tripmart.sources.tables import Lakehouse, describe_schema, workspace
@@ -13,6 +12,6 @@ from tripmart.sources.zones import read_zone_csv, zone_lookup
 
 __all__ = [
     "bronze_from_tables", "file_columns", "map_columns", "read_landing",
-    "read_trip_tables", "trip_tables", "Lakehouse", "describe_schema", "workspace",
+    "trip_tables", "Lakehouse", "describe_schema", "workspace",
     "read_zone_csv", "zone_lookup",
 ]

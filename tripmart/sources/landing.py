@@ -49,18 +49,6 @@ def map_columns(
     return df.select(*exprs, *[F.col(k) for k in keep])
 
 
-def read_trip_tables(
-    spark: SparkSession, source_dir: str, keep_source: bool = False
-) -> DataFrame:
-    """All raw rows of both layouts mapped to the 23 bronze columns.
-
-    Repeated rows stay; nothing is filtered. With keep_source the file name column
-    is kept as the 24th column.
-    """
-    keep = [SOURCE_FILE] if keep_source else []
-    return bronze_from_tables(trip_tables(spark, source_dir), keep=keep)
-
-
 def bronze_from_tables(
     tables: Iterable[DataFrame], files: DataFrame | None = None, keep: Iterable[str] = ()
 ) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every write goes to a fresh version folder of the table and then re-points the
 catalog entry at it. Readers of the previous version are never disturbed, a job
-may rewrite a table it is reading, and nothing is deleted: a replaced version
-simply stops being the current one.
+may rewrite a table it is reading. A replaced version stops being the current one
+and stays until remove_replaced() is called.
 """
 
 from __future__ import annotations
@@ -42,7 +42,20 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _new_version() -> str:
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a glob pattern, on any file system Spark can reach."""
+    fs, path = _jvm_fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(path) or []]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or leave the one that is there."""
+    fs, target = _jvm_fs(spark, path)
+    fs.create(target, True).close()
+
+
+def new_version() -> str:
+    """Name of a new folder; names sort by the time they were made."""
     return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -59,6 +72,7 @@ class Lakehouse:
     fmt: str = "parquet"
     layers: dict[str, str] = field(default_factory=lambda: {"bronze": "bronze", "silver": "silver"})
     metrics: dict[str, dict] = field(default_factory=dict)
+    written: dict[str, list[str]] = field(default_factory=dict)
 
     def database(self, layer: str) -> str:
         return self.layers.get(layer, layer)
@@ -84,19 +98,32 @@ class Lakehouse:
         Rows written are counted during the write with an Observation, so no
         second pass over the data is needed.
         """
-        location = f"{self.table_root(layer, table)}/{_new_version()}"
+        location = f"{self.table_root(layer, table)}/{new_version()}"
         obs = Observation(f"{layer}.{table}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows_written"))
         writer = observed.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
+        self.written.setdefault(self.table_root(layer, table), []).append(location)
         self.metrics[f"{layer}.{table}"] = dict(obs.get)
         log.info("wrote %s.%s: %s", layer, table, obs.get)
         if register:
             self.register(layer, table, location)
         return self.read(layer, table, location)
 
+    def remove_replaced(self) -> list[str]:
+        """Delete the versions that this object wrote and has replaced since; return their folders.
+
+        Call it when nothing reads them any more. Versions of other runs stay.
+        """
+        replaced = [v for versions in self.written.values() for v in versions[:-1]]
+        for location in replaced:
+            fs, path = _jvm_fs(self.spark, location)
+            fs.delete(path, True)
+        self.written = {root: versions[-1:] for root, versions in self.written.items()}
+        return replaced
+
     def register(self, layer: str, table: str, location: str | None = None) -> None:
         """Expose stored files under the layer's qualified name, replacing any earlier entry."""
         location = location or self.current_location(layer, table)
@@ -133,6 +160,10 @@ class Lakehouse:
                 return loc
         raise FileNotFoundError(f"no complete version of {layer}.{table}")
 
+    def has(self, layer: str, table: str) -> bool:
+        """Whether a complete version of the table is stored."""
+        return bool(list_paths(self.spark, f"{self.table_root(layer, table)}/v*/_SUCCESS"))
+
     def read(self, layer: str, table: str, location: str | None = None) -> DataFrame:
         return self.spark.read.format(self.fmt).load(location or self.current_location(layer, table))
 
@@ -158,7 +189,7 @@ def workspace(spark: SparkSession, name: str | None = None) -> Lakehouse:
     """
     tag = name or uuid.uuid4().hex[:10]
     root = f"{shared_root(spark)}/tripmart/{tag}"
-    return Lakehouse(spark, root, layers={"bronze": f"bronze_{tag}", "silver": f"silver_{tag}"})
+    return Lakehouse(spark, root, layers={layer: f"{layer}_{tag}" for layer in ("bronze", "silver", "gold")})
 
 
 def describe_schema(df: DataFrame) -> DataFrame:
