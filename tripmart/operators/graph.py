@@ -32,7 +32,8 @@ def weighted_pagerank(
 
     s(v) = (1-d)/N + d * (sum over u with out-edges of s(u) w(u,v)/W(u)
                           + sum over u without out-edges of s(u)/N)
-    Iterates until the L1 change between checkpoints is below tol.
+    Iterates until the L1 change between checkpoints is below tol; raises when
+    max_iter iterations don't get there. No edges give no nodes.
     """
     e = edges.groupBy(src, dst).agg(F.sum(weight).alias("__w"))
     out_w = e.groupBy(src).agg(F.sum("__w").alias("__wout"))
@@ -49,6 +50,8 @@ def weighted_pagerank(
         "node", F.coalesce("__o", F.lit(False)).alias("has_out")
     )
     n = has_out.count()
+    if not n:
+        return has_out.select("node", F.lit(0.0).alias("score"))
     # Start from the teleport share plus the share of all trip weight flowing
     # into each node: usually close to the fixed point, so fewer iterations.
     inflow = e.groupBy(F.col(dst).alias("node")).agg(F.sum("__w").alias("__in"))
@@ -84,7 +87,7 @@ def weighted_pagerank(
             # Change of the last step, a bound on the distance to the fixed point.
             delta = new.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0]
             scores = new.drop("__old")
-            if delta is None or delta < tol:
+            if delta < tol:
                 log.info("pagerank converged after %d iterations (L1 change %.3g)", i, delta)
                 return scores.select("node", "score")
         else:
