@@ -8,6 +8,7 @@ import itertools
 import uuid
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import embeddings, sharding, warc
@@ -44,9 +45,11 @@ def test_archive_returns_the_records_written(spark):
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     records = warc.page_records(frame)
     path = f"{shared_root(spark)}/archive-{uuid.uuid4().hex}"
-    warc.write_archive(records, path)
-    whole = lambda df: sorted(bytes(r[0]) for r in df.select(warc.record_bytes(F.col("header"), F.col("payload"))).collect())
-    assert whole(records) == whole(warc.read_archive(spark, path))
+    warc.write_archive(records, warc.payloads(frame), path)
+    bodies = {hashlib.sha256((h or "").encode()).hexdigest(): (h or "").encode() for _, _, h in pages}
+    written = sorted(bytes(r.header) + bodies.get(r.digest, b"") + b"\r\n\r\n" for r in records.collect())
+    read = warc.read_archive(spark, path).select(warc.record_bytes(F.col("header"), F.col("payload")))
+    assert written == sorted(bytes(r[0]) for r in read.collect()) and len(written) == len(pages)
     assert spark.read.parquet(f"{path}/payloads").count() == 2
     got = {r.page_id: r for r in warc.page_index(warc.read_archive(spark, path)).collect()}
     last = {h or "": i for i, _, h in pages}
@@ -56,6 +59,18 @@ def test_archive_returns_the_records_written(spark):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         want = ("response", None) if first == i else ("revisit", first)
         assert (got[i].payload_bytes, got[i].payload_digest, got[i].record_type, got[i].refers_to) == (len(data), digest, *want)
+        assert got[i].stored_bytes == (len(data) if first == i else 0)
+
+
+def test_damaged_archive_is_an_error(spark):
+    frame = spark.createDataFrame([(1, "u", "one"), (2, "u", "two")], "page_id long, url string, html string")
+    path = f"{shared_root(spark)}/archive-{uuid.uuid4().hex}"
+    bodies = warc.payloads(frame)
+    warc.write_archive(warc.page_records(frame), bodies.where("page_id = 1"), f"{path}-missing")
+    warc.write_archive(warc.page_records(frame), bodies.withColumn("payload", F.lit(b"other")), f"{path}-damaged")
+    for what in ("missing", "damaged"):
+        with pytest.raises(Exception, match=f"{what} payload"):
+            warc.read_archive(spark, f"{path}-{what}").collect()
 
 
 def test_hilbert_curve_visits_neighbours():

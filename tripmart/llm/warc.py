@@ -25,58 +25,63 @@ def sha1_base32(data: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.substring(F.lit(_BASE32), letter(i) + 1, F.lit(1))), "")
 
 
+def payloads(pages: DataFrame) -> DataFrame:
+    """`pages` with payload, size and digest, the hex SHA-256 of the payload; a null html is an empty payload."""
+    body = pages.withColumn("payload", F.coalesce("html", F.lit("")).cast("binary"))
+    return body.withColumns({"size": F.octet_length("payload"), "digest": F.sha2("payload", 256)})
+
+
 def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """(page_id, header, payload): a WARC record for every page.
+    """(header, digest): a WARC record for every page, with the digest of its payload, if it has one.
 
     Of pages with equal payloads of `least_bytes` or more, the one with the
     largest page_id is a response; the others are revisits that refer to it and
-    have no payload. Smaller payloads are always responses. A null html is an
-    empty payload and a null url an empty target. Rows that share a page_id are
-    told apart only by their payloads.
+    have no payload. Smaller payloads are always responses. A null url is an empty
+    target. Rows that share a page_id are told apart only by their payloads.
+
+    Headers need digests and sizes alone, so payloads are never shuffled here.
     """
-    some = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    body = some.select("*", F.octet_length("payload").alias("size"), F.unhex(F.sha2("payload", 256)).alias("digest"))
+    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url")
+    body = payloads(pages).select("page_id", url, "size", "digest", sha1_base32(F.col("payload")).alias("sha1"))
     first = body.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("original"))
     keyed = body.join(first, "digest", "left")
-    again = F.col("original") != F.col("page_id")
+    again = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
     record_id = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("page_id"))),
         F.lit(f"WARC-Date: {_DATE}"),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1_base32(F.col("payload"))),
+        F.concat(F.lit("WARC-Target-URI: "), "url"),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "sha1"),
         F.concat(F.lit("X-Payload-Length: "), F.col("size").cast("string")),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("original")))),
         F.concat(F.lit("Content-Length: "), F.when(again, "0").otherwise(F.col("size").cast("string"))),
         F.lit("\r\n"),
     ]
-    header = F.concat_ws("\r\n", *lines).cast("binary")
-    return keyed.select("page_id", header.alias("header"), F.when(again, F.lit(b"")).otherwise(F.col("payload")).alias("payload"))
+    return keyed.select(F.concat_ws("\r\n", *lines).cast("binary").alias("header"), F.when(~again & (F.col("size") > 0), F.col("digest")).alias("digest"))
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Store records (header, payload) at a new path, each distinct payload once.
+def write_archive(records: DataFrame, bodies: DataFrame, path: str) -> None:
+    """Store records (header, digest) and bodies (digest, payload) at a new path, each distinct payload once.
 
-    Payloads are compared by SHA-256 and length. An empty or null payload is not
-    stored.
+    Repeats are dropped before the shuffle, so a payload that very many pages
+    share is no hot key. Empty payloads are not stored.
     """
-    keyed = records.select("header", "payload", F.when(F.octet_length("payload") > 0, F.sha2("payload", 256)).alias("digest"))
-    keyed.select("header", "digest").write.parquet(f"{path}/records")
-    keyed.where("digest is not null").select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    records.select("header", "digest").write.parquet(f"{path}/records")
+    bodies.where(F.octet_length("payload") > 0).select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """(header, payload) of every stored record; a payload that fails its digest is an error."""
+    """(header, payload) of every stored record; a payload that is missing or fails its digest is an error."""
     records = spark.read.schema("header binary, digest string").parquet(f"{path}/records")
-    payloads = spark.read.schema("digest string, payload binary").parquet(f"{path}/payloads")
-    sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary"))
-    found = records.join(payloads.select("digest", sound.alias("payload")), "digest", "left")
-    missing = F.col("digest").isNotNull() & F.col("payload").isNull()
-    payload = F.when(missing, F.raise_error(F.concat(F.lit("missing payload "), F.col("digest"))).cast("binary")).otherwise(F.coalesce("payload", F.lit(b"")))
-    return found.select("header", payload.alias("payload"))
+    stored = spark.read.schema("digest string, payload binary").parquet(f"{path}/payloads")
+    fault = lambda what: F.raise_error(F.concat(F.lit(f"{what} payload "), F.col("digest"))).cast("binary")
+    sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(fault("damaged"))
+    whole = records.where("digest is not null").join(stored.select("digest", sound.alias("payload")), "digest", "left")
+    found = whole.select("header", F.when(F.col("payload").isNull(), fault("missing")).otherwise(F.col("payload")).alias("payload"))
+    return found.union(records.where("digest is null").select("header", F.lit(b"").alias("payload")))
 
 
 def record_bytes(header: Column, payload: Column) -> Column:
@@ -107,5 +112,5 @@ def page_index(records: DataFrame) -> DataFrame:
 def archive_pages(pages: DataFrame, root: str) -> DataFrame:
     """Write every page to a new archive under `root` and read the archive back."""
     path = f"{root}/warc-{uuid.uuid4().hex}"
-    write_archive(page_records(pages), path)
+    write_archive(page_records(pages), payloads(pages), path)
     return page_index(read_archive(pages.sparkSession, path))
