@@ -92,3 +92,17 @@ def test_shards_are_even_and_narrow(spark):
     few = sharding.hilbert_shards(frame.limit(3), ["source", "size"], ["doc_id"]).toPandas()
     assert sorted(few.shard) == [0, 1, 2]
     assert sharding.hilbert_shards(frame.limit(0), ["source", "size"], ["doc_id"]).count() == 0
+
+
+def test_filters_skip_shard_files(spark):
+    """A filter on source or size leaves out most shards, also when all sources begin alike."""
+    rows = [(i, f"https://crawl.example/archive/{i * 7 % 16:02d}", float(i * 31 % 1000)) for i in range(1600)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, size double")
+    path = f"{shared_root(spark)}/shards-{uuid.uuid4().hex}"
+    sharding.write_shards(sharding.hilbert_shards(frame, ["source", "size"], ["doc_id"], shards=16), path)
+    stored = spark.read.parquet(path).toPandas()
+    assert len(stored) == 1600 and sorted(stored["doc_id"]) == list(range(1600))
+    spans = stored.groupby("shard").agg(first=("source", "min"), last=("source", "max"), least=("size", "min"), most=("size", "max"))
+    reads = lambda low, high, value: ((spans[low] <= value) & (value <= spans[high])).sum()
+    assert max(reads("first", "last", s) for s in stored["source"].unique()) <= 8
+    assert max(reads("least", "most", v) for v in (10.0, 400.0, 900.0)) <= 8

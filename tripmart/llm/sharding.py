@@ -39,20 +39,28 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def as_number(column: Column, kind: str) -> Column:
-    """A number that orders as the column does; a string counts by its first 7 bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
-    return column.cast("double")
+def text_cuts(docs: DataFrame, column: str, parts: int) -> list[str]:
+    """Texts that cut the rows, in order of a string column, into `parts` runs of equal size.
+
+    Only this column is sorted, and only the texts at the cuts reach the driver.
+    """
+    ranked = assign_gap_free_id(docs.select(column).where(F.col(column).isNotNull()), [column], id_col="place", tie_breakers=[])
+    total = ranked.count()
+    places = [-(-total * i // parts) for i in range(1, parts)]
+    return [r[0] for r in ranked.where(F.col("place").isin(places)).select(column).collect()]
 
 
 def quantised(docs: DataFrame, columns: list[str], bits: int) -> list[Column]:
-    """Each column's quantile, 0 to 2**bits - 1; a null counts as 0."""
-    kinds = dict(docs.dtypes)
-    numbers = [as_number(F.col(c), kinds[c]) for c in columns]
+    """Each column's quantile, 0 to 2**bits - 1; strings count by their whole text, and a null as 0."""
+    texts = {c for c, kind in docs.dtypes if kind == "string"}
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = docs.agg(*(F.percentile_approx(n, shares).alias(f"c{i}") for i, n in enumerate(numbers))).first()
-    return [F.coalesce(sum((n > cut).cast("int") for cut in sorted(set(at or []))) if at else F.lit(0), F.lit(0)) for n, at in zip(numbers, cuts, strict=True)]
+    numbers = [c for c in columns if c not in texts]
+    cuts = {c: text_cuts(docs, c, 2**bits) for c in columns if c in texts}
+    if numbers:
+        found = docs.agg(*(F.percentile_approx(F.col(c).cast("double"), shares).alias(f"c{i}") for i, c in enumerate(numbers))).first()
+        cuts |= {c: at or [] for c, at in zip(numbers, found, strict=True)}
+    above = lambda c: sum((F.col(c) > cut).cast("int") for cut in sorted(set(cuts[c])))
+    return [F.coalesce(above(c), F.lit(0)) if cuts[c] else F.lit(0) for c in columns]
 
 
 def hilbert_shards(docs: DataFrame, columns: list[str], tie: list[str], shards: int = 24, bits: int = 4) -> DataFrame:
