@@ -19,6 +19,7 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(5, 5), (None, 3), (60, 1)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {i: 100 for i in range(100, 141)} | {i: 7 for i in range(7, 60)} | {60: 1, 1: 1}
+    assert dict(connected_components(spark.createDataFrame(edges, "a long, b long"), hot_edges=1).collect()) == got
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
@@ -26,9 +27,12 @@ def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
     x = np.concatenate([base, base[:20] + rng.normal(size=(20, 16)) * 0.1, base[:5], base[:1].repeat(40, 0)])
+    # Cosines hold for vectors of any length, also when their squares are too small for a double.
+    x[::7] *= 1e-200
     rows = [(i, [float(v) for v in row], i % 2) for i, row in enumerate(x)]
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [None] * 16, 1), (904, rows[0][1], None), (905, [1.0], 1), (906, [], 1)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
+    x[::7] *= 1e200
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     same = np.arange(len(x)) % 2
     links = (unit @ unit.T >= 0.93) & (same[:, None] == same) & ~np.eye(len(x), dtype=bool)

@@ -146,7 +146,11 @@ def test_toxicity_learns_from_labels(spark, docs, none):
     rows = [(i, prose(i, 80) + (" you grumblewort" * 3 if i % 3 == 0 else "")) for i in range(400)]
     some = spark.createDataFrame(rows, "doc_id long, text string")
     labels = some.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
-    got = toxicity.score_toxicity(some, labels).where("held_out").collect()
+    names = ["prediction", "features", "probability", "log_words", "row", "a.b"]
+    scored = toxicity.score_toxicity(some.select("*", *(F.lit(n).alias(n) for n in names)), labels).where("held_out")
+    assert scored.columns == ["doc_id", "text", *names, "held_out", "toxicity"]
+    got = scored.collect()
+    assert all(list(r[2:8]) == names for r in got)
     assert len(got) > 40 and all((r.toxicity >= 0.5) == (r.doc_id % 3 == 0) for r in got)
     assert {r.toxicity for r in toxicity.score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
     assert toxicity.score_toxicity(none, labels).count() == 0

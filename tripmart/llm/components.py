@@ -21,33 +21,46 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+#: A node with more edges than this, and than one in 100,000 of all, gets its centre by broadcast.
+HOT_EDGES = 10_000
+
+
+def with_centre(edges: DataFrame, centres: DataFrame, hot: int) -> DataFrame:
+    """(v, m): every edge (u, v) with the centre m of its node u, from `centres` (u, m, n edges).
+
+    The few nodes of more than `hot` edges are broadcast, so that their edges stay
+    where they are; all others meet their centre in a shuffle.
+    """
+    large = F.broadcast(centres.where(F.col("n") > hot).select("u", "m"))
+    near = edges.join(large, "u", "left")
+    rest = near.where("m is null").drop("m").join(centres.where(F.col("n") <= hot).select("u", "m"), "u")
+    return near.where("m is not null").select("v", "m").union(rest.select("v", "m"))
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100, hot_edges: int = HOT_EDGES) -> DataFrame:
     """(node, component) for every node of `edges` (columns a, b: bigint).
 
     The component is its smallest node. Alternates two steps until the edges
     stop changing: large-star links every node's larger neighbours to the
     smallest node around it, small-star does so for its smaller neighbours.
-    Both are aggregates and equi-joins, so no component ever meets in one task.
-    Edges with a null end or two equal ends are ignored; an empty table gives an
-    empty result.
+    Edges of one node never all meet in one task, however many it has; at most
+    100,000 nodes are broadcast. Edges with a null end or two equal ends are
+    ignored; an empty table gives an empty result.
     """
-    links = (
-        edges.where("a <> b")
-        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        .distinct()
-        .checkpoint()
-    )
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    links = stage(pairs.distinct(), "edges")
     seen = None
     for _ in range(max_rounds):
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = small.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("v").cast("decimal(38,0)"))).first()
         if now == seen:
             roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
         seen = now
+        hot = max(hot_edges, 2 * now[0] // 100_000)
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"), F.count("*").alias("n"))
+        large = stage(with_centre(both.where("v > u"), least, hot).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large-star")
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = with_centre(large, least, hot).where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stage(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "small-star")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

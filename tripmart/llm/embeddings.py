@@ -19,7 +19,9 @@ from tripmart.llm.minhash import spanning_links
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
+    """Vectors scaled to length 1, as a matrix; the largest component first becomes 1, so that no square is lost."""
     x = np.array(vectors.tolist(), np.float64)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -152,7 +154,7 @@ def similar_vectors(
     index = None
     if len(some):
         width = some.map(len).mode()[0]
-        size = int(np.clip((classes.count() / 2000) ** 0.5, 2, 64))
+        size = int(np.clip((classes.count() / 2000) ** 0.5, 2, max(2, len(some) ** 0.7)))
         index = MultiIndex(unit(some[some.map(len) == width]), size, cosine, recall)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:

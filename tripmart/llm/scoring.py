@@ -46,6 +46,9 @@ def score_documents(
     Words are as written, A-Z folded. A null text or one without words has no
     words, log_score 0 and a null mean. Rows with equal ids are scored each on
     its own.
+
+    Word runs travel as hashes with 20 bits more than it takes to number them all,
+    so about one in a million shares its count with another.
     """
     text = F.col(text_col).cast("string")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -53,11 +56,13 @@ def score_documents(
     segments = int(total * max(order - 1, 1) // (3 * chunk_bytes) + 1)
     deal = F.pmod(F.xxhash64(F.when(F.col(id_col).isNull(), text).otherwise(F.col(id_col).cast("string"))), F.lit(chunks)).cast("int")
     grouped = docs.select(deal.alias("chunk"), F.col(id_col).cast("long").alias("id"), text.alias("text")).groupBy("chunk")
-    edges = np.array([(s << 64) // segments for s in range(segments)], np.uint64)
+    all_words = docs.agg(F.sum(F.regexp_count(text, F.lit(r"[^ \t-\r]+")))).first()[0] or 1
+    bits = min(int(all_words * order).bit_length() + 20, 64)
+    edges = np.array([(s << bits) // segments for s in range(segments)], np.uint64)
 
     def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         at = whole_runs(words.rows, n)
-        return at, hash_runs(words.hashes, n)[at] if len(at) else words.hashes[:0]
+        return at, hash_runs(words.hashes, n)[at] >> np.uint64(64 - bits) if len(at) else words.hashes[:0]
 
     def count(key: tuple, chunk: pa.Table) -> pa.Table:
         words, rows = hash_words(chunk.column("text"), lower=True), []
@@ -105,7 +110,6 @@ def score_documents(
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         return pa.table([chunk.column("id"), pa.array(n_words, pa.int64()), pa.array(sums), mean, pa.array(np.bincount(row, short > 0, chunk.num_rows).astype(np.int64))], names=["id", "n_words", "log_score", "mean_log_score", "n_backoffs"])
 
-    all_words = docs.agg(F.sum(F.regexp_count(text, F.lit(r"[^ \t-\r]+")))).first()[0] or 1
     totals = grouped.applyInArrow(count, _COUNTS).groupBy("segment").applyInArrow(add_up, _COUNTS)
     scored = grouped.cogroup(totals.groupBy("chunk")).applyInArrow(score, "id long, n_words long, log_score double, mean_log_score double, n_backoffs long")
     return scored.withColumnRenamed("id", id_col)

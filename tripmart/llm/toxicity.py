@@ -95,20 +95,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     A null or empty text is scored like any other. If the labels lack one of the
     two classes, every score is the share of toxic labels, 0 without labels.
-    Columns named toxicity or held_out are replaced.
+    Columns named toxicity or held_out are replaced; any others stay as they are.
     """
-    docs = docs.drop("toxicity", "held_out", *FEATURES)
+    docs = docs.drop("toxicity", "held_out")
     known = stage(training_rows(docs, labels, id_col, text_col, most_training), "labelled")
     lexicon = learn_lexicon(known)
     rows = stage(dense_features(known, "text", lexicon).select((F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(3)) == 0).alias("back"), F.col("toxic").cast("double").alias("label"), *FEATURES), "features")
     to_vector = VectorAssembler(inputCols=FEATURES, outputCol="__features")
     ready = to_vector.transform(rows).withColumnRenamed("__features", "features")
     shares = ready.groupBy("back").agg(F.avg("label")).collect()
-    out = docs.withColumn("held_out", held_out(F.col(id_col)))
+    names = [F.col(f"row.`{c}`") for c in docs.columns]
+    # The row itself stays in one column, so that none of its names can meet those of the model.
+    out = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).cast("string").alias("text"), held_out(F.col(id_col)).alias("held_out"))
     if len(shares) < 2 or any(s in (0.0, 1.0) for _, s in shares):
-        return out.withColumn("toxicity", F.lit(float(rows.agg(F.avg("label")).first()[0] or 0.0)))
+        return out.select(*names, "held_out", F.lit(float(rows.agg(F.avg("label")).first()[0] or 0.0)).alias("toxicity"))
     trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(ready.where("not back").coalesce(4))
     raw = lambda df: df.withColumn("__raw", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction", "features")
     steps = IsotonicRegression(featuresCol="__raw").fit(raw(trees.transform(ready.where("back"))))
-    scored = raw(trees.transform(to_vector.transform(dense_features(out, text_col, lexicon)).withColumnRenamed("__features", "features")))
-    return steps.transform(scored).withColumn("toxicity", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction"))).drop("prediction", "__raw", *FEATURES)
+    scored = raw(trees.transform(to_vector.transform(dense_features(out, "text", lexicon)).withColumnRenamed("__features", "features")))
+    return steps.transform(scored).select(*names, "held_out", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("toxicity"))
