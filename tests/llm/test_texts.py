@@ -141,6 +141,39 @@ def test_quality_features_and_verdicts(spark, docs, none):
     assert quality.judge_quality(none).count() == 0
 
 
+def base_counts(text: str) -> tuple:
+    words = WORD.findall(text or "")
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    times = collections.Counter(windows)
+    covered = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(8)}
+    lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
+
+
+def test_quality_counts_match_brute_force(spark, docs):
+    lines = ["a b c d e f g h", "a b", "", " ", "x | y & 漢字 👍🏽", "a b c d e f g h i"]
+    mixed = [(400 + i, "\n".join(lines[(i * k) % 6] for k in range(i))) for i in range(40)]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(mixed, "doc_id long, text string"))
+    got = quality.judge_quality(rows).collect()
+    texts = dict(ROWS) | dict(mixed)
+    for r in got:
+        n, *_, repeats = want = base_counts(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (n < 20 or 100 * repeats > 30 * n)
+    assert len(got) == len(texts)
+
+
+def test_one_doubt_does_not_condemn_a_text(spark):
+    # Made-up prose, junk and program code; the code has more signs than prose, the headline more capitals.
+    fine = [(i, prose(i, 60)) for i in range(300)]
+    junk = [(1000 + i, " ".join(w + "###" for w in prose(i, 60).split())) for i in range(30)]
+    code = (2000, " ".join(w + (" $x" if i % 6 == 0 else "") for i, w in enumerate(prose(7, 60).split())))
+    headline = (2001, " ".join(w.upper() if i % 2 else w for i, w in enumerate(prose(8, 60).split())))
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame([*fine, *junk, code, headline], "doc_id long, text string")).collect()}
+    assert (got[2000].vote_symbols, got[2001].vote_capitals) == (-1, -1)
+    assert {i for i, r in got.items() if not r.kept} == {i for i, _ in junk}
+
+
 def test_toxicity_learns_from_labels(spark, docs, none):
     # Insults and prose are made up for this test.
     rows = [(i, prose(i, 80) + (" you grumblewort" * 3 if i % 3 == 0 else "")) for i in range(400)]

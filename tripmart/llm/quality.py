@@ -78,47 +78,66 @@ def text_features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+#: How often a rule doubts good and bad documents, as guessed before any is seen,
+#: and the number of documents that guess counts for.
+DOUBTS_GOOD, DOUBTS_BAD, GUESS_WEIGHT = 0.02, 0.1, 100
+
+
 def votes() -> dict[str, Column]:
-    """Rule votes: 1 good, -1 bad, 0 abstains."""
+    """Rule votes: 1 good, 0 abstains, -1 doubtful, -2 bad.
+
+    Code, tables or headlines may be doubtful to a rule. What it calls bad lies far
+    outside anything people write to be read.
+    """
     share = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
-    vote = lambda bad, good: F.when(bad, -1).when(good, 1).otherwise(0)
+    vote = lambda bad, doubtful, good: F.when(bad, -2).when(doubtful, -1).when(good, 1).otherwise(0)
+    never = F.lit(False)
+    symbols, lines, capitals = share("n_symbols", "n_words"), share("n_dup_lines", "n_lines"), share("n_capitals", "n_letters")
+    letters, shouts, words = share("n_letters", "word_chars"), share("n_shouts", "n_words"), share("n_distinct_words", "n_words")
     length = share("word_chars", "n_words")
     return {
-        "symbols": vote(share("n_symbols", "n_words") > 0.1, F.col("n_symbols") == 0),
-        "repeats": vote(F.lit(False), F.col("n_repeat_words") == 0),
-        "lines": vote(share("n_dup_lines", "n_lines") > 0.5, F.lit(False)),
-        "capitals": vote(share("n_capitals", "n_letters") > 0.4, share("n_capitals", "n_letters") < 0.15),
-        "letters": vote(share("n_letters", "word_chars") < 0.6, share("n_letters", "word_chars") > 0.85),
-        "shouting": vote(share("n_shouts", "n_words") > 0.3, F.lit(False)),
-        "vocabulary": vote(share("n_distinct_words", "n_words") < 0.15, share("n_distinct_words", "n_words") > 0.4),
-        "word_length": vote((length < 2.5) | (length > 15), length.between(3.5, 7)),
+        "symbols": vote(symbols > 0.3, symbols > 0.1, symbols == 0),
+        "repeats": vote(never, never, F.col("n_repeat_words") == 0),
+        "lines": vote(lines > 0.8, lines > 0.5, never),
+        "capitals": vote(capitals > 0.6, capitals > 0.4, capitals < 0.15),
+        "letters": vote(letters < 0.3, letters < 0.6, letters > 0.85),
+        "shouting": vote(shouts > 0.8, shouts > 0.3, never),
+        "vocabulary": vote(words < 0.1, words < 0.15, words > 0.4),
+        "word_length": vote((length < 1.5) | (length > 30), (length < 2.5) | (length > 15), length.between(3.5, 7)),
     }
 
 
-def estimate_rates(patterns: DataFrame, rules: list[str], false_alarms: float = 0.001, rounds: int = 25) -> Column:
+def estimate_rates(patterns: DataFrame, rules: list[str], false_alarms: float = 0.0001, rounds: int = 25) -> Column:
     """Expectation-maximisation over (votes..., n); returns the probability of good as a column.
 
-    A round starts from each pattern's probability and ends with new vote rates,
-    each counted one half more often than seen; rounds end early once the number
-    of good documents settles. It starts from the guess that a
-    document with a bad vote is bad. Rules are written to accuse hardly any good
-    document, so that rate is held to at most `false_alarms`; left free, the two
-    groups found may be any two kinds of text.
+    A round starts from each pattern's probability and ends with new rates: how
+    often each rule casts each vote on good and on bad documents. Rounds end early
+    once the number of good documents settles. It starts from the guess that a
+    document some rule calls bad is bad, and that rate is held to at most
+    `false_alarms` for good ones; left free, the two groups found may be any two
+    kinds of text. How much a doubt weighs is learned, from a guess that it says
+    little, so one doubt among good votes does not condemn a document.
     """
-    good = F.when(F.least(*rules, F.lit(0)) < 0, 0.1).otherwise(0.9)
+    good = F.when(F.least(*rules, F.lit(0)) < -1, 0.1).otherwise(0.9)
     before = math.inf
     for _ in range(rounds):
         cast = F.explode(F.array(F.struct(F.lit("").alias("rule"), F.lit(1).alias("vote")), *(F.struct(F.lit(r).alias("rule"), F.col(r).alias("vote")) for r in rules)))
         seen = patterns.select("n", good.alias("g"), cast.alias("v")).groupBy("v.rule", "v.vote")
         sums = seen.agg(F.sum(F.col("n") * F.col("g")), F.sum(F.col("n") * (1 - F.col("g")))).collect()
-        got = {(rule, vote): (up + 0.5, down + 0.5) for rule, vote, up, down in sums}
-        now, bad = got.get(("", 1), (0.5, 0.5))
+        got = {(rule, vote): (on_good, on_bad) for rule, vote, on_good, on_bad in sums}
+        now, bad = (x + 0.5 for x in got.get(("", 1), (0.0, 0.0)))
         odds = F.lit(math.log(now / bad))
         for r in rules:
-            (up_good, up_bad), (down_good, down_bad) = (got.get((r, v), (0.5, 0.5)) for v in (1, -1))
-            accused = min(down_good / (up_good + down_good), false_alarms), down_bad / (up_bad + down_bad)
-            up, down = math.log((1 - accused[0]) / (1 - accused[1])), math.log(accused[0] / accused[1])
-            odds = odds + F.when(F.col(r) == 1, up).when(F.col(r) == -1, down).otherwise(0.0)
+            weight = F.lit(0.0)
+            for v in (1, -1, -2):
+                on_good, on_bad = got.get((r, v), (0.0, 0.0))
+                if v == -1:
+                    rates = (on_good + GUESS_WEIGHT * DOUBTS_GOOD) / (now + GUESS_WEIGHT), (on_bad + GUESS_WEIGHT * DOUBTS_BAD) / (bad + GUESS_WEIGHT)
+                else:
+                    rates = (on_good + 0.5) / (now + 1), (on_bad + 0.5) / (bad + 1)
+                likely = min(rates[0], false_alarms) if v == -2 else rates[0]
+                weight = F.when(F.col(r) == v, math.log(likely / rates[1])).otherwise(weight)
+            odds = odds + weight
         good = 1 / (1 + F.exp(-odds))
         if abs(now - before) <= 1e-3 * now:
             break
