@@ -1,17 +1,20 @@
 """A content-addressed archive of WARC records.
 
 An archive is two Parquet tables. `payloads` has every distinct payload once,
-under its SHA-256. `records` has each record's exact header block and the digest
+compressed by itself as in WARC files, under its SHA-256. `records` has each record's exact header block and the digest
 of its payload, or none for a revisit. Joining them gives the original records,
 byte for byte.
 """
 
 from __future__ import annotations
 
+import gzip
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _DATE = "2024-01-01T00:00:00Z"
@@ -63,14 +66,24 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return keyed.select(F.concat_ws("\r\n", *lines).cast("binary").alias("header"), F.when(~again & (F.col("size") > 0), F.col("digest")).alias("digest"))
 
 
+@F.pandas_udf(BinaryType())
+def zipped(data: pd.Series) -> pd.Series:
+    return data.map(lambda b: gzip.compress(b, 6, mtime=0))
+
+
+@F.pandas_udf(BinaryType())
+def unzipped(data: pd.Series) -> pd.Series:
+    return data.map(gzip.decompress, na_action="ignore")
+
+
 def write_archive(records: DataFrame, bodies: DataFrame, path: str) -> None:
     """Store records (header, digest) and bodies (digest, payload) at a new path, each distinct payload once.
 
-    Repeats are dropped before the shuffle, so a payload that very many pages
-    share is no hot key. Empty payloads are not stored.
+    Payloads are compressed and their repeats dropped before the shuffle, so one
+    that very many pages share is no hot key. Empty payloads are not stored.
     """
     records.select("header", "digest").write.parquet(f"{path}/records")
-    bodies.where(F.octet_length("payload") > 0).select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    bodies.where(F.octet_length("payload") > 0).select("digest", zipped("payload").alias("payload")).dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -78,9 +91,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     records = spark.read.schema("header binary, digest string").parquet(f"{path}/records")
     stored = spark.read.schema("digest string, payload binary").parquet(f"{path}/payloads")
     fault = lambda what: F.raise_error(F.concat(F.lit(f"{what} payload "), F.col("digest"))).cast("binary")
-    sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(fault("damaged"))
-    whole = records.where("digest is not null").join(stored.select("digest", sound.alias("payload")), "digest", "left")
-    found = whole.select("header", F.when(F.col("payload").isNull(), fault("missing")).otherwise(F.col("payload")).alias("payload"))
+    whole = records.where("digest is not null").join(stored, "digest", "left").withColumn("payload", unzipped("payload"))
+    sound = F.when(F.col("payload").isNull(), fault("missing")).when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(fault("damaged"))
+    found = whole.select("header", sound.alias("payload"))
     return found.union(records.where("digest is null").select("header", F.lit(b"").alias("payload")))
 
 
