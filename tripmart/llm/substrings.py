@@ -52,7 +52,7 @@ def _ordered(chunk: pa.Table, id_col: str, text_col: str) -> tuple[pa.Table, Wor
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, respace: bool = True, chunk_bytes: int = 8 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, respace: bool = True, chunk_bytes: int = 4 << 20
 ) -> DataFrame:
     """`docs` without the words of repeated windows, plus n_words and n_removed.
 
