@@ -1,0 +1,81 @@
+"""Spells that late trips change: the same result for any split into files, also after a stop."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pytest
+
+from tests.rows import ZONES, bronze_df, trip, zones_df
+from tripmart.plans import dimensions
+from tripmart.streaming import jobs as streams
+
+START = dt.datetime(2024, 3, 5, 8)
+
+
+def at(minutes, **changes):
+    return trip(pickup=START + dt.timedelta(minutes=minutes), **changes)
+
+
+@pytest.fixture
+def folder():
+    return tempfile.mkdtemp(prefix="spells-")
+
+
+def land(spark, folder, name, trips):
+    bronze_df(spark, trips).coalesce(1).write.parquet(f"{folder}/staged/{name}")
+    month = f"{folder}/landing/green/puYear=2024/puMonth=3"
+    os.makedirs(month, exist_ok=True)
+    part = next(f for f in os.listdir(f"{folder}/staged/{name}") if f.endswith(".parquet"))
+    os.rename(f"{folder}/staged/{name}/{part}", f"{month}/{name}.parquet")
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def minute(m):
+    return START + dt.timedelta(minutes=m)
+
+
+def test_late_trip_joins_two_sessions(spark, folder):
+    zones = dimensions.zone_keys(zones_df(spark, ZONES))
+    run = lambda: rows_of(streams.zone_sessions(spark, f"{folder}/landing", zones, f"{folder}/out", f"{folder}/ckpt"))
+    land(spark, folder, "a", [at(0), at(60), at(60, puLocationId="2"), at(5, puLocationId="n/a")])
+    assert [r[:4] for r in run()] == [(1, minute(0), minute(0), 1), (1, minute(60), minute(60), 1), (2, minute(60), minute(60), 1)]
+    land(spark, folder, "b", [at(30), at(30, tripDistance=0.0), at(91, puLocationId="2")])
+    want = [(1, minute(0), minute(60), 3, 39.9), (2, minute(60), minute(60), 1, 13.3), (2, minute(91), minute(91), 1, 13.3)]
+    assert run() == want and run() == want
+
+
+def test_late_trip_splits_an_outage(spark, folder):
+    run = lambda: rows_of(streams.vendor_outages(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt"))
+    hours = lambda h, **changes: at(60 * h, **changes)
+    land(spark, folder, "a", [hours(0), hours(20), hours(26), hours(0, vendorID=2), hours(3, vendorID=None), hours(3, vendorID=None), hours(20, vendorID=2)])
+    assert run() == [(1, minute(0), minute(1200), 2), (2, minute(0), minute(1200), 2)]
+    land(spark, folder, "b", [hours(7), hours(19.5, vendorID=2), hours(0.5, vendorID=None)])
+    want = [(1, minute(0), minute(420), 3), (1, minute(420), minute(1200), 1), (2, minute(0), minute(1170), 4)]
+    assert run() == want and run() == want
+
+
+def test_stop_inside_a_batch_counts_nothing_twice(spark, folder, monkeypatch):
+    land(spark, folder, "a", [at(0), at(10)])
+    land(spark, folder, "b", [at(1000), at(500, vendorID=2)])
+    run = lambda: rows_of(streams.vendor_outages(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt", files_per_batch=1))
+    write = streams.batch_folder_writer
+
+    def stop_after_second(path):
+        def stopping(batch, batch_id):
+            write(path)(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped")
+
+        return stopping
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "batch_folder_writer", stop_after_second)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert run() == [(1, minute(10), minute(1000), 1)]

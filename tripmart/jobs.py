@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.layout import overwrite_partitions, zorder
 from tripmart.operators.relational import semi_join_small
 from tripmart.operators.versions import version_diff
-from tripmart.plans import deliveries, demand, dimensions, facts, gold, ingest, profiles, quality, reports, sketches
+from tripmart.plans import deliveries, demand, dimensions, facts, fleet, gold, ingest, profiles, quality, release, reports, routes, sketches
 from tripmart.plans import zone_history as zone_labels
 from tripmart.plans.context import TripSources
 from tripmart.schemas import BRONZE_NAMES, SOURCE_FILE
@@ -474,6 +474,21 @@ def fare_component_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.fare_component_audit(ingest.merge_layouts(TripSources(spark, source_dir).raw_trip_tables))
 
 
+# -- fleet and routes --------------------------------------------------------------------
+
+
+def zone_car_positioning(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.car_positioning(TripSources(spark, source_dir).trips)
+
+
+def route_price_index(spark: SparkSession, source_dir: str, from_month: str = "2021-01", to_month: str = "2024-12") -> DataFrame:
+    return routes.route_price_index(TripSources(spark, source_dir).trips, from_month, to_month)
+
+
+def fastest_zone_routes(spark: SparkSession, source_dir: str, min_trips: int = 3) -> DataFrame:
+    return routes.fastest_routes(TripSources(spark, source_dir).trips, min_trips)
+
+
 # -- stored summaries and histories ----------------------------------------------------
 
 
@@ -493,6 +508,16 @@ def gold_daily_mart(
     return mart.table()
 
 
+def private_trip_release(spark: SparkSession, source_dir: str, k: int = 10, lake: Lakehouse | None = None) -> DataFrame:
+    """Write trips in groups of at least k; the table's metrics name the trips_withheld."""
+    lake = lake or workspace(spark)
+    withheld = Observation("trip_release")
+    stored = lake.overwrite(release.private_release(TripSources(spark, source_dir).trips, k, withheld), "gold", "trip_release")
+    lake.metrics["gold.trip_release"] |= withheld.get
+    log.info("trip release: %s", lake.metrics["gold.trip_release"])
+    return stored
+
+
 def daily_sketches(spark: SparkSession, source_dir: str, days: int = 28, lake: Lakehouse | None = None) -> DataFrame:
     """Store one small summary per pickup date, then answer for each date and the days before it."""
     lake = lake or workspace(spark)

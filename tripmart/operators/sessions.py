@@ -9,6 +9,8 @@ most one row per bucket and session piece, far fewer than the events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,14 +94,36 @@ def sessionize(
         F.count(F.lit(1)).alias("__n"),
         *[F.sum(src).alias(f"__s_{out}") for out, src in sums.items()],
     )
-    across = Window.partitionBy(key).orderBy("__start", "__b", "__piece")
-    border = _minutes_between(F.col("__start"), F.lag("__end").over(across))
-    pieces = pieces.withColumn(
-        "__new", F.when(border.isNull() | (border > max_gap_minutes), 1).otherwise(0)
-    ).withColumn("__session", F.sum("__new").over(across.rowsBetween(Window.unboundedPreceding, 0)))
-    return pieces.groupBy(key, "__session").agg(
-        F.min("__start").alias("session_start"),
-        F.max("__end").alias("session_end"),
-        F.sum("__n").alias("trip_count"),
-        *[F.sum(f"__s_{out}").alias(out) for out in sums],
+    pieces = pieces.select(
+        key, F.col("__start").alias("session_start"), F.col("__end").alias("session_end"),
+        F.col("__n").alias("trip_count"), *[F.col(f"__s_{out}").alias(out) for out in sums],
+    )
+    return merge_sessions(pieces, key, max_gap_minutes, list(sums))
+
+
+def merge_sessions(pieces: DataFrame, key: str, max_gap_minutes: float, sums: Sequence[str] = ()) -> DataFrame:
+    """Join sessions that overlap or lie no more than max_gap_minutes apart.
+
+    Takes and returns key, session_start, session_end, trip_count and `sums`. The
+    sessions of parts of the events, merged, are the sessions of all events,
+    however the events were divided.
+    """
+    by_start = Window.partitionBy(key).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    pause = _minutes_between(F.col("session_start"), reached)
+    flagged = pieces.withColumn("__new", F.when(pause.isNull() | (pause > max_gap_minutes), 1).otherwise(0))
+    numbered = flagged.withColumn("__session", F.sum("__new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "__session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *[F.sum(c).alias(c) for c in ("trip_count", *sums)],
     ).drop("__session")
+
+
+def silences(df: DataFrame, key: str, ts: str, max_gap_minutes: float) -> DataFrame:
+    """key, silence_start, silence_end of every pause longer than max_gap_minutes between two events."""
+    sessions = sessionize(df, key, ts, max_gap_minutes, {})
+    before = F.lag("session_end").over(Window.partitionBy(key).orderBy("session_start"))
+    return sessions.select(key, before.alias("silence_start"), F.col("session_start").alias("silence_end")).where(
+        "silence_start IS NOT NULL"
+    )

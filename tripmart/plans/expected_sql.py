@@ -647,3 +647,38 @@ SELECT pickup_month, vendorID, count(*) AS row_count, count(*) FILTER (differenc
   count(*) FILTER (difference > 0) AS above_rows, count(*) FILTER (difference < 0) AS below_rows,
   CAST(coalesce(sum(difference), 0) AS DOUBLE) AS difference_sum
 FROM cents GROUP BY 1, 2"""
+
+EXPECTED_SQL["zone_car_positioning"] = _with("""
+, ends AS (
+  SELECT pickup_location_key AS z, pickup_datetime AS t, 1 AS p, 0 AS d FROM trips
+  UNION ALL SELECT dropoff_location_key, dropoff_datetime, 0, 1 FROM trips
+),
+levels AS (SELECT *, sum(d - p) OVER (PARTITION BY z, CAST(t AS DATE) ORDER BY t) AS balance FROM ends WHERE z IS NOT NULL)
+SELECT z AS location_key, CAST(t AS DATE) AS service_date, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs,
+  CAST(greatest(0, -min(balance)) AS BIGINT) AS start_cars, CAST(greatest(0, -min(balance)) - sum(p) + sum(d) AS BIGINT) AS end_cars
+FROM levels GROUP BY 1, 2""")
+
+EXPECTED_SQL["route_price_index"] = _with("""
+, prices AS (
+  SELECT strftime(pickup_datetime, '%Y-%m') AS m, pickup_location_key AS a, dropoff_location_key AS b, avg(total_amount) AS p, count(*) AS q
+  FROM trips WHERE a IS NOT NULL AND b IS NOT NULL AND m BETWEEN '2021-01' AND '2024-12' GROUP BY 1, 2, 3
+),
+months AS (SELECT m, lag(m) OVER (ORDER BY m) AS before FROM (SELECT DISTINCT m FROM prices)),
+ratios AS (
+  SELECT months.m, count(*) AS n, sqrt(sum(x.p * o.q) / sum(o.p * o.q) * sum(x.p * x.q) / sum(o.p * x.q)) AS ratio
+  FROM months JOIN prices x ON x.m = months.m JOIN prices o ON o.m = before AND o.a = x.a AND o.b = x.b GROUP BY 1
+)
+SELECT m AS yearmonth, coalesce(n, 0) AS route_count, ratio AS price_ratio,
+  100 * exp(sum(ln(coalesce(ratio, 1))) OVER (ORDER BY m)) AS price_index
+FROM months LEFT JOIN ratios USING (m)""")
+
+EXPECTED_SQL["private_trip_release"] = _with("""
+, t0 AS (SELECT pickup_location_key AS a, dropoff_location_key AS b, CAST(pickup_datetime AS DATE) AS day,
+  CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, trip_distance AS x, trip_duration_minutes AS y, total_amount AS z FROM trips),
+t1 AS (SELECT *, count(*) OVER (PARTITION BY a, b, day) AS n1 FROM t0),
+t2 AS (SELECT *, count(*) FILTER (n1 < 10) OVER (PARTITION BY a, day) AS n2 FROM t1),
+t3 AS (SELECT *, count(*) FILTER (n1 < 10 AND n2 < 10) OVER (PARTITION BY a, month) AS n3 FROM t2),
+t4 AS (SELECT *, CASE WHEN n1 >= 10 THEN 1 WHEN n2 >= 10 THEN 2 WHEN n3 >= 10 THEN 3 ELSE 4 END AS level FROM t3)
+SELECT level, CASE WHEN level < 4 THEN a END AS pickup_location_key, CASE WHEN level = 1 THEN b END AS dropoff_location_key,
+  CASE WHEN level < 3 THEN day ELSE month END AS period_start, count(*) AS trip_count, avg(x) AS avg_distance, avg(y) AS avg_minutes, avg(z) AS avg_amount
+FROM t4 GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10""")

@@ -9,14 +9,18 @@ A batch takes files_per_batch files, by default one for each core of the cluster
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import truncate_ntz
 from tripmart.operators.numbering import assign_gap_free_id
 from tripmart.operators.relational import join_small
+from tripmart.operators.sessions import merge_sessions, sessionize
 from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.plans.facts import location_keys, valid_trips, with_measures
+from tripmart.plans.fleet import outages, pickup_counts
 from tripmart.plans.reports import EXACT
 from tripmart.schemas import BRONZE_NAMES, FACT_COLUMNS, PICKUP
 from tripmart.streaming.sinks import all_batches, batch_folder_writer, latest_per_key
@@ -165,6 +169,66 @@ def borough_revenue_sliding(
     )
 
 
+def _summaries(
+    spark: SparkSession, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str
+) -> DataFrame:
+    """Store a summary of each batch by itself and return those of all batches.
+
+    For results that merge from summaries in any order: the stream keeps no state,
+    and late rows correct the result like any others.
+    """
+    writer = batch_folder_writer(out_path)
+    q = (
+        rows.writeStream.foreachBatch(lambda batch, batch_id: writer(summarize(batch), batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    return all_batches(spark, out_path)
+
+
+def zone_sessions(
+    spark: SparkSession,
+    landing_root: str,
+    dim_location: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    max_gap_minutes: float = 30.0,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Busy spells per pickup zone; a late trip may lengthen a spell or join two.
+
+    Each batch stores the spells of its own trips, which merge into those of all trips.
+    """
+    trips = landing_stream(spark, landing_root, files_per_batch)
+    valid = location_keys(with_measures(trips).where(is_valid()), dim_location).select(
+        "pickup_location_key", "pickup_datetime", F.col("total_amount").cast(EXACT).alias("amount")
+    )
+    spells = lambda batch: sessionize(batch, "pickup_location_key", "pickup_datetime", max_gap_minutes, {"revenue": "amount"})
+    pieces = _summaries(spark, valid, spells, out_path, checkpoint)
+    return merge_sessions(pieces, "pickup_location_key", max_gap_minutes, ["revenue"]).withColumn(
+        "revenue", F.round("revenue", 2).cast("double")
+    )
+
+
+def vendor_outages(
+    spark: SparkSession,
+    landing_root: str,
+    out_path: str,
+    checkpoint: str,
+    max_silence_hours: float = 6.0,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Spells in which a vendor sent no trips; a late trip shortens, splits or removes one.
+
+    Each batch stores how many trips every vendor started at each instant.
+    """
+    trips = landing_stream(spark, landing_root, files_per_batch)
+    valid = with_measures(trips).where(is_valid()).select("vendorID", "pickup_datetime")
+    return outages(_summaries(spark, valid, pickup_counts, out_path, checkpoint), max_silence_hours)
+
+
 def invalid_trip_alerts(
     spark: SparkSession, landing_root: str, out_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -184,5 +248,5 @@ def invalid_trip_alerts(
 
 __all__ = [
     "incremental_ingest", "dedup_ingest", "fact_append", "zone_demand_windows",
-    "borough_revenue_sliding", "invalid_trip_alerts", "use_rocksdb",
+    "borough_revenue_sliding", "zone_sessions", "vendor_outages", "invalid_trip_alerts", "use_rocksdb",
 ]
