@@ -1,4 +1,4 @@
-"""Spells that late trips change: the same result for any split into files, also after a stop."""
+"""Live monitors: late trips correct spells already reported, and a stop changes no result."""
 
 from __future__ import annotations
 
@@ -60,10 +60,16 @@ def test_late_trip_splits_an_outage(spark, folder):
     assert run() == want and run() == want
 
 
-def test_stop_inside_a_batch_counts_nothing_twice(spark, folder, monkeypatch):
-    land(spark, folder, "a", [at(0), at(10)])
-    land(spark, folder, "b", [at(1000), at(500, vendorID=2)])
-    run = lambda: rows_of(streams.vendor_outages(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt", files_per_batch=1))
+@pytest.mark.parametrize("monitor", ["vendor_outages", "zone_sessions", "zone_demand_windows", "borough_revenue_sliding", "invalid_trip_alerts"])
+def test_stop_inside_a_batch_changes_no_result(spark, folder, monkeypatch, monitor):
+    land(spark, folder, "a", [at(0), at(10), at(10, tripDistance=0.0)])
+    land(spark, folder, "b", [at(1000), at(12), at(500, vendorID=2), at(11, tripDistance=0.0)])
+    zones = [] if monitor in ("vendor_outages", "invalid_trip_alerts") else [dimensions.dim_location(zones_df(spark, ZONES))]
+
+    def run(name):
+        out = [f"{folder}/{name}/out", f"{folder}/{name}/ckpt"]
+        return rows_of(getattr(streams, monitor)(spark, f"{folder}/landing", *zones, *out, files_per_batch=1))
+
     write = streams.batch_folder_writer
 
     def stop_after_second(path):
@@ -77,5 +83,6 @@ def test_stop_inside_a_batch_counts_nothing_twice(spark, folder, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(streams, "batch_folder_writer", stop_after_second)
         with pytest.raises(Exception, match="stopped"):
-            run()
-    assert run() == [(1, minute(10), minute(1000), 1)]
+            run("stopped")
+    resumed = run("stopped")
+    assert resumed and resumed == run("whole")
