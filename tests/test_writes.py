@@ -111,3 +111,12 @@ def test_schema_merge_widens_and_fills(spark):
     assert dict(merged.dtypes)["passengerCount"] == "double"
     rows = sorted(merged.select("vendorID", "passengerCount", "congestionSurcharge").collect())
     assert [tuple(r) for r in rows] == [(1, 2.0, None), (2, 3.0, 2.75)]
+
+
+def test_backfill_empties_a_month_without_rows(spark):
+    path = tempfile.mkdtemp(prefix="months-") + "/bronze"
+    rows = spark.createDataFrame([(1, 2024, 1), (2, 2024, 2), (3, 2024, 3)], "vendorID int, puYear int, puMonth int")
+    ingest.backfill_months(rows, path)
+    ingest.backfill_months(rows.where("puMonth <> 2"), path, [(2024, 2), (2024, 3)])
+    stored = spark.read.parquet(path)
+    assert sorted((r.vendorID, r.puMonth) for r in stored.collect()) == [(1, 1), (3, 3)]
