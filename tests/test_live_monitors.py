@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import ZONES, bronze_df, trip, zones_df
 from tripmart.plans import dimensions
@@ -33,7 +34,7 @@ def land(spark, folder, name, trips):
 
 
 def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
 def minute(m):
@@ -60,11 +61,28 @@ def test_late_trip_splits_an_outage(spark, folder):
     assert run() == want and run() == want
 
 
-@pytest.mark.parametrize("monitor", ["vendor_outages", "zone_sessions", "zone_demand_windows", "borough_revenue_sliding", "invalid_trip_alerts"])
+def test_repeats_are_dropped_within_and_across_files(spark, folder):
+    run = lambda: rows_of(
+        streams.dedup_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt").select(
+            "lpepPickupDatetime", F.coalesce("tripDistance", F.lit(-1.0)), F.coalesce("vendorID", F.lit(-1))
+        )
+    )
+    undated = at(0, lpepPickupDatetime=None)
+    a = [undated, undated, at(0), at(0), at(0, vendorID=None), at(0, vendorID=None), at(50000), at(50000, tripDistance=float("nan")), at(0, tripDistance=0.0)]
+    land(spark, folder, "a", a)
+    first = run()
+    assert len(first) == 6
+    land(spark, folder, "b", [*a, at(0, tripDistance=-0.0), at(1), at(1)])
+    land(spark, folder, "c", [at(50001), at(0, vendorID=None, tripDistance=None)])
+    second = run()
+    assert len(second) == 9 and len(run()) == 9
+
+
+@pytest.mark.parametrize("monitor", ["dedup_ingest", "vendor_outages", "zone_sessions", "zone_demand_windows", "borough_revenue_sliding", "invalid_trip_alerts"])
 def test_stop_inside_a_batch_changes_no_result(spark, folder, monkeypatch, monitor):
     land(spark, folder, "a", [at(0), at(10), at(10, tripDistance=0.0)])
     land(spark, folder, "b", [at(1000), at(12), at(500, vendorID=2), at(11, tripDistance=0.0)])
-    zones = [] if monitor in ("vendor_outages", "invalid_trip_alerts") else [dimensions.dim_location(zones_df(spark, ZONES))]
+    zones = [] if monitor in ("dedup_ingest", "vendor_outages", "invalid_trip_alerts") else [dimensions.dim_location(zones_df(spark, ZONES))]
 
     def run(name):
         out = [f"{folder}/{name}/out", f"{folder}/{name}/ckpt"]
@@ -72,9 +90,9 @@ def test_stop_inside_a_batch_changes_no_result(spark, folder, monkeypatch, monit
 
     write = streams.batch_folder_writer
 
-    def stop_after_second(path):
+    def stop_after_second(path, **layout):
         def stopping(batch, batch_id):
-            write(path)(batch, batch_id)
+            write(path, **layout)(batch, batch_id)
             if batch_id == 1:
                 raise RuntimeError("stopped")
 

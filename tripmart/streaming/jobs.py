@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import truncate_ntz
+from tripmart.functions.calendar import truncate_ntz, year_month
 from tripmart.operators.numbering import assign_gap_free_id
 from tripmart.operators.relational import join_small
 from tripmart.operators.sessions import merge_sessions, sessionize
@@ -22,8 +22,8 @@ from tripmart.operators.validity import first_failed_rule, is_valid
 from tripmart.plans.facts import location_keys, valid_trips, with_measures
 from tripmart.plans.fleet import outages, pickup_counts
 from tripmart.plans.reports import EXACT
-from tripmart.schemas import BRONZE_NAMES, FACT_COLUMNS, PICKUP
-from tripmart.streaming.sinks import all_batches, batch_folder_writer, latest_per_key
+from tripmart.schemas import BRONZE_NAMES, FACT_COLUMNS, PICKUP, bronze_struct
+from tripmart.streaming.sinks import BATCH, all_batches, batch_folder_writer, latest_per_key
 from tripmart.streaming.sources import landing_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +33,9 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # number inside the batch in the lower 43 bits.
 BATCH_ID_SHIFT = 43
 
+# Partition column of the bronze table without repeats.
+PICKUP_MONTH = "pickup_month"
+
 
 def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is set."""
@@ -65,14 +68,33 @@ def dedup_ingest(
 ) -> DataFrame:
     """Append each distinct bronze row once, however often it is delivered.
 
-    dropDuplicates over the 23 columns keeps every seen row in state; there is no
-    watermark because a re-delivery may come months later.
+    The stream keeps no state: a batch drops its own repeats, then the rows that
+    earlier batches stored. Equal rows have equal pickup times, so bronze is kept by
+    pickup month and a batch reads only the months it holds. A replayed batch is
+    compared with the batches before it and rewrites its own folder.
     """
-    use_rocksdb(spark)
-    rows = landing_stream(spark, landing_root, files_per_batch).select(*BRONZE_NAMES).dropDuplicates(BRONZE_NAMES)
-    q = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(bronze_path)
+    rows = landing_stream(spark, landing_root, files_per_batch).select(*BRONZE_NAMES)
+    writer = batch_folder_writer(bronze_path, partition_by=[PICKUP_MONTH])
+    schema = bronze_struct().add(PICKUP_MONTH, "string").add(BATCH, "long")
+    whole_row = F.struct(*BRONZE_NAMES)  # structs are equal where all fields are, NULL equal to NULL
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        month = F.coalesce(year_month(PICKUP), F.lit("none"))
+        fresh = batch.dropDuplicates(BRONZE_NAMES).withColumn(PICKUP_MONTH, month).persist()
+        try:
+            new = fresh
+            if batch_id > 0:
+                months = [r[0] for r in fresh.select(PICKUP_MONTH).distinct().collect()]
+                stored = batch.sparkSession.read.schema(schema).parquet(bronze_path)
+                earlier = stored.where((F.col(BATCH) < batch_id) & F.col(PICKUP_MONTH).isin(months))
+                new = fresh.withColumn("row", whole_row).join(earlier.select(whole_row.alias("row")), "row", "left_anti").drop("row")
+            writer(new.hint("rebalance", PICKUP_MONTH), batch_id)
+        finally:
+            fresh.unpersist()
+
+    q = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
-    return spark.read.parquet(bronze_path)
+    return spark.read.schema(schema).parquet(bronze_path).select(*BRONZE_NAMES)
 
 
 def fact_append(

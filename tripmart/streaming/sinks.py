@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 BATCH = "__batch"
 
 
-def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def batch_folder_writer(path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to path/__batch=<id>."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
     return write
 
