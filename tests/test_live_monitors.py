@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -104,3 +105,18 @@ def test_stop_inside_a_batch_changes_no_result(spark, folder, monkeypatch, monit
             run("stopped")
     resumed = run("stopped")
     assert resumed and resumed == run("whole")
+
+
+# The monitors with their further inputs.
+MANY_FILES = [("borough_revenue_sliding", True)]
+
+
+@pytest.mark.parametrize("monitor,needs_zones", MANY_FILES)
+def test_many_small_files_make_one_batch(spark, folder, monitor, needs_zones):
+    land(spark, folder, "a", [at(0), at(10), at(10, tripDistance=0.0)])
+    month = f"{folder}/landing/green/puYear=2024/puMonth=3"
+    for n in range(2 * spark.sparkContext.defaultParallelism):
+        shutil.copy(f"{month}/a.parquet", f"{month}/copy-{n}.parquet")
+    zones = [dimensions.dim_location(zones_df(spark, ZONES))] if needs_zones else []
+    assert getattr(streams, monitor)(spark, f"{folder}/landing", *zones, f"{folder}/out", f"{folder}/ckpt").count()
+    assert [c for c in os.listdir(f"{folder}/ckpt/commits") if c.isdigit()] == ["0"]

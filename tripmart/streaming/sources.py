@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.sources.landing import LANDING_GLOB, landing_schema, map_columns, relative_path
 
 
+# Landed data that a batch takes for each core of the cluster. A batch has costs of its
+# own, so their number must follow the volume of data, not the number of files.
+BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+
+
 def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw trip rows of newly landed data files, oldest file first.
 
@@ -14,11 +19,16 @@ def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int
     out NULL for older files, integer counts widen to double) and mapped to the
     23 bronze columns, plus source_file, the file's path from its month folder on.
     Marker and text objects never match the *.parquet filter. A file counts as new
-    however old its time is, so one that was copied in late is still read.
+    however old its time is, so one that was copied in late is still read. A batch takes
+    files_per_batch files, by default as many as hold BATCH_BYTES_PER_CORE for each core.
     """
+    if files_per_batch:
+        limit, most = "maxFilesPerTrigger", files_per_batch
+    else:
+        limit, most = "maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     raw = (
         spark.readStream.schema(landing_schema())
-        .option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism)
+        .option(limit, most)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .option("pathGlobFilter", "*.parquet")
