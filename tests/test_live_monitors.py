@@ -108,7 +108,10 @@ def test_stop_inside_a_batch_changes_no_result(spark, folder, monkeypatch, monit
 
 
 # The monitors with their further inputs.
-MANY_FILES = [("borough_revenue_sliding", True)]
+MANY_FILES = [
+    ("borough_revenue_sliding", True),
+    ("invalid_trip_alerts", False),
+]
 
 
 @pytest.mark.parametrize("monitor,needs_zones", MANY_FILES)
