@@ -111,6 +111,7 @@ def test_stop_inside_a_batch_changes_no_result(spark, folder, monkeypatch, monit
 MANY_FILES = [
     ("borough_revenue_sliding", True),
     ("invalid_trip_alerts", False),
+    ("zone_demand_windows", True),
 ]
 
 
