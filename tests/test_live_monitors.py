@@ -112,6 +112,7 @@ MANY_FILES = [
     ("borough_revenue_sliding", True),
     ("invalid_trip_alerts", False),
     ("zone_demand_windows", True),
+    ("dedup_ingest", False),
 ]
 
 
