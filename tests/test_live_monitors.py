@@ -113,6 +113,7 @@ MANY_FILES = [
     ("invalid_trip_alerts", False),
     ("zone_demand_windows", True),
     ("dedup_ingest", False),
+    ("fact_append", True),
 ]
 
 
