@@ -114,6 +114,7 @@ MANY_FILES = [
     ("zone_demand_windows", True),
     ("dedup_ingest", False),
     ("fact_append", True),
+    ("zone_sessions", True),
 ]
 
 
