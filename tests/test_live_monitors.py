@@ -115,6 +115,7 @@ MANY_FILES = [
     ("dedup_ingest", False),
     ("fact_append", True),
     ("zone_sessions", True),
+    ("vendor_outages", False),
 ]
 
 
