@@ -116,6 +116,7 @@ MANY_FILES = [
     ("fact_append", True),
     ("zone_sessions", True),
     ("vendor_outages", False),
+    ("incremental_ingest", False),
 ]
 
 
