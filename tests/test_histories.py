@@ -136,3 +136,6 @@ def test_deliveries_count_repeats_and_known_rows(spark):
     # "late" comes before "middle": they landed together, and paths settle ties.
     assert got == {"early": (1, 0, 0, 1, 13.3), "late": (4, 1, 2, 3, 26.7), "middle": (3, 2, 3, 3, 0.3), "empty": (0, 0, 0, 0, 0.0)}
     assert Counter(dict(deliveries.file_delivery_audit(bronze, listing).select("file_path", "row_count").collect())).total() == len(rows)
+    plan = deliveries.file_delivery_audit(bronze, listing)._jdf.queryExecution().toString()
+    compared = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tripDistance" in line]
+    assert compared and not any("sourceFile" in line for line in compared)

@@ -26,23 +26,26 @@ def file_delivery_audit(bronze_with_source: DataFrame, trip_files: DataFrame) ->
 
     Rows are equal when all bronze columns are, NULL equal to NULL. They are first
     counted per file, so that a row repeated any number of times is one row in the
-    comparison of files. Files are ordered by landing time, then by path.
+    comparison of files. Files are numbered by landing time, then by path. Only the
+    compared columns, that number and a count are shuffled per row; what reached the
+    fact is summed up in a pass of its own.
     """
-    files = data_files(trip_files, F.struct("landed_at", "file_path").alias("delivery"))
-    per_file = bronze_with_source.groupBy(*BRONZE_NAMES, SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("copies"), F.sum(F.col("totalAmount").cast(EXACT)).alias("amount")
+    files = data_files(trip_files, "landed_at").withColumn("delivery", F.row_number().over(Window.orderBy("landed_at", SOURCE_FILE)))
+    rows = join_small(bronze_with_source, files.select(SOURCE_FILE, "delivery"), SOURCE_FILE, "inner")
+    reached = with_measures(rows).withColumn("valid", is_valid()).groupBy("delivery").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if("valid").alias("fact_count"),
+        F.round(F.sum(F.when(F.col("valid"), F.col("total_amount").cast(EXACT))), 2).cast("double").alias("fact_revenue"),
     )
+    per_file = rows.groupBy(*BRONZE_NAMES, "delivery").agg(F.count(F.lit(1)).alias("copies"))
     first = F.min("delivery").over(Window.partitionBy(*BRONZE_NAMES))
-    rows = join_small(per_file, files, SOURCE_FILE, "inner").withColumn("known", first < F.col("delivery"))
-    counted = with_measures(rows).withColumn("valid", is_valid()).groupBy("delivery").agg(
-        F.sum("copies").alias("row_count"),
+    compared = per_file.withColumn("known", first < F.col("delivery")).groupBy("delivery").agg(
         F.sum(F.col("copies") - 1).alias("repeated_count"),
         F.sum(F.when(F.col("known"), F.col("copies"))).alias("redelivered_count"),
-        F.sum(F.when(F.col("valid"), F.col("copies"))).alias("fact_count"),
-        F.round(F.sum(F.when(F.col("valid"), F.col("amount"))), 2).cast("double").alias("fact_revenue"),
     )
     counts = ["row_count", "repeated_count", "redelivered_count", "fact_count", "fact_revenue"]
-    return files.join(counted, "delivery", "left").select("delivery.file_path", "delivery.landed_at", *counts).fillna(0, counts)
+    audit = files.join(reached, "delivery", "left").join(compared, "delivery", "left")
+    return audit.select(F.col(SOURCE_FILE).alias("file_path"), "landed_at", *counts).fillna(0, counts)
 
 
 def month_completeness_curve(bronze_with_source: DataFrame, trip_files: DataFrame) -> DataFrame:
