@@ -122,7 +122,7 @@ MANY_FILES = [
 
 @pytest.mark.parametrize("monitor,needs_zones", MANY_FILES)
 def test_many_small_files_make_one_batch(spark, folder, monitor, needs_zones):
-    land(spark, folder, "a", [at(0), at(10), at(10, tripDistance=0.0)])
+    land(spark, folder, "a", [at(0), at(1000), at(10, tripDistance=0.0)])
     month = f"{folder}/landing/green/puYear=2024/puMonth=3"
     for n in range(2 * spark.sparkContext.defaultParallelism):
         shutil.copy(f"{month}/a.parquet", f"{month}/copy-{n}.parquet")
