@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.rows import ZONES, bronze_df, trip, zones_df
 from tripmart.plans import dimensions
 from tripmart.streaming import jobs as streams
+from tripmart.streaming.sources import landing_stream
 
 START = dt.datetime(2024, 3, 5, 8)
 
@@ -129,3 +130,20 @@ def test_many_small_files_make_one_batch(spark, folder, monitor, needs_zones):
     zones = [dimensions.dim_location(zones_df(spark, ZONES))] if needs_zones else []
     assert getattr(streams, monitor)(spark, f"{folder}/landing", *zones, f"{folder}/out", f"{folder}/ckpt").count()
     assert [c for c in os.listdir(f"{folder}/ckpt/commits") if c.isdigit()] == ["0"]
+
+
+def test_listing_takes_no_task_per_file(spark, folder):
+    land(spark, folder, "a", [at(0)])
+    month = f"{folder}/landing/green/puYear=2024/puMonth=3"
+    for i in range(40):
+        shutil.copy(f"{month}/a.parquet", f"{month}/a{i}.parquet")
+    os.makedirs(f"{month}/old")
+    shutil.copy(f"{month}/a.parquet", f"{month}/old/a.parquet")
+    group = f"listing-{os.path.basename(folder)}"
+    spark.sparkContext.setJobGroup(group, "list landed files")
+    try:
+        landing_stream(spark, f"{folder}/landing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    assert streams.incremental_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt").count() == 41

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.sources.landing import LANDING_GLOB, landing_schema, map_columns, relative_path
+from tripmart.sources.landing import MONTH_GLOB, landing_schema, map_columns, relative_path
 
 
 # Landed data that a batch takes for each core of the cluster. A batch has costs of its
@@ -21,6 +22,8 @@ def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int
     Marker and text objects never match the *.parquet filter. A file counts as new
     however old its time is, so one that was copied in late is still read. A batch takes
     files_per_batch files, by default as many as hold BATCH_BYTES_PER_CORE for each core.
+    Month folders are listed whole, as a listing of single files takes a task for each;
+    files in their subfolders are not data.
     """
     if files_per_batch:
         limit, most = "maxFilesPerTrigger", files_per_batch
@@ -32,6 +35,7 @@ def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(f"{landing_root.rstrip('/')}/{LANDING_GLOB}")
+        .parquet(f"{landing_root.rstrip('/')}/{MONTH_GLOB}")
+        .where(F.col("_metadata.file_path").rlike("/puMonth=[^/]+/[^/]+$"))
     )
     return map_columns(raw.withColumn("source_file", relative_path("_metadata.file_path")), keep=["source_file"])
