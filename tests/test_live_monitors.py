@@ -147,3 +147,22 @@ def test_listing_takes_no_task_per_file(spark, folder):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
     assert streams.incremental_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt").count() == 41
+
+
+@pytest.mark.parametrize("monitor", ["zone_demand_windows", "borough_revenue_sliding", "invalid_trip_alerts"])
+def test_monitors_keep_no_stream_state(spark, folder, monitor):
+    land(spark, folder, "a", [at(0), at(10, tripDistance=0.0)])
+    zones = [] if monitor == "invalid_trip_alerts" else [dimensions.dim_location(zones_df(spark, ZONES))]
+    assert getattr(streams, monitor)(spark, f"{folder}/landing", *zones, f"{folder}/out", f"{folder}/ckpt").count()
+    assert "state" not in os.listdir(f"{folder}/ckpt")
+
+
+def test_late_trip_corrects_its_window(spark, folder):
+    zones = dimensions.zone_keys(zones_df(spark, ZONES))
+    run = lambda: rows_of(streams.zone_demand_windows(spark, f"{folder}/landing", zones, f"{folder}/out", f"{folder}/ckpt"))
+    land(spark, folder, "a", [at(0), at(20), at(1, puLocationId="n/a")])
+    first = [(minute(0), minute(15), None, 1, 13.3), (minute(0), minute(15), 1, 1, 13.3), (minute(15), minute(30), 1, 1, 13.3)]
+    assert run() == first
+    land(spark, folder, "b", [at(14), at(2, puLocationId="n/a", totalAmount=None)])
+    want = [(minute(0), minute(15), None, 1, 13.3), (minute(0), minute(15), 1, 2, 26.6), (minute(15), minute(30), 1, 1, 13.3)]
+    assert run() == want and run() == want

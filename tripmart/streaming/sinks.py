@@ -1,16 +1,14 @@
 """Idempotent sinks for micro-batches.
 
-Updated aggregate rows are written per batch into their own folder, replacing
-only that batch's folder, so a replayed batch after a failure rewrites the same
-rows. The current state of every group is the row of its latest batch.
+Each batch is written into its own folder, replacing only that folder, so a
+replayed batch after a failure rewrites the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH = "__batch"
 
@@ -24,12 +22,5 @@ def batch_folder_writer(path: str, fmt: str = "parquet", partition_by: Sequence[
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Rows of the latest batch for every key (NULL keys are keys too)."""
-    rows = spark.read.format(fmt).load(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return rows.withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") == 1).drop("__rn", BATCH)
-
-
 def all_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path).drop(BATCH)
