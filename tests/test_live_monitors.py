@@ -166,3 +166,12 @@ def test_late_trip_corrects_its_window(spark, folder):
     land(spark, folder, "b", [at(14), at(2, puLocationId="n/a", totalAmount=None)])
     want = [(minute(0), minute(15), None, 1, 13.3), (minute(0), minute(15), 1, 2, 26.6), (minute(15), minute(30), 1, 1, 13.3)]
     assert run() == want and run() == want
+
+
+def test_first_batch_is_stored_without_caching_it(spark, folder, monkeypatch):
+    land(spark, folder, "a", [at(0), at(0), at(1)])
+    frame, cached = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    assert streams.dedup_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt").count() == 2
+    assert not cached
