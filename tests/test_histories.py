@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -139,3 +140,12 @@ def test_deliveries_count_repeats_and_known_rows(spark):
     plan = deliveries.file_delivery_audit(bronze, listing)._jdf.queryExecution().toString()
     compared = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tripDistance" in line]
     assert compared and not any("sourceFile" in line for line in compared)
+
+
+def test_version_diff_shuffles_no_whole_rows(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "d date, x int, y int")
+    day = dt.date(2024, 1, 1)
+    diff = version_diff(table((day, None, 5), (day, None, None)), table((day, 5, None), (day, None, None)), F.col("d"), "trip_date")
+    assert [tuple(r) for r in diff.collect()] == [(day, 1, 1, 1)]
+    keys = re.findall(r"hashpartitioning\((.*?)\)", diff._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any(re.search(r"\b[xy]#", k) for k in keys)

@@ -120,3 +120,12 @@ def test_backfill_empties_a_month_without_rows(spark):
     ingest.backfill_months(rows.where("puMonth <> 2"), path, [(2024, 2), (2024, 3)])
     stored = spark.read.parquet(path)
     assert sorted((r.vendorID, r.puMonth) for r in stored.collect()) == [(1, 1), (3, 3)]
+
+
+def test_distinct_fact_has_one_trip_for_equal_raw_rows(spark):
+    other = trip(pickupLongitude=-73.9)
+    rows = bronze_df(spark, [trip(), trip(), other, trip(seconds=700), trip(seconds=700), trip(vendorID=None), trip(vendorID=None), trip(tripDistance=0.0)])
+    zones = dimensions.zone_keys(zones_df(spark, ZONES))
+    once = facts.fact_trips(rows, zones, distinct=True)
+    assert [(r.trip_id, r.trip_duration_minutes > 11) for r in once.orderBy("trip_id").collect()] == [(1, False), (2, False), (3, False), (4, True)]
+    assert once.columns == facts.fact_trips(rows, zones).columns and facts.fact_trips(rows, zones).count() == 7
