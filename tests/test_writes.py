@@ -16,6 +16,7 @@ from tests.rows import ZONES, bronze_df, trip, zones_df
 from tripmart import jobs
 from tripmart.operators.layout import overwrite_partitions, zorder
 from tripmart.plans import dimensions, facts, ingest
+from tripmart.plans.context import TripSources
 from tripmart.sources.tables import Lakehouse
 from tripmart.streaming import jobs as stream_jobs
 
@@ -129,3 +130,22 @@ def test_distinct_fact_has_one_trip_for_equal_raw_rows(spark):
     once = facts.fact_trips(rows, zones, distinct=True)
     assert [(r.trip_id, r.trip_duration_minutes > 11) for r in once.orderBy("trip_id").collect()] == [(1, False), (2, False), (3, False), (4, True)]
     assert once.columns == facts.fact_trips(rows, zones).columns and facts.fact_trips(rows, zones).count() == 7
+
+
+def test_dated_fact_is_sorted_in_small_parts(spark, tmp_path, monkeypatch):
+    parts = []
+    split = lambda: int(str(spark.conf.get("spark.sql.files.maxPartitionBytes")).removesuffix("b"))
+    usual, write = split(), jobs.overwrite_partitions
+    monkeypatch.setattr(jobs, "overwrite_partitions", lambda *args: parts.append(split()) or write(*args))
+    assert jobs.date_partitioned_fact_write(spark, data_dir("sf0.001")).count()
+    assert parts == [32 * 1024 * 1024] and split() == usual
+
+
+def test_trips_are_numbered_in_small_ranges(spark, monkeypatch):
+    bronze = TripSources(spark, data_dir("sf0.001")).bronze
+    ranges = []
+    monkeypatch.setattr(facts, "estimated_bytes", lambda df: 6 << 30)
+    monkeypatch.setattr(facts, "assign_gap_free_id", lambda rows, *args, partitions, **more: ranges.append(partitions) or rows.withColumn("trip_id", F.lit(1)))
+    facts.fact_trips(bronze, TripSources(spark, data_dir("sf0.001")).zone_keys)
+    # Rows take over ten times as much memory as in their files.
+    assert ranges[0] >= 6 * 16
