@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 from tests.rows import ZONES, bronze_df, trip, zones_df
 from tripmart import jobs
 from tripmart.operators.layout import overwrite_partitions, zorder
-from tripmart.plans import dimensions, facts, ingest
+from tripmart.plans import dimensions, facts, ingest, profiles
 from tripmart.plans.context import TripSources
 from tripmart.sources.tables import Lakehouse
 from tripmart.streaming import jobs as stream_jobs
@@ -132,6 +132,13 @@ def test_distinct_fact_has_one_trip_for_equal_raw_rows(spark):
     assert once.columns == facts.fact_trips(rows, zones).columns and facts.fact_trips(rows, zones).count() == 7
 
 
+def test_repeated_rows_are_counted_without_grouping_whole_rows(spark):
+    rows = bronze_df(spark, [trip(), trip(), trip(extra=None, mtaTax=0.5), trip(extra=0.5, mtaTax=None), trip(tollsAmount=-0.0)])
+    report = profiles.duplicate_trip_report(rows)
+    assert tuple(report.first()) == (5, 3, 1, 2)
+    assert "hashpartitioning(vendorID" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dated_fact_is_sorted_in_small_parts(spark, tmp_path, monkeypatch):
     parts = []
     split = lambda: int(str(spark.conf.get("spark.sql.files.maxPartitionBytes")).removesuffix("b"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.parsing import parse_amount
+from tripmart.operators.relational import fingerprint
 from tripmart.plans.quality import merge_rows
 from tripmart.schemas import BRONZE_NAMES, PICKUP
 
@@ -157,9 +158,10 @@ def duplicate_trip_report(bronze: DataFrame, columns: list[str] = BRONZE_NAMES)
     """Total, distinct, repeated-group and surplus row counts over `columns`.
 
     Copies are grouped with a partial aggregate, so even a group of copies holding
-    a large share of the rows is combined map-side.
+    a large share of the rows is combined map-side. Rows are grouped by fingerprint:
+    tasks hold every group in memory, and whole rows take several times as much.
     """
-    groups = bronze.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    groups = bronze.select(*fingerprint(columns)).groupBy("__hash64", "__hash32").agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
