@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import ZONES, bronze_df, trip, zones_df
+from tripmart.operators.sessions import silences
 from tripmart.plans import dimensions
 from tripmart.streaming import jobs as streams
 from tripmart.streaming.sources import landing_stream
@@ -175,3 +177,15 @@ def test_first_batch_is_stored_without_caching_it(spark, folder, monkeypatch):
     monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
     assert streams.dedup_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ckpt").count() == 2
     assert not cached
+
+
+def test_long_silences_are_found_without_sorting_events(spark):
+    times = [0, 1, 59, 60, 119, 180, 241, 300, 361, 421, 600]
+    events = spark.createDataFrame([(v, minute(m + v)) for v in (1, 2) for m in times] + [(None, minute(5)), (1, None)], "vendor int, at timestamp_ntz")
+    for gap in (59, 60, 61, 90):
+        found = silences(events, "vendor", "at", gap)
+        want = [(v, minute(a + v), minute(b + v)) for v in (1, 2) for a, b in zip(times, times[1:]) if b - a > gap]
+        assert rows_of(found) == want
+    # Only the hours are put in order, by their first events.
+    assert "Sort [vendor" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"Sort \[[^]]*\bat#", plan)

@@ -121,8 +121,19 @@ def merge_sessions(pieces: DataFrame, key: str, max_gap_minutes: float, sums: Se
 
 
 def silences(df: DataFrame, key: str, ts: str, max_gap_minutes: float) -> DataFrame:
-    """key, silence_start, silence_end of every pause longer than max_gap_minutes between two events."""
-    sessions = sessionize(df, key, ts, max_gap_minutes, {})
+    """key, silence_start, silence_end of every pause longer than max_gap_minutes between two events.
+
+    No pause of an hour or more fits between two events of one clock hour. For such
+    pauses the first and last event of each hour are enough, and no event is sorted.
+    """
+    if max_gap_minutes >= 60:
+        known = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+        hours = known.groupBy(key, _bucket(ts, "hour").alias("__b")).agg(
+            F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("trip_count")
+        )
+        sessions = merge_sessions(hours, key, max_gap_minutes)
+    else:
+        sessions = sessionize(df, key, ts, max_gap_minutes, {})
     before = F.lag("session_end").over(Window.partitionBy(key).orderBy("session_start"))
     return sessions.select(key, before.alias("silence_start"), F.col("session_start").alias("silence_end")).where(
         "silence_start IS NOT NULL"
